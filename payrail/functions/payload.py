@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from payrail.schemas import LABEL_EMPTY, LABEL_MALFORMED, LABEL_OK
 
-# VARIANT type names of JSON numbers.
-_NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 # A number written as a JSON string: optional sign, digits, optional fraction.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # ISO-8601 instant text with date, time and a Z: 2026-03-02T08:00:05.339064448Z.
@@ -39,22 +37,27 @@ def field_type(parsed: Column, name: str) -> Column:
     return F.schema_of_variant(field(parsed, name))
 
 
-def _absent_or_null(ftype: Column) -> Column:
-    return ftype.isNull() | (ftype == "VOID")
+def _kind(parsed: Column, name: str) -> Column:
+    """Field type name, with ABSENT for a missing field and VOID for JSON null."""
+    return F.coalesce(field_type(parsed, name), F.lit("ABSENT"))
+
+
+_NUMBER_OR_ABSENT = r"^(ABSENT|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
+_NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 
 
 def amount_is_valid(parsed: Column) -> Column:
-    t = field_type(parsed, "amount")
-    as_text = F.try_variant_get(parsed, "$[0].amount", "string")
-    return (t.isNull() | t.rlike(_NUMBER_TYPE)
-            | ((t == "STRING") & F.coalesce(as_text.rlike(PLAIN_DECIMAL), F.lit(False))))
+    """amount is absent, a JSON number, or a string holding a plain decimal."""
+    kind = _kind(parsed, "amount")
+    text = F.try_variant_get(parsed, "$[0].amount", "string")
+    return kind.rlike(_NUMBER_OR_ABSENT) | ((kind == "STRING") & text.rlike(PLAIN_DECIMAL))
 
 
 def decoded_amount(parsed: Column) -> Column:
     """amount as double: 0.0 when absent, a quoted number parsed as the number."""
-    t = field_type(parsed, "amount")
-    return (F.when(t.isNull(), F.lit(0.0))
-            .when(t == "STRING",
+    kind = _kind(parsed, "amount")
+    return (F.when(kind == "ABSENT", F.lit(0.0))
+            .when(kind == "STRING",
                   F.try_variant_get(parsed, "$[0].amount", "string").try_cast("double"))
             .otherwise(F.try_variant_get(parsed, "$[0].amount", "double")))
 
@@ -66,28 +69,27 @@ def _epoch_seconds_to_timestamp(seconds: Column) -> Column:
 
 
 def decoded_timestamp(parsed: Column) -> Column:
-    """timestamp as an instant cut to microseconds; null when absent or null."""
-    t = field_type(parsed, "timestamp")
+    """timestamp as an instant cut to microseconds; null when absent, null or invalid.
+
+    ISO text is parsed only in the exact form with date, time and Z; JSON
+    numbers are epoch seconds, converted exactly from their decimal value.
+    """
+    kind = _kind(parsed, "timestamp")
     text = F.try_variant_get(parsed, "$[0].timestamp", "string")
     seconds = F.try_variant_get(parsed, "$[0].timestamp", "decimal(38,9)")
-    return (F.when(t == "STRING",
-                   F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(text)))
-            .when(t.rlike(_NUMBER_TYPE), _epoch_seconds_to_timestamp(seconds)))
+    return (F.when(kind == "STRING", F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(text)))
+            .when(kind.rlike(_NUMBER), _epoch_seconds_to_timestamp(seconds)))
 
 
 def timestamp_is_valid(parsed: Column) -> Column:
-    t = field_type(parsed, "timestamp")
-    text = F.try_variant_get(parsed, "$[0].timestamp", "string")
-    seconds = F.try_variant_get(parsed, "$[0].timestamp", "decimal(38,9)")
-    iso_ok = (t == "STRING") & F.coalesce(
-        text.rlike(ISO_INSTANT) & F.try_to_timestamp(text).isNotNull(), F.lit(False))
-    epoch_ok = t.rlike(_NUMBER_TYPE) & _epoch_seconds_to_timestamp(seconds).isNotNull()
-    return _absent_or_null(t) | iso_ok | F.coalesce(epoch_ok, F.lit(False))
+    """timestamp is absent, null, ISO instant text with a Z, or epoch seconds."""
+    kind = _kind(parsed, "timestamp")
+    return kind.isin("ABSENT", "VOID") | decoded_timestamp(parsed).isNotNull()
 
 
 def text_field_is_valid(parsed: Column, name: str) -> Column:
-    t = field_type(parsed, name)
-    return _absent_or_null(t) | (t == "STRING")
+    """A text field is absent, JSON null or a string."""
+    return _kind(parsed, name).isin("ABSENT", "VOID", "STRING")
 
 
 def is_empty_payload(value: Column) -> Column:

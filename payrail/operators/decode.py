@@ -27,7 +27,11 @@ def check_and_decode(envelope: DataFrame, source: str) -> DataFrame:
     Decoded fields are only meaningful where ``label = 'ok'``.
     """
     text_fields = _TEXT_FIELDS[source]
-    parsed = envelope.withColumn("_parsed", P.wrapped_payload(F.col("value")))
+    # The parse sits behind a one-element explode: filters on the label cannot be
+    # pushed below a generator, so the payload is parsed once per row instead of
+    # once per reference inside a pushed-down filter.
+    parsed = envelope.select(*envelope.columns,
+                             F.explode(F.array(P.wrapped_payload(F.col("value")))).alias("_parsed"))
     p = F.col("_parsed")
     decoded = [P.decoded_text(p, name).alias(name) for name in text_fields]
     return parsed.select(

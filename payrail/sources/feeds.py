@@ -33,9 +33,20 @@ def stream_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/[{table[0]}]{table[1:]}.parquet"
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored feed with the fixed envelope schema (never inferred)."""
-    return spark.read.schema(FEED_SCHEMA).parquet(path)
+def read_feed(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """Read a stored feed with the fixed envelope schema (never inferred).
+
+    Payload parsing is the costly step and runs in the scan's tasks.  A large
+    table has far more splits than the cluster has cores, but a small table
+    stored as a few unsplittable files would parse on a few cores only; with
+    ``spread`` such a table is redistributed over all cores first.
+    """
+    df = spark.read.schema(FEED_SCHEMA).parquet(path)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_card_source(spark: SparkSession, root: str) -> DataFrame:
