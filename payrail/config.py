@@ -38,14 +38,17 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
+    Read from the session (``spark.checkpoint.dir``, or the context's checkpoint
     directory).  Only a local-mode session without one gets a fresh folder of its
-    own; a cluster session must name a shared folder.
+    own; a cluster session must name a shared folder.  The context's checkpoint
+    directory is set only when it has none, since each setting makes a new
+    subfolder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    current = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+        root = current
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
@@ -53,7 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "checkpoints and outputs on a cluster")
         root = tempfile.mkdtemp(prefix="payrail-")
         spark.conf.set(CHECKPOINT_CONF, root)
-    sc.setCheckpointDir(root)
+    if not current:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
