@@ -113,11 +113,13 @@ def run_routing_job(spark: SparkSession, card_path: str, wallet_path: str, out_d
     """
     prepare_session(spark)
     classified = D.classified_rows(read_feed(spark, card_path), read_feed(spark, wallet_path))
-    routed = routed_rows(classified).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        process_routed(routed, out_dir)
-    finally:
-        routed.unpersist()
+    # Payloads are parsed once: the routed rows are staged as a table partitioned
+    # by route, and every output reads back only the partitions it needs.  The
+    # staged table also cuts the lineage, so a lost executor re-reads files
+    # instead of re-parsing JSON.
+    staging = f"{out_dir}/_routed"
+    write_table(routed_rows(classified), staging, partition_by=["route"])
+    process_routed(spark.read.parquet(staging), out_dir)
     return read_outputs(spark, out_dir)["routes"]
 
 
