@@ -76,7 +76,7 @@ def normalize(decoded: DataFrame, source: str) -> DataFrame:
     from the feed's reference fields.  Nothing is filtered or rewritten.
     """
     ref, detail = _REFERENCE[source]
-    extra = [c for c in ("source", "label", "value") if c in decoded.columns]
+    extra = [c for c in ("source", "label", "value", "topic_partition") if c in decoded.columns]
     return decoded.select(
         *extra,
         "seq", "key", "record_ts", "transactionId", "userId", "amount", "status",

@@ -109,3 +109,30 @@ def clock_skew_by_method(accepted: DataFrame) -> DataFrame:
 def payload_defect_summary(quarantined: DataFrame) -> DataFrame:
     return (quarantined.groupBy("source", "reason", minute_start(F.col("record_ts")).alias("windowStart"))
             .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def late_share_by_partition(flagged: DataFrame) -> DataFrame:
+    """Per source, topic partition and UTC hour of record time: accepted rows,
+    late rows and the late share.
+
+    A partition whose share stands out points at a lagging producer or broker
+    partition rather than at general clock disorder.
+    """
+    from payrail.functions.timefmt import hour_start
+
+    return (flagged.groupBy("source", "topic_partition", hour_start(F.col("record_ts")).alias("hourStart"))
+            .agg(F.count(F.lit(1)).alias("accepted"), F.count(F.when(F.col("late"), 1)).alias("late"))
+            .withColumn("lateShare", F.col("late") / F.col("accepted")))
+
+
+def redelivery_share_by_partition(envelopes: DataFrame) -> DataFrame:
+    """Per source and topic partition: stored rows, distinct records (seq) and the
+    share of rows that are re-delivered copies.
+
+    Distinct records are counted as a two-step aggregate (per seq, then per
+    partition), so a record delivered very many times is combined map-side.
+    """
+    per_seq = envelopes.groupBy("source", "topic_partition", "seq").agg(F.count(F.lit(1)).alias("_n"))
+    return (per_seq.groupBy("source", "topic_partition")
+            .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("records"))
+            .withColumn("redeliveredShare", (F.col("rows") - F.col("records")) / F.col("rows")))

@@ -22,12 +22,11 @@ from payrail.operators import sketches as S
 from payrail.operators.encode import encode_unified, roundtrip_differences
 from payrail.operators.materialize import materialize
 from payrail.operators.model import score_failures, train_failure_model
-from payrail.operators.routing import method_branch, status_branch
+from payrail.operators.routing import is_failed, method_branch, status_branch
 from payrail.operators.running import running_by_seq
-from payrail.operators.windows import assign_record_time
+from payrail.operators.windows import assign_record_time, flag_late
 from payrail.plans.base import Feeds
-from payrail.schemas import (CARD, GPAY, QUARANTINE_COLUMNS, SOURCE_CARD, SOURCE_GPAY,
-                             UNIFIED_COLUMNS)
+from payrail.schemas import CARD, GPAY, SOURCE_CARD, SOURCE_GPAY, UNIFIED_COLUMNS
 from payrail.sinks.outputs import write_and_read
 
 # ---------------------------------------------------------------- sources, JSON
@@ -51,22 +50,27 @@ def json_payload_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def json_decode_card(spark: SparkSession, root: str) -> DataFrame:
+    """Typed card transactions from payloads labelled ok (fields verbatim, amount double, timestamp to microseconds)."""
     return D.decode_card(Feeds(spark, root).card_envelope())
 
 
 def json_decode_wallet(spark: SparkSession, root: str) -> DataFrame:
+    """Typed wallet transactions from payloads labelled ok."""
     return D.decode_wallet(Feeds(spark, root).wallet_envelope())
 
 
 def normalize_card(spark: SparkSession, root: str) -> DataFrame:
+    """Card transactions in the unified schema: method CARD, reference = card number, detail = card network."""
     return D.normalize_card(D.decode_card(Feeds(spark, root).card_envelope()))
 
 
 def normalize_wallet(spark: SparkSession, root: str) -> DataFrame:
+    """Wallet transactions in the unified schema: method GPAY, reference = payer handle, detail = reference id."""
     return D.normalize_wallet(D.decode_wallet(Feeds(spark, root).wallet_envelope()))
 
 
 def merge_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Both normalized feeds as one multiset (UNION ALL): copies and repeated ids stay."""
     return D.merge_transactions(normalize_card(spark, root), normalize_wallet(spark, root))
 
 
@@ -87,23 +91,27 @@ def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payload_defect_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined payloads counted per source, reason and minute of record time."""
     return R.payload_defect_summary(D.quarantine(Feeds(spark, root).classified()))
 
 # ---------------------------------------------------------------- routing
 
 
 def split_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid row with its branch: 'failed' for status exactly FAILED, else 'accepted'."""
     return Feeds(spark, root).valid().select("seq", "paymentMethod", "status",
                                              status_branch().alias("branch"))
 
 
 def split_by_method(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted rows with their method branch, 'card' or 'gpay'."""
     return (Feeds(spark, root).accepted()
             .select("seq", "paymentMethod", method_branch().alias("branch"))
             .where(F.col("branch").isNotNull()))
 
 
 def rekey_by_method(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted rows keyed by payment method, as fed to the per-method aggregates."""
     return Feeds(spark, root).accepted().select(
         "seq", F.col("paymentMethod").alias("key"), "paymentMethod", "amount", "record_ts")
 
@@ -118,15 +126,18 @@ def dead_letter_output(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unified_output(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted rows of both methods in the unified schema, written and read back."""
     return _write_unified(spark, Feeds(spark, root).accepted(), "unified")
 
 
 def card_output(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted card rows in the unified schema, written and read back."""
     acc = Feeds(spark, root).accepted()
     return _write_unified(spark, acc.where(F.col("paymentMethod") == CARD), "card")
 
 
 def wallet_output(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted wallet rows in the unified schema, written and read back."""
     acc = Feeds(spark, root).accepted()
     return _write_unified(spark, acc.where(F.col("paymentMethod") == GPAY), "gpay")
 
@@ -143,19 +154,23 @@ def unified_archive_by_hour(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_record_time_query(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted rows with their one-minute window of record time (never payload time)."""
     return assign_record_time(Feeds(spark, root).accepted()).select(
         "seq", "paymentMethod", "record_ts", "windowStart", "windowEnd")
 
 
 def late_records(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted rows flagged late by the shared arrival-order clock."""
     return Feeds(spark, root).flagged().select("seq", "paymentMethod", "windowStart", "late")
 
 
 def tx_count_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted, non-late rows counted per method and one-minute window."""
     return A.tx_count_per_minute(Feeds(spark, root).flagged())
 
 
 def late_row_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per method and window: accepted rows, counted rows and late rows."""
     return A.late_row_report(Feeds(spark, root).flagged())
 
 
@@ -186,10 +201,12 @@ def backfill_counts_range(spark: SparkSession, root: str, start: str = "2026-03-
 
 
 def total_amount_by_method(spark: SparkSession, root: str) -> DataFrame:
+    """All-time accepted total per method (exact decimal sum returned as double)."""
     return A.total_amount_by_method(Feeds(spark, root).accepted())
 
 
 def total_amount_by_method_cents(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted totals per method with each amount rounded half-up to cents, as decimal(18,2)."""
     return A.total_amount_by_method_cents(Feeds(spark, root).accepted())
 
 
@@ -208,6 +225,7 @@ def running_total_by_method(spark: SparkSession, root: str) -> DataFrame:
 
 
 def running_count_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Per counted row, its window's count over counted rows with seq at most its own."""
     counted = materialize(Feeds(spark, root).flagged().where(~F.col("late"))
                           .select("seq", "paymentMethod", "windowStart"))
     running = running_by_seq(counted, ["paymentMethod", "windowStart"], F.lit(1), "_run")
@@ -216,51 +234,62 @@ def running_count_per_minute(spark: SparkSession, root: str) -> DataFrame:
 
 
 def amount_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted amount and count per method and window, late rows included."""
     return A.amount_per_minute(assign_record_time(Feeds(spark, root).accepted()))
 
 
 def hourly_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted amount and count per method and UTC hour of record time."""
     return A.hourly_totals(Feeds(spark, root).accepted())
 
 
 def failure_rate_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Failed and accepted valid rows per method and window, with the failed share."""
     return A.failure_rate_per_minute(assign_record_time(Feeds(spark, root).valid()))
 
 
 def user_minute_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct users and row count per method and window of accepted rows."""
     return A.user_minute_activity(assign_record_time(Feeds(spark, root).accepted()))
 
 
 def rolling_ten_minute_count(spark: SparkSession, root: str) -> DataFrame:
+    """Each counted window with the count over it and the nine minutes before it."""
     return A.rolling_ten_minute_count(tx_count_per_minute(spark, root))
 
 
 def busiest_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """The five windows with the most counted rows per method."""
     return A.busiest_minutes(tx_count_per_minute(spark, root))
 
 
 def minute_count_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes without a counted row between a method's first and last counted window."""
     return A.minute_count_gaps(tx_count_per_minute(spark, root))
 
 # ---------------------------------------------------------------- lookups
 
 
 def lookup_total_amount(spark: SparkSession, root: str) -> DataFrame:
+    """Each total request answered with its upper-cased method's accepted total (0.0 if unknown)."""
     f = Feeds(spark, root)
     return L.lookup_total_amount(f.table("total_requests"), A.total_amount_by_method(f.accepted()))
 
 
 def total_amount_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each total request answered with its method's accepted total up to the request time."""
     f = Feeds(spark, root)
     return L.total_amount_as_of(f.table("total_requests"), f.accepted())
 
 
 def lookup_tx_count(spark: SparkSession, root: str) -> DataFrame:
+    """Each count request's windows of its method within the look-back span, with their counts."""
     f = Feeds(spark, root)
     return L.lookup_tx_count(f.table("count_requests"), A.tx_count_per_minute(f.flagged()))
 
 
 def tx_count_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each count request's windows folded into a map from ISO window start to count, oldest first."""
     f = Feeds(spark, root)
     requests = f.table("count_requests")
     matches = L.lookup_tx_count(requests, A.tx_count_per_minute(f.flagged()))
@@ -270,32 +299,39 @@ def tx_count_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def routing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per source: how every feed row was routed (quarantine, dead letter, accepted, late, counted)."""
     f = Feeds(spark, root)
     return R.routing_reconciliation(f.classified(), f.flagged(["source"]))
 
 
 def status_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and amounts per method and raw status, with the route each status takes."""
     return R.status_breakdown(Feeds(spark, root).valid())
 
 
 def total_amount_by_user(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted spend and row count per user (verbatim) and method."""
     return R.total_amount_by_user(Feeds(spark, root).accepted())
 
 
 def top_users_by_amount(spark: SparkSession, root: str) -> DataFrame:
+    """The ten users with the largest accepted spend over both methods."""
     return R.top_users_by_amount(Feeds(spark, root).accepted())
 
 
 def amount_by_card_network(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted card spend and count per card network (verbatim)."""
     acc = Feeds(spark, root).accepted()
     return R.amount_by_card_network(acc.where(F.col("paymentMethod") == CARD))
 
 
 def duplicate_transaction_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction ids delivered at two or more (source, seq) positions."""
     return R.duplicate_transaction_ids(Feeds(spark, root).valid())
 
 
 def redelivered_records(spark: SparkSession, root: str) -> DataFrame:
+    """(source, seq) positions stored more than once, with the copy count."""
     f = Feeds(spark, root)
     env = (f.card_envelope().select(F.lit(SOURCE_CARD).alias("source"), "seq")
            .unionByName(f.wallet_envelope().select(F.lit(SOURCE_GPAY).alias("source"), "seq")))
@@ -303,12 +339,31 @@ def redelivered_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def failed_payments_by_user(spark: SparkSession, root: str) -> DataFrame:
+    """Declined count and amount next to accepted count per user and method."""
     return R.failed_payments_by_user(Feeds(spark, root).valid())
 
 
 def clock_skew_by_method(spark: SparkSession, root: str) -> DataFrame:
+    """Record time minus payload time, in milliseconds, per method."""
     return R.clock_skew_by_method(Feeds(spark, root).accepted())
 
+def late_share_by_partition(spark: SparkSession, root: str) -> DataFrame:
+    """Late share of accepted rows per source, topic partition and hour of record time."""
+    f = Feeds(spark, root)
+    accepted = (f.classified().where((F.col("label") == "ok") & ~is_failed())
+                .select("seq", "source", "topic_partition", "paymentMethod", "record_ts"))
+    flagged = flag_late(materialize(assign_record_time(accepted)))
+    return R.late_share_by_partition(flagged)
+
+
+def redelivery_share_by_partition(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows, distinct records and the re-delivered share per source and topic partition."""
+    f = Feeds(spark, root)
+    cols = ["seq", "topic_partition"]
+    env = (f.card_envelope().select(F.lit(SOURCE_CARD).alias("source"), *cols)
+           .unionByName(f.wallet_envelope().select(F.lit(SOURCE_GPAY).alias("source"), *cols)))
+    return R.redelivery_share_by_partition(env)
+
 # ---------------------------------------------------------------- graph, sketches, model
 
 
@@ -318,26 +373,29 @@ def _wallet_valid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def linked_payer_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Wallet users linked through shared payer handles, with their group and its size."""
     return G.linked_payer_groups(_wallet_valid(spark, root))
 
 
 def payer_group_spend(spark: SparkSession, root: str) -> DataFrame:
-    from payrail.operators.routing import is_failed
-
+    """Accepted wallet spend and row count per linked payer group."""
     wallet = materialize(_wallet_valid(spark, root).select("userId", "paymentReference", "amount", "status"))
     groups = materialize(G.linked_payer_groups(wallet))
     return G.payer_group_spend(groups, wallet.where(~is_failed()))
 
 
 def approx_distinct_users_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct users per method and window (HyperLogLog++)."""
     return S.approx_distinct_users(assign_record_time(Feeds(spark, root).accepted()))
 
 
 def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of accepted amounts per method."""
     return S.approx_amount_quantiles(Feeds(spark, root).accepted())
 
 
 def heavy_hitter_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users holding at least 1% of accepted rows, with their share."""
     return S.heavy_hitter_users(materialize(Feeds(spark, root).accepted().select("userId")))
 
 

@@ -13,9 +13,11 @@ from __future__ import annotations
 # rows labelled ok.
 CLASSIFIED_ROWS = r"""
 raw AS (
-    SELECT 'card' AS source, seq, key, value, make_timestamp(epoch_us(record_ts)) AS record_ts FROM card_feed
+    SELECT 'card' AS source, seq, key, value, make_timestamp(epoch_us(record_ts)) AS record_ts, topic_partition
+    FROM card_feed
     UNION ALL
-    SELECT 'gpay' AS source, seq, key, value, make_timestamp(epoch_us(record_ts)) AS record_ts FROM wallet_feed
+    SELECT 'gpay' AS source, seq, key, value, make_timestamp(epoch_us(record_ts)) AS record_ts, topic_partition
+    FROM wallet_feed
 ),
 parsed AS (
     SELECT *, CASE WHEN value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
@@ -58,7 +60,7 @@ timed AS (
     FROM typed
 ),
 classified AS (
-    SELECT source, seq, key, value, record_ts,
+    SELECT source, seq, key, value, record_ts, topic_partition,
         CASE WHEN value IS NULL OR value = '' OR value = 'null' THEN 'empty'
              WHEN j IS NOT NULL
                   AND (amount_t IS NULL OR amount_t IN ('BIGINT', 'UBIGINT', 'DOUBLE')
@@ -295,3 +297,16 @@ SELECT {UNIFIED}, make_timestamp(epoch_us(record_ts) - epoch_us(record_ts) % 360
 FROM accepted""")
 
 JSON_ROUNDTRIP_CHECK_SQL = "SELECT NULL::BIGINT AS seq, NULL::VARCHAR AS field WHERE false"
+
+LATE_SHARE_BY_PARTITION_SQL = _with("""
+SELECT source, topic_partition, make_timestamp(epoch_us(record_ts) - epoch_us(record_ts) % 3600000000) AS hourStart,
+       count(*) AS accepted, count(*) FILTER (WHERE late) AS late,
+       (count(*) FILTER (WHERE late))::DOUBLE / count(*) AS lateShare
+FROM flagged GROUP BY ALL""")
+
+REDELIVERY_SHARE_BY_PARTITION_SQL = """
+SELECT source, topic_partition, count(*) AS rows, count(DISTINCT seq) AS records,
+       (count(*) - count(DISTINCT seq))::DOUBLE / count(*) AS redeliveredShare
+FROM (SELECT 'card' AS source, seq, topic_partition FROM card_feed
+      UNION ALL SELECT 'gpay' AS source, seq, topic_partition FROM wallet_feed)
+GROUP BY ALL"""

@@ -79,3 +79,23 @@ def stream_counts_watermark(spark: SparkSession, root: str) -> DataFrame:
     if q.exception() is not None:
         raise q.exception()
     return read_watermark_counts(spark, f"{work}/out")
+
+
+def stream_totals_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Per method, the accepted total as it stood after each micro-batch of a stream run.
+
+    Read from the per-batch total deltas: a running sum over batch ids per
+    method (a table of batches x methods).  The last batch's values equal the
+    batch totals; earlier rows show how the totals grew, for auditing a run.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    prepare_session(spark)
+    work = new_work_dir(spark, "stream-job")
+    run_stream_job(spark, stream_path(root, CARD_TABLE), stream_path(root, WALLET_TABLE),
+                   f"{work}/out", f"{work}/checkpoint")
+    deltas = spark.read.parquet(f"{work}/out/totals")
+    upto = Window.partitionBy("paymentMethod").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    return deltas.select("batch_id", "paymentMethod",
+                         F.sum("totalAmount").over(upto).cast("double").alias("totalAmount"))

@@ -62,6 +62,8 @@ CASES = {
     "failed_payments_by_user": (Q.failed_payments_by_user, S.FAILED_PAYMENTS_BY_USER_SQL),
     "clock_skew_by_method": (Q.clock_skew_by_method, S.CLOCK_SKEW_BY_METHOD_SQL),
     "json_roundtrip_check": (Q.json_roundtrip_check, S.JSON_ROUNDTRIP_CHECK_SQL),
+    "late_share_by_partition": (Q.late_share_by_partition, S.LATE_SHARE_BY_PARTITION_SQL),
+    "redelivery_share_by_partition": (Q.redelivery_share_by_partition, S.REDELIVERY_SHARE_BY_PARTITION_SQL),
 }
 
 ROOTS = [os.environ.get("PAYRAIL_TEST_SCALE", "sf0.01"), "odd"]

@@ -131,3 +131,15 @@ def test_watermark_counts_never_exceed_all_accepted(spark, tmp_path_factory):
            for r in read_watermark_counts(spark, os.path.join(base, "out")).collect()}
     every = {(r.paymentMethod, r.windowStart): r.txCount for r in Q.amount_per_minute(spark, root).collect()}
     assert got and all(got[k] <= every[k] for k in got)
+
+
+def test_stream_totals_by_batch_end_at_batch_totals(spark):
+    from payrail.plans.stream_queries import stream_totals_by_batch
+
+    root = os.path.join(data_dir(), "sf0.001")
+    rows = stream_totals_by_batch(spark, root).collect()
+    last = {}
+    for r in sorted(rows, key=lambda r: r.batch_id):
+        last[r.paymentMethod] = r.totalAmount
+    want = {r.paymentMethod: r.totalAmount for r in Q.total_amount_by_method(spark, root).collect()}
+    assert last == pytest.approx(want)
