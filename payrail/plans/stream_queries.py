@@ -30,42 +30,52 @@ def _stream_outputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def payment_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the stream job over both feeds; seq, source, route, late for every feed row."""
     return _stream_outputs(spark, root)["routes"]
 
 
 def stream_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per-method accepted totals kept by the stream job (sum of per-batch deltas)."""
     return _stream_outputs(spark, root)["totals"]
 
 
 def stream_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per-minute counts kept by the stream job under the arrival-order lateness rule."""
     return _stream_outputs(spark, root)["counts"]
 
 
 def stream_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    """The dead-letter output written by the stream job."""
     return _stream_outputs(spark, root)["dead_letter"]
 
 
 def stream_accepted_outputs(spark: SparkSession, root: str) -> DataFrame:
+    """The unified output written by the stream job (card and wallet outputs beside it)."""
     return _stream_outputs(spark, root)["unified"]
 
 
 def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Empty and malformed records set aside by the stream job, which keeps running."""
     return _stream_outputs(spark, root)["quarantine"]
 
 
 def stream_late_records(spark: SparkSession, root: str) -> DataFrame:
+    """The late-record side output of the stream job."""
     return _stream_outputs(spark, root)["late"]
 
 
 def stream_user_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted spend and row count per user and method kept by the stream job."""
     return _stream_outputs(spark, root)["user_totals"]
 
 
 def stream_failure_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Failed share per method and minute kept by the stream job."""
     return _stream_outputs(spark, root)["failure_rate"]
 
 
 def stream_approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct users per method and minute, merged from per-batch HLL sketches."""
     return _stream_outputs(spark, root)["approx_users"]
 
 
