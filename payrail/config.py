@@ -55,7 +55,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 f"{CHECKPOINT_CONF} is not set; jobs need a shared folder for "
                 "checkpoints and outputs on a cluster")
         root = tempfile.mkdtemp(prefix="payrail-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if not current:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
