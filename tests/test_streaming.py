@@ -49,9 +49,9 @@ def release(chunk_files, folders, stamp):
         os.utime(target, (stamp, stamp))
 
 
-@pytest.fixture(scope="module")
-def streamed(spark, tmp_path_factory):
-    root = os.path.join(data_dir(), "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def streamed(spark, tmp_path_factory, request):
+    root = os.path.join(data_dir(), request.param)
     base = str(tmp_path_factory.mktemp("stream"))
     card_dir, gpay_dir, chunks = stage_chunks(root, base, CHUNKS)
     out, ckpt = os.path.join(base, "out"), os.path.join(base, "checkpoint")
