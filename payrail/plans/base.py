@@ -7,7 +7,6 @@ tables (total_requests, count_requests), one Parquet table each.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payrail.config import prepare_session
 from payrail.operators import decode as D
@@ -57,10 +56,3 @@ class Feeds:
         narrow = materialize(assign_record_time(self.accepted().select(*cols)))
         return flag_late(narrow)
 
-
-def with_windows(df: DataFrame) -> DataFrame:
-    return assign_record_time(df)
-
-
-def source_of(col: str = "source"):
-    return F.col(col)

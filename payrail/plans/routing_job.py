@@ -36,10 +36,6 @@ from payrail.schemas import (QUARANTINE_COLUMNS, ROUTE_CARD, ROUTE_DEAD_LETTER,
 from payrail.sinks.outputs import write_table
 from payrail.sources.feeds import read_feed
 
-OUTPUTS = ["quarantine", "dead_letter", "unified", "card", "gpay", "late", "routes",
-           "totals", "counts", "user_totals", "failure_counts", "user_sketches"]
-
-
 def routed_rows(classified: DataFrame) -> DataFrame:
     """Classified rows with ``route`` and record-time windows."""
     return assign_record_time(classified.withColumn("route", route()))
@@ -123,16 +119,98 @@ def run_routing_job(spark: SparkSession, card_path: str, wallet_path: str, out_d
     return read_outputs(spark, out_dir)["routes"]
 
 
+# Aggregate outputs: key columns and how deltas of each value column combine.
+AGGREGATES = {
+    "totals": (["paymentMethod"], {"totalAmount": "sum"}),
+    "counts": (["paymentMethod", "windowStart"], {"txCount": "sum"}),
+    "user_totals": (["userId", "paymentMethod"], {"txCount": "sum", "totalAmount": "sum"}),
+    "failure_counts": (["paymentMethod", "windowStart"], {"failed": "sum", "accepted": "sum"}),
+    "user_sketches": (["paymentMethod", "windowStart"], {"sketch": "hll_union"}),
+}
+COMPACTED = "_compacted"
+
+
+def fold(deltas: DataFrame, table: str) -> DataFrame:
+    """Combine rows of an aggregate table (deltas and/or snapshots) per key."""
+    keys, values = AGGREGATES[table]
+    aggs = []
+    for col, how in values.items():
+        if how == "sum":
+            aggs.append(F.sum(col).cast(deltas.schema[col].dataType).alias(col))
+        else:
+            aggs.append(F.hll_union_agg(col).alias(col))
+    return deltas.groupBy(*keys).agg(*aggs)
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return None
+
+
+def _latest_snapshot(spark: SparkSession, out_dir: str, table: str,
+                     through: int | None = None) -> tuple[DataFrame | None, int]:
+    snaps = _read(spark, f"{out_dir}/{COMPACTED}/{table}")
+    if snaps is None:
+        return None, -1
+    marks = snaps.select("through").distinct()
+    if through is not None:
+        marks = marks.where(F.col("through") <= through)
+    last = marks.agg(F.max("through")).first()[0]
+    if last is None:
+        return None, -1
+    return snaps.where(F.col("through") == last).drop("through"), int(last)
+
+
+def current_aggregate(spark: SparkSession, out_dir: str, table: str) -> DataFrame | None:
+    """An aggregate's current rows: the latest compacted snapshot plus the deltas
+    of later batches (older delta partitions are pruned, not scanned)."""
+    deltas = _read(spark, f"{out_dir}/{table}")
+    if deltas is None:
+        return None
+    snapshot, through = _latest_snapshot(spark, out_dir, table)
+    parts = deltas
+    if "batch_id" in deltas.columns:
+        parts = deltas.where(F.col("batch_id") > through).drop("batch_id")
+    if snapshot is not None:
+        parts = snapshot.unionByName(parts)
+    return fold(parts, table)
+
+
+def compact_aggregates(spark: SparkSession, out_dir: str, through: int) -> None:
+    """Fold every aggregate's deltas up to batch ``through`` into a snapshot.
+
+    The snapshot starts from the previous one, so each compaction reads only the
+    deltas written since.  It is written as partition ``through=<batch>`` with
+    overwrite, so repeating a compaction gives the same snapshot.  Nothing is
+    deleted; readers simply stop scanning deltas the snapshot covers.
+    """
+    for table in AGGREGATES:
+        deltas = _read(spark, f"{out_dir}/{table}")
+        if deltas is None or "batch_id" not in deltas.columns:
+            continue
+        snapshot, last = _latest_snapshot(spark, out_dir, table, through=through)
+        if last >= through:
+            continue
+        parts = (deltas.where((F.col("batch_id") > last) & (F.col("batch_id") <= through))
+                 .drop("batch_id"))
+        if snapshot is not None:
+            parts = snapshot.unionByName(parts)
+        write_table(fold(parts, table).withColumn("through", F.lit(through)),
+                    f"{out_dir}/{COMPACTED}/{table}", partition_by=["through"])
+
+
 def read_outputs(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """Current content of every output of a batch or stream job.
 
     Row outputs are returned as written (without batch ids).  Aggregates are
-    the sums of their per-batch deltas, which for a batch job is the one batch.
+    their latest snapshot plus later per-batch deltas (for a batch job, the one
+    batch).
     """
     def load(name: str) -> DataFrame | None:
-        try:
-            df = spark.read.parquet(f"{out_dir}/{name}")
-        except Exception:
+        df = _read(spark, f"{out_dir}/{name}")
+        if df is None:
             return None
         return df.drop("batch_id") if "batch_id" in df.columns else df
 
@@ -141,31 +219,28 @@ def read_outputs(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
         df = load(name)
         if df is not None:
             out[name] = df
-    totals = load("totals")
+    totals = current_aggregate(spark, out_dir, "totals")
     if totals is not None:
-        out["totals"] = totals.groupBy("paymentMethod").agg(
-            F.sum("totalAmount").cast("double").alias("totalAmount"))
-    counts = load("counts")
+        out["totals"] = totals.select("paymentMethod", F.col("totalAmount").cast("double"))
+    counts = current_aggregate(spark, out_dir, "counts")
     if counts is not None:
-        out["counts"] = (counts.groupBy("paymentMethod", "windowStart")
-                         .agg(F.sum("txCount").cast("bigint").alias("txCount"))
-                         .select("paymentMethod", "windowStart",
-                                 plus_seconds(F.col("windowStart"), WINDOW_SECONDS).alias("windowEnd"),
-                                 "txCount"))
-    users = load("user_totals")
+        out["counts"] = counts.select(
+            "paymentMethod", "windowStart",
+            plus_seconds(F.col("windowStart"), WINDOW_SECONDS).alias("windowEnd"),
+            F.col("txCount").cast("bigint"))
+    users = current_aggregate(spark, out_dir, "user_totals")
     if users is not None:
-        out["user_totals"] = users.groupBy("userId", "paymentMethod").agg(
-            F.sum("txCount").cast("bigint").alias("txCount"),
-            F.sum("totalAmount").cast("double").alias("totalAmount"))
-    fails = load("failure_counts")
+        out["user_totals"] = users.select("userId", "paymentMethod", F.col("txCount").cast("bigint"),
+                                          F.col("totalAmount").cast("double"))
+    fails = current_aggregate(spark, out_dir, "failure_counts")
     if fails is not None:
-        agg = fails.groupBy("paymentMethod", "windowStart").agg(
-            F.sum("failed").cast("bigint").alias("failed"),
-            F.sum("accepted").cast("bigint").alias("accepted"))
-        out["failure_rate"] = agg.withColumn(
-            "failedShare", F.col("failed") / (F.col("failed") + F.col("accepted")))
-    sketches = load("user_sketches")
+        out["failure_rate"] = fails.select(
+            "paymentMethod", "windowStart", F.col("failed").cast("bigint"),
+            F.col("accepted").cast("bigint"),
+            (F.col("failed") / (F.col("failed") + F.col("accepted"))).alias("failedShare"))
+    sketches = current_aggregate(spark, out_dir, "user_sketches")
     if sketches is not None:
-        out["approx_users"] = sketches.groupBy("paymentMethod", "windowStart").agg(
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("approxUsers"))
+        out["approx_users"] = sketches.select(
+            "paymentMethod", "windowStart",
+            F.hll_sketch_estimate("sketch").cast("double").alias("approxUsers"))
     return out

@@ -8,6 +8,8 @@ micro-batch goes through the same routine as the batch job
   overwrite, so a batch replayed after a failure replaces its own rows and
   nothing is written twice;
 * aggregates are written as per-batch deltas, read as their sums;
+* every ``compact_every`` batches the deltas are folded into a snapshot, and
+  readers take the latest snapshot plus later deltas;
 * the lateness clock (largest accepted record time so far) is kept in a small
   state table, one row per batch id.  Batch N reads the clock of batches before
   N, so a replay sees the same clock.  Micro-batches must arrive in seq order.
@@ -27,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from payrail.config import prepare_session
 from payrail.operators import decode as D
 from payrail.operators.routing import is_failed
-from payrail.plans.routing_job import process_routed, routed_rows
+from payrail.plans.routing_job import compact_aggregates, process_routed, routed_rows
 from payrail.schemas import LABEL_OK
 from payrail.sources.feeds import read_feed_stream
 
@@ -47,8 +49,12 @@ def _clock_before(spark: SparkSession, out_dir: str, batch_id: int):
     return clock.where(F.col("batch_id") < batch_id).agg(F.max("clock")).first()[0]
 
 
-def make_batch_writer(out_dir: str):
-    """The foreachBatch function writing one micro-batch's outputs."""
+def make_batch_writer(out_dir: str, compact_every: int = 100):
+    """The foreachBatch function writing one micro-batch's outputs.
+
+    Every ``compact_every`` batches the aggregate deltas are folded into a
+    snapshot, so readers of a long-running job scan a bounded number of deltas.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -59,6 +65,8 @@ def make_batch_writer(out_dir: str):
             new_clock = process_routed(routed, out_dir, batch_id=batch_id, clock=clock)
             (spark.createDataFrame([(batch_id, new_clock)], "batch_id bigint, clock bigint")
              .write.mode("overwrite").partitionBy("batch_id").parquet(f"{out_dir}/{CLOCK_TABLE}"))
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                compact_aggregates(spark, out_dir, batch_id)
         finally:
             routed.unpersist()
 
@@ -68,13 +76,13 @@ def make_batch_writer(out_dir: str):
 def start_stream_job(spark: SparkSession, card_path: str, wallet_path: str, out_dir: str,
                      checkpoint_dir: str, available_now: bool = True,
                      max_files_per_trigger: int | None = None,
-                     processing_time: str | None = None) -> StreamingQuery:
+                     processing_time: str | None = None, compact_every: int = 100) -> StreamingQuery:
     """Start the stream job over two landing folders (or globs) of feed files."""
     prepare_session(spark)
     card = read_feed_stream(spark, card_path, max_files_per_trigger)
     wallet = read_feed_stream(spark, wallet_path, max_files_per_trigger)
     stream = classified_stream(card, wallet)
-    writer = (stream.writeStream.foreachBatch(make_batch_writer(out_dir))
+    writer = (stream.writeStream.foreachBatch(make_batch_writer(out_dir, compact_every))
               .option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -84,10 +92,12 @@ def start_stream_job(spark: SparkSession, card_path: str, wallet_path: str, out_
 
 
 def run_stream_job(spark: SparkSession, card_path: str, wallet_path: str, out_dir: str,
-                   checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
+                   checkpoint_dir: str, max_files_per_trigger: int | None = None,
+                   compact_every: int = 100) -> None:
     """Process everything available now, then stop (resumable with the same folders)."""
     q = start_stream_job(spark, card_path, wallet_path, out_dir, checkpoint_dir,
-                         available_now=True, max_files_per_trigger=max_files_per_trigger)
+                         available_now=True, max_files_per_trigger=max_files_per_trigger,
+                         compact_every=compact_every)
     q.awaitTermination()
     exc = q.exception()
     if exc is not None:

@@ -59,7 +59,7 @@ def streamed(spark, tmp_path_factory, request):
     # First run: two chunks, one file per trigger.
     for i in range(2):
         release(chunks[i], (card_dir, gpay_dir), stamp + i)
-    run_stream_job(spark, card_dir, gpay_dir, out, ckpt, max_files_per_trigger=1)
+    run_stream_job(spark, card_dir, gpay_dir, out, ckpt, max_files_per_trigger=1, compact_every=2)
     # Replay: forget the last committed batch, as if the job died after writing it.
     commits = os.path.join(ckpt, "commits")
     last = max(int(n) for n in os.listdir(commits) if n.isdigit())
@@ -69,7 +69,7 @@ def streamed(spark, tmp_path_factory, request):
     # Restart with the remaining chunks, processed together in larger batches.
     for i in range(2, CHUNKS):
         release(chunks[i], (card_dir, gpay_dir), stamp + i)
-    run_stream_job(spark, card_dir, gpay_dir, out, ckpt, max_files_per_trigger=2)
+    run_stream_job(spark, card_dir, gpay_dir, out, ckpt, max_files_per_trigger=2, compact_every=2)
     return root, read_outputs(spark, out)
 
 
