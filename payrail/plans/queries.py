@@ -243,6 +243,11 @@ def hourly_totals(spark: SparkSession, root: str) -> DataFrame:
     return A.hourly_totals(Feeds(spark, root).accepted())
 
 
+def method_mix_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Each method's accepted rows and amount per hour, and its share of the hour."""
+    return A.method_mix_per_hour(Feeds(spark, root).accepted())
+
+
 def failure_rate_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Failed and accepted valid rows per method and window, with the failed share."""
     return A.failure_rate_per_minute(assign_record_time(Feeds(spark, root).valid()))

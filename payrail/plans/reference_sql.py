@@ -310,3 +310,11 @@ SELECT source, topic_partition, count(*) AS rows, count(DISTINCT seq) AS records
 FROM (SELECT 'card' AS source, seq, topic_partition FROM card_feed
       UNION ALL SELECT 'gpay' AS source, seq, topic_partition FROM wallet_feed)
 GROUP BY ALL"""
+
+METHOD_MIX_PER_HOUR_SQL = _with("""
+SELECT hourStart, paymentMethod, txCount, amt::DOUBLE AS totalAmount,
+       txCount / sum(txCount) OVER (PARTITION BY hourStart) AS rowShare,
+       (amt / sum(amt) OVER (PARTITION BY hourStart))::DOUBLE AS amountShare
+FROM (SELECT make_timestamp(epoch_us(record_ts) - epoch_us(record_ts) % 3600000000) AS hourStart, paymentMethod,
+             count(*) AS txCount, sum(amount::DECIMAL(38, 6)) AS amt
+      FROM accepted GROUP BY ALL)""")

@@ -63,6 +63,7 @@ CASES = {
     "clock_skew_by_method": (Q.clock_skew_by_method, S.CLOCK_SKEW_BY_METHOD_SQL),
     "json_roundtrip_check": (Q.json_roundtrip_check, S.JSON_ROUNDTRIP_CHECK_SQL),
     "late_share_by_partition": (Q.late_share_by_partition, S.LATE_SHARE_BY_PARTITION_SQL),
+    "method_mix_per_hour": (Q.method_mix_per_hour, S.METHOD_MIX_PER_HOUR_SQL),
     "redelivery_share_by_partition": (Q.redelivery_share_by_partition, S.REDELIVERY_SHARE_BY_PARTITION_SQL),
 }
 
