@@ -52,8 +52,9 @@ def running_sum(per_seq: DataFrame, keys: list[str], value: str, out: str,
     totals = b.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_total"))
     before = (Window.partitionBy(*keys).orderBy("_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))
+    zero = F.lit(0).cast(totals.schema["_total"].dataType)
     offsets = totals.select(*keys, "_bucket",
-                            F.coalesce(F.sum("_total").over(before), F.lit(0).cast(totals.schema["_total"].dataType)).alias("_offset"))
+                            F.coalesce(F.sum("_total").over(before), zero).alias("_offset"))
     offsets = broadcast_if_small(offsets)
     return (b.join(offsets, [*keys, "_bucket"])
             .select(*keys, seq, (F.col("_offset") + F.col("_in")).alias(out)))
