@@ -40,7 +40,10 @@ def payment_features(valid: DataFrame) -> DataFrame:
     )
 
 
-def train_failure_model(train: DataFrame) -> PipelineModel:
+def train_failure_model(train: DataFrame) -> PipelineModel | None:
+    """Fit the pipeline on labelled rows; None when there are no rows."""
+    if train.limit(1).count() == 0:
+        return None
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
                 for c in CATEGORIES]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORIES],
@@ -51,7 +54,12 @@ def train_failure_model(train: DataFrame) -> PipelineModel:
     return Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(payment_features(train))
 
 
-def score_failures(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Rows with failureScore, the predicted probability of a decline."""
+def score_failures(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+    """Rows with failureScore, the predicted probability of a decline.
+
+    Without a model (nothing to learn from) every row scores 0.5.
+    """
+    if model is None:
+        return rows.withColumn("failureScore", F.lit(0.5))
     scored = model.transform(payment_features(rows))
     return scored.withColumn("failureScore", vector_to_array(F.col("probability"))[1])

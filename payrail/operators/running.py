@@ -31,7 +31,7 @@ def seq_buckets(df: DataFrame, seq: str = "seq", buckets: int | None = None) ->
         buckets = max(16, min(4 * parts, 8192))
     probs = [i / buckets for i in range(1, buckets)]
     points = df.select(F.col(seq).cast("double").alias(seq)).approxQuantile(seq, probs, 1.0 / (4 * buckets))
-    inner = sorted(set(p for p in points if p is not None))
+    inner = sorted(set(p for p in points if p is not None)) or [0.0]
     return [float("-inf"), *inner, float("inf")]
 
 

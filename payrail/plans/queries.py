@@ -422,6 +422,7 @@ def failure_risk_model(spark: SparkSession, root: str, train_before: str = "2026
     valid = materialize(Feeds(spark, root, staged).valid())
     cut, end = F.to_timestamp(F.lit(train_before)), F.to_timestamp(F.lit(score_until))
     model = train_failure_model(valid.where(F.col("record_ts") < cut))
-    model.write().overwrite().save(model_dir or new_work_dir(spark, "failure-model"))
+    if model is not None:
+        model.write().overwrite().save(model_dir or new_work_dir(spark, "failure-model"))
     later = valid.where((F.col("record_ts") >= cut) & (F.col("record_ts") < end))
     return score_failures(model, later).select("seq", "source", "paymentMethod", "failureScore")

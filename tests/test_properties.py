@@ -83,3 +83,20 @@ def test_running_sum_with_many_copies(spark):
     got = {(r.paymentMethod, r.seq): r._run
            for r in running_by_seq(df, ["paymentMethod"], df.amount, "_run", splits=[float("-inf"), 1.5, 2.5, float("inf")]).collect()}
     assert got == {("CARD", 1): 3000.0, ("CARD", 2): 3002.0, ("GPAY", 3): 5.0, ("CARD", 4): 3002.5}
+
+
+def test_running_sum_when_every_row_shares_one_seq(spark):
+    # Made-up rows: one record and its copies only.
+    df = spark.createDataFrame([(7, "GPAY", 2.5)] * 5, "seq bigint, paymentMethod string, amount double")
+    got = running_by_seq(df, ["paymentMethod"], df.amount, "_run").collect()
+    assert [(r.seq, r._run) for r in got] == [(7, 12.5)]
+
+
+def test_model_without_training_rows_scores_a_constant(spark):
+    from payrail.operators.model import score_failures, train_failure_model
+
+    empty = spark.createDataFrame([], "amount double, paymentMethod string, paymentDetail string, status string")
+    model = train_failure_model(empty)
+    assert model is None
+    rows = spark.createDataFrame([(1.0, "CARD", "VISA", "SUCCESS")], empty.schema)
+    assert [r.failureScore for r in score_failures(model, rows).collect()] == [0.5]
