@@ -49,11 +49,30 @@ def _clock_before(spark: SparkSession, out_dir: str, batch_id: int):
     return clock.where(F.col("batch_id") < batch_id).agg(F.max("clock")).first()[0]
 
 
-def make_batch_writer(out_dir: str, compact_every: int = 100):
+def publish_to_topics(routed: DataFrame, bootstrap_servers: str) -> None:
+    """Write one batch's dead letters, unified, card and gpay rows to their topics
+    as keyed JSON records.  The Kafka sink is at-least-once: a replayed batch
+    publishes its records again."""
+    from pyspark.sql import functions as F
+
+    from payrail.schemas import (ROUTE_CARD, ROUTE_DEAD_LETTER, ROUTE_GPAY, TOPIC_CARD_OUT,
+                                 TOPIC_DEAD_LETTER, TOPIC_GPAY_OUT, TOPIC_UNIFIED)
+    from payrail.sinks.outputs import write_kafka
+
+    route = F.col("route")
+    write_kafka(routed.where(route == ROUTE_DEAD_LETTER), bootstrap_servers, TOPIC_DEAD_LETTER)
+    write_kafka(routed.where(route.isin(ROUTE_CARD, ROUTE_GPAY)), bootstrap_servers, TOPIC_UNIFIED)
+    write_kafka(routed.where(route == ROUTE_CARD), bootstrap_servers, TOPIC_CARD_OUT)
+    write_kafka(routed.where(route == ROUTE_GPAY), bootstrap_servers, TOPIC_GPAY_OUT)
+
+
+def make_batch_writer(out_dir: str, compact_every: int = 100, kafka_bootstrap: str | None = None):
     """The foreachBatch function writing one micro-batch's outputs.
 
     Every ``compact_every`` batches the aggregate deltas are folded into a
     snapshot, so readers of a long-running job scan a bounded number of deltas.
+    With ``kafka_bootstrap`` the routed rows are also published to the output
+    topics.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -67,6 +86,8 @@ def make_batch_writer(out_dir: str, compact_every: int = 100):
              .write.mode("overwrite").partitionBy("batch_id").parquet(f"{out_dir}/{CLOCK_TABLE}"))
             if compact_every and (batch_id + 1) % compact_every == 0:
                 compact_aggregates(spark, out_dir, batch_id)
+            if kafka_bootstrap:
+                publish_to_topics(routed, kafka_bootstrap)
         finally:
             routed.unpersist()
 
@@ -104,6 +125,28 @@ def run_stream_job(spark: SparkSession, card_path: str, wallet_path: str, out_di
         raise exc
 
 
+def start_kafka_stream_job(spark: SparkSession, bootstrap_servers: str, out_dir: str,
+                           checkpoint_dir: str, publish: bool = True,
+                           processing_time: str = "30 seconds", compact_every: int = 100) -> StreamingQuery:
+    """The stream job over the two input topics, optionally publishing the output
+    topics as well as writing the Parquet outputs.
+
+    Records need a producer sequence in a ``seq`` header for the arrival-order
+    lateness rule, since offsets only order one partition.  Not exercised in
+    this repository's tests (no broker available).
+    """
+    from payrail.schemas import TOPIC_CARD, TOPIC_GPAY
+    from payrail.sources.feeds import read_kafka_feed
+
+    prepare_session(spark)
+    card = read_kafka_feed(spark, bootstrap_servers, TOPIC_CARD)
+    wallet = read_kafka_feed(spark, bootstrap_servers, TOPIC_GPAY)
+    writer = make_batch_writer(out_dir, compact_every, bootstrap_servers if publish else None)
+    return (classified_stream(card, wallet).writeStream.foreachBatch(writer)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(processingTime=processing_time).start())
+
+
 def start_watermark_counts(spark: SparkSession, card_path: str, wallet_path: str, out_dir: str,
                            checkpoint_dir: str, delay: str = "0 seconds",
                            available_now: bool = True) -> StreamingQuery:
