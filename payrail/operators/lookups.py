@@ -23,6 +23,8 @@ def requested_method(method: Column | str = "method") -> Column:
 def lookup_total_amount(requests: DataFrame, totals: DataFrame) -> DataFrame:
     """request_id, method (upper-cased), totalAmount (0.0 for an unknown method)."""
     req = requests.select("request_id", requested_method().alias("method"))
+    # Totals hold one row per payment method, and the normalizers only ever
+    # write the two method labels, so this side is bounded by two rows.
     t = F.broadcast(totals.select(F.col("paymentMethod").alias("method"), "totalAmount"))
     return (req.join(t, "method", "left")
             .select("request_id", "method",
