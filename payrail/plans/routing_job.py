@@ -67,7 +67,11 @@ def process_routed(routed: DataFrame, out_dir: str, batch_id: int | None = None,
         write_table(df, f"{out_dir}/{name}", part)
 
     accepted = routed.where(F.col("route").isin(ROUTE_CARD, ROUTE_GPAY))
-    flagged = flag_late_with_clock(accepted, clock).persist(StorageLevel.MEMORY_AND_DISK)
+    # Only the columns the late side output, the routes and the counts need are
+    # kept, so the persisted rows are a narrow slice of the accepted rows.
+    narrow = accepted.select("seq", "source", "route", "paymentMethod", "record_ts",
+                             "windowStart", "windowEnd")
+    flagged = flag_late_with_clock(narrow, clock).persist(StorageLevel.MEMORY_AND_DISK)
 
     write(routed.where(F.col("route") == ROUTE_QUARANTINE)
           .withColumnRenamed("label", "reason").select(*QUARANTINE_COLUMNS), "quarantine")

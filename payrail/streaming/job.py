@@ -42,11 +42,19 @@ def classified_stream(card: DataFrame, wallet: DataFrame) -> DataFrame:
 
 
 def _clock_before(spark: SparkSession, out_dir: str, batch_id: int):
+    """The clock after the previous batch.
+
+    Every batch writes the running clock (never smaller than the one before),
+    so the previous batch's partition holds it.  Reading that one partition
+    keeps the cost constant however many batches the job has run.
+    """
+    if batch_id == 0:
+        return None
     try:
-        clock = spark.read.parquet(f"{out_dir}/{CLOCK_TABLE}")
+        clock = spark.read.schema("clock bigint").parquet(f"{out_dir}/{CLOCK_TABLE}/batch_id={batch_id - 1}")
     except Exception:
         return None
-    return clock.where(F.col("batch_id") < batch_id).agg(F.max("clock")).first()[0]
+    return clock.agg(F.max("clock")).first()[0]
 
 
 def publish_to_topics(routed: DataFrame, bootstrap_servers: str) -> None:
