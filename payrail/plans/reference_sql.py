@@ -318,3 +318,19 @@ SELECT hourStart, paymentMethod, txCount, amt::DOUBLE AS totalAmount,
 FROM (SELECT make_timestamp(epoch_us(record_ts) - epoch_us(record_ts) % 3600000000) AS hourStart, paymentMethod,
              count(*) AS txCount, sum(amount::DECIMAL(38, 6)) AS amt
       FROM accepted GROUP BY ALL)""")
+
+# Route and late flag of every feed row, for the batch and stream routing jobs.
+ROUTES_SQL = _with("""
+SELECT seq, source, route,
+       CASE WHEN route IN ('card', 'gpay') THEN coalesce(clock >= windowStart + INTERVAL 1 MINUTE, false) END AS late
+FROM (
+  SELECT seq, source,
+         CASE WHEN label <> 'ok' THEN 'quarantine'
+              WHEN status = 'FAILED' THEN 'dead_letter'
+              WHEN source = 'card' THEN 'card' ELSE 'gpay' END AS route,
+         make_timestamp(epoch_us(record_ts) - epoch_us(record_ts) % 60000000) AS windowStart,
+         max(CASE WHEN label = 'ok' AND NOT coalesce(status = 'FAILED', false) THEN record_ts END)
+             OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+  FROM classified)""")
+
+LATE_ROWS_SQL = _with("SELECT seq, paymentMethod, windowStart, record_ts FROM flagged WHERE late")

@@ -9,6 +9,7 @@ import pytest
 
 from payrail.plans import queries as Q
 from payrail.plans import reference_sql as S
+from payrail.plans import stream_queries as SQ
 from tests.compare import diff
 from tests.conftest import data_dir
 
@@ -64,6 +65,16 @@ CASES = {
     "json_roundtrip_check": (Q.json_roundtrip_check, S.JSON_ROUNDTRIP_CHECK_SQL),
     "late_share_by_partition": (Q.late_share_by_partition, S.LATE_SHARE_BY_PARTITION_SQL),
     "method_mix_per_hour": (Q.method_mix_per_hour, S.METHOD_MIX_PER_HOUR_SQL),
+    "payment_routing_job": (SQ.payment_routing_job, S.ROUTES_SQL),
+    "payment_stream_job": (SQ.payment_stream_job, S.ROUTES_SQL),
+    "stream_totals": (SQ.stream_totals, S.TOTAL_AMOUNT_BY_METHOD_SQL),
+    "stream_counts": (SQ.stream_counts, S.TX_COUNT_PER_MINUTE_SQL),
+    "stream_dead_letters": (SQ.stream_dead_letters, S.DEAD_LETTER_OUTPUT_SQL),
+    "stream_accepted_outputs": (SQ.stream_accepted_outputs, S.UNIFIED_OUTPUT_SQL),
+    "stream_quarantine": (SQ.stream_quarantine, S.PAYLOAD_QUARANTINE_SQL),
+    "stream_late_records": (SQ.stream_late_records, S.LATE_ROWS_SQL),
+    "stream_user_totals": (SQ.stream_user_totals, S.TOTAL_AMOUNT_BY_USER_SQL),
+    "stream_failure_rate": (SQ.stream_failure_rate, S.FAILURE_RATE_PER_MINUTE_SQL),
     "redelivery_share_by_partition": (Q.redelivery_share_by_partition, S.REDELIVERY_SHARE_BY_PARTITION_SQL),
 }
 
