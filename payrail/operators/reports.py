@@ -136,3 +136,30 @@ def redelivery_share_by_partition(envelopes: DataFrame) -> DataFrame:
     return (per_seq.groupBy("source", "topic_partition")
             .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("records"))
             .withColumn("redeliveredShare", (F.col("rows") - F.col("records")) / F.col("rows")))
+
+
+def failure_streaks_by_user(valid: DataFrame) -> DataFrame:
+    """Runs of consecutive declined payments per user (non-null, verbatim) and
+    method in arrival order: streak start and end seq and record time, declined
+    records (distinct seq), deliveries (rows, copies included) and amount.
+
+    A declined row's streak is identified by how many accepted rows of the same
+    user and method arrived before it: that running count only changes between
+    streaks.  The running count is the distributed running sum (equal-depth seq
+    buckets, no per-user sort of all rows), after which streaks are a grouped
+    aggregate with map-side combining.
+    """
+    from payrail.operators.materialize import materialize
+    from payrail.operators.running import running_by_seq
+
+    rows = materialize(valid.where(F.col("userId").isNotNull())
+                       .select("userId", "paymentMethod", "seq", "record_ts", "amount", "status"))
+    accepted_so_far = running_by_seq(rows, ["userId", "paymentMethod"],
+                                     F.when(is_failed(), 0).otherwise(1), "_accepted")
+    failed = rows.where(is_failed()).join(accepted_so_far, ["userId", "paymentMethod", "seq"])
+    return (failed.groupBy("userId", "paymentMethod", "_accepted")
+            .agg(F.min("seq").alias("firstSeq"), F.max("seq").alias("lastSeq"),
+                 F.min("record_ts").alias("firstRecordTs"), F.max("record_ts").alias("lastRecordTs"),
+                 F.count_distinct("seq").alias("declined"), F.count(F.lit(1)).alias("deliveries"),
+                 F.sum(exact_amount(F.col("amount"))).cast("double").alias("declinedAmount"))
+            .drop("_accepted"))

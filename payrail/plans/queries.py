@@ -354,6 +354,11 @@ def failed_payments_by_user(spark: SparkSession, root: str, staged: str | None =
     return R.failed_payments_by_user(Feeds(spark, root, staged).valid())
 
 
+def failure_streaks_by_user(spark: SparkSession, root: str, staged: str | None = None) -> DataFrame:
+    """Runs of consecutive declined payments per user and method, in arrival order."""
+    return R.failure_streaks_by_user(Feeds(spark, root, staged).valid())
+
+
 def clock_skew_by_method(spark: SparkSession, root: str, staged: str | None = None) -> DataFrame:
     """Record time minus payload time, in milliseconds, per method."""
     return R.clock_skew_by_method(Feeds(spark, root, staged).accepted())

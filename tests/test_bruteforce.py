@@ -151,3 +151,27 @@ def test_failure_risk_model_auc(spark, scratch_dir):
     auc = wins / (len(pos) * len(neg))
     assert auc >= 0.60, auc
     assert os.path.isdir(os.path.join(scratch_dir, "model"))
+
+
+def test_failure_streaks_by_user(spark, root, valid):
+    by_key = defaultdict(list)
+    for r in valid:
+        if r["userId"] is not None:
+            by_key[(r["userId"], r["paymentMethod"])].append(r)
+    want = Counter()
+    for key, rows in by_key.items():
+        rows.sort(key=lambda r: r["seq"])
+        run = []
+        # Copies share seq; a run ends at the first accepted row.
+        for r in rows + [None]:
+            if r is not None and r["status"] == "FAILED":
+                run.append(r)
+                continue
+            if r is not None and run and r["seq"] == run[-1]["seq"]:
+                continue
+            if run:
+                want[(key[0], key[1], run[0]["seq"], run[-1]["seq"], len({x["seq"] for x in run}), len(run))] += 1
+            run = []
+    got = Counter((r.userId, r.paymentMethod, r.firstSeq, r.lastSeq, r.declined, r.deliveries)
+                  for r in Q.failure_streaks_by_user(spark, root).collect())
+    assert got == want
