@@ -424,8 +424,10 @@ def failure_risk_model(spark: SparkSession, root: str, train_before: str = "2026
                        score_until: str = "2026-03-02 14:00:00", model_dir: str | None = None, staged: str | None = None) -> DataFrame:
     """Train on valid rows timed before ``train_before``, save the model, and score
     valid rows in [train_before, score_until)."""
-    valid = materialize(Feeds(spark, root, staged).valid())
     cut, end = F.to_timestamp(F.lit(train_before)), F.to_timestamp(F.lit(score_until))
+    # Rows after the scoring window are never used; the time filter reaches the
+    # Parquet scan, so those payloads are not even parsed.
+    valid = materialize(Feeds(spark, root, staged).valid().where(F.col("record_ts") < end))
     model = train_failure_model(valid.where(F.col("record_ts") < cut))
     if model is not None:
         model.write().overwrite().save(model_dir or new_work_dir(spark, "failure-model"))
