@@ -13,7 +13,7 @@ dead_letter, card, gpay), flags late accepted rows, and writes the outputs:
     counts/       non-late accepted rows per method and minute
 
 The same routine serves the stream job, one micro-batch at a time: there every
-output is partitioned by ``batch_id`` and written with dynamic partition
+output is partitioned by ``epoch`` (batch id // EPOCH_BATCHES) and ``batch_id`` and written with dynamic partition
 overwrite, so a replayed batch replaces exactly what it wrote before, and the
 aggregates are per-batch deltas that readers add up.
 """
@@ -59,11 +59,12 @@ def process_routed(routed: DataFrame, out_dir: str, batch_id: int | None = None,
     ``routed`` should be persisted by the caller: it is read by every output.
     """
     spark = routed.sparkSession
-    part = ["batch_id"] if batch_id is not None else None
+    part = ["epoch", "batch_id"] if batch_id is not None else None
 
     def write(df: DataFrame, name: str) -> None:
         if batch_id is not None:
-            df = df.withColumn("batch_id", F.lit(batch_id))
+            df = (df.withColumn("epoch", F.lit(batch_id // EPOCH_BATCHES))
+                  .withColumn("batch_id", F.lit(batch_id)))
         write_table(df, f"{out_dir}/{name}", part)
 
     accepted = routed.where(F.col("route").isin(ROUTE_CARD, ROUTE_GPAY))
@@ -132,6 +133,9 @@ AGGREGATES = {
     "user_sketches": (["paymentMethod", "windowStart"], {"sketch": "hll_union"}),
 }
 COMPACTED = "_compacted"
+# Batches per epoch folder: stream outputs live under epoch=<n>/batch_id=<m>, so
+# readers that need only recent batches list and read only recent epochs.
+EPOCH_BATCHES = 100
 
 
 def fold(deltas: DataFrame, table: str) -> DataFrame:
@@ -153,6 +157,33 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _epochs(spark: SparkSession, path: str) -> list[int] | None:
+    """Epoch numbers under a per-batch output folder (one directory listing),
+    or None when the folder is not split into epochs."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(folder)]
+    epochs = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("epoch="))
+    return epochs if epochs else None
+
+
+def _read_deltas(spark: SparkSession, out_dir: str, table: str, after: int) -> DataFrame | None:
+    """Rows of an aggregate table with batch_id > ``after``, reading only the
+    epoch folders that can hold such batches."""
+    path = f"{out_dir}/{table}"
+    epochs = _epochs(spark, path)
+    if epochs is None:
+        return _read(spark, path)
+    wanted = [e for e in epochs if (e + 1) * EPOCH_BATCHES - 1 > after]
+    if not wanted:
+        return None
+    df = spark.read.option("basePath", path).parquet(*[f"{path}/epoch={e}" for e in wanted])
+    return df.where(F.col("batch_id") > after).drop("epoch")
+
+
 def _latest_snapshot(spark: SparkSession, out_dir: str, table: str,
                      through: int | None = None) -> tuple[DataFrame | None, int]:
     snaps = _read(spark, f"{out_dir}/{COMPACTED}/{table}")
@@ -170,16 +201,14 @@ def _latest_snapshot(spark: SparkSession, out_dir: str, table: str,
 def current_aggregate(spark: SparkSession, out_dir: str, table: str) -> DataFrame | None:
     """An aggregate's current rows: the latest compacted snapshot plus the deltas
     of later batches (older delta partitions are pruned, not scanned)."""
-    deltas = _read(spark, f"{out_dir}/{table}")
-    if deltas is None:
-        return None
     snapshot, through = _latest_snapshot(spark, out_dir, table)
-    parts = deltas
-    if "batch_id" in deltas.columns:
-        parts = deltas.where(F.col("batch_id") > through).drop("batch_id")
-    if snapshot is not None:
-        parts = snapshot.unionByName(parts)
-    return fold(parts, table)
+    deltas = _read_deltas(spark, out_dir, table, through)
+    if deltas is None and snapshot is None:
+        return None
+    parts = [df.drop("batch_id") if "batch_id" in df.columns else df
+             for df in (snapshot, deltas) if df is not None]
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return fold(merged, table)
 
 
 def compact_aggregates(spark: SparkSession, out_dir: str, through: int) -> None:
@@ -191,14 +220,13 @@ def compact_aggregates(spark: SparkSession, out_dir: str, through: int) -> None:
     deleted; readers simply stop scanning deltas the snapshot covers.
     """
     for table in AGGREGATES:
-        deltas = _read(spark, f"{out_dir}/{table}")
-        if deltas is None or "batch_id" not in deltas.columns:
-            continue
         snapshot, last = _latest_snapshot(spark, out_dir, table, through=through)
         if last >= through:
             continue
-        parts = (deltas.where((F.col("batch_id") > last) & (F.col("batch_id") <= through))
-                 .drop("batch_id"))
+        deltas = _read_deltas(spark, out_dir, table, last)
+        if deltas is None or "batch_id" not in deltas.columns:
+            continue
+        parts = deltas.where(F.col("batch_id") <= through).drop("batch_id")
         if snapshot is not None:
             parts = snapshot.unionByName(parts)
         write_table(fold(parts, table).withColumn("through", F.lit(through)),
@@ -216,7 +244,7 @@ def read_outputs(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
         df = _read(spark, f"{out_dir}/{name}")
         if df is None:
             return None
-        return df.drop("batch_id") if "batch_id" in df.columns else df
+        return df.drop("epoch", "batch_id")
 
     out: dict[str, DataFrame] = {}
     for name in ("quarantine", "dead_letter", "unified", "card", "gpay", "late", "routes"):

@@ -105,7 +105,7 @@ def stream_totals_by_batch(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "stream-job")
     run_stream_job(spark, stream_path(root, CARD_TABLE), stream_path(root, WALLET_TABLE),
                    f"{work}/out", f"{work}/checkpoint")
-    deltas = spark.read.parquet(f"{work}/out/totals")
+    deltas = spark.read.parquet(f"{work}/out/totals").drop("epoch")
     upto = Window.partitionBy("paymentMethod").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
     return deltas.select("batch_id", "paymentMethod",
                          F.sum("totalAmount").over(upto).cast("double").alias("totalAmount"))

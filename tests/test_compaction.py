@@ -1,0 +1,46 @@
+"""Aggregate deltas spread over several epoch folders, compacted and read back.
+
+The delta rows are made up for the test.
+"""
+
+from __future__ import annotations
+
+import os
+from decimal import Decimal
+
+from payrail.plans.routing_job import EPOCH_BATCHES, compact_aggregates, current_aggregate
+
+
+def write_deltas(spark, out_dir, batches):
+    rows = [(m, Decimal(b) + Decimal("0.25"), b // EPOCH_BATCHES, b)
+            for b in batches for m in ("CARD", "GPAY")]
+    df = spark.createDataFrame(rows, "paymentMethod string, totalAmount decimal(38,6), epoch bigint, batch_id bigint")
+    df.write.mode("overwrite").partitionBy("epoch", "batch_id").parquet(os.path.join(out_dir, "totals"))
+
+
+def expected(batches):
+    return float(sum(Decimal(b) + Decimal("0.25") for b in batches))
+
+
+def totals(spark, out_dir):
+    return {r.paymentMethod: float(r.totalAmount) for r in current_aggregate(spark, out_dir, "totals").collect()}
+
+
+def test_snapshots_and_later_deltas_add_up(spark, scratch_dir):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    first = list(range(0, 2 * EPOCH_BATCHES + 10))
+    write_deltas(spark, scratch_dir, first)
+    assert totals(spark, scratch_dir) == {"CARD": expected(first), "GPAY": expected(first)}
+
+    compact_aggregates(spark, scratch_dir, through=EPOCH_BATCHES - 1)
+    compact_aggregates(spark, scratch_dir, through=2 * EPOCH_BATCHES - 1)
+    # Repeating a compaction changes nothing.
+    compact_aggregates(spark, scratch_dir, through=2 * EPOCH_BATCHES - 1)
+    assert totals(spark, scratch_dir) == {"CARD": expected(first), "GPAY": expected(first)}
+
+    later = list(range(2 * EPOCH_BATCHES + 10, 3 * EPOCH_BATCHES + 5))
+    write_deltas(spark, scratch_dir, later)
+    assert totals(spark, scratch_dir) == {"CARD": expected(first + later), "GPAY": expected(first + later)}
+
+    compact_aggregates(spark, scratch_dir, through=3 * EPOCH_BATCHES + 4)
+    assert totals(spark, scratch_dir) == {"CARD": expected(first + later), "GPAY": expected(first + later)}
