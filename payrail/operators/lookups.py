@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from payrail.functions.money import EXACT, exact_amount
 from payrail.functions.timefmt import iso_instant, minute_start
-from payrail.operators.materialize import broadcast_if_small
+from payrail.operators.materialize import broadcast_if_small, materialize
 
 
 def requested_method(method: Column | str = "method") -> Column:
@@ -85,8 +85,10 @@ def total_amount_as_of(requests: DataFrame, accepted: DataFrame) -> DataFrame:
     gives the part of all earlier minutes.  Both tables are bounded by the time
     resolution and the request count, not by the number of payments.
     """
-    per_ts = (accepted.groupBy("paymentMethod", "record_ts")
-              .agg(F.sum(exact_amount(F.col("amount"))).alias("_v")))
+    # Materialized once: both the per-minute offsets and the request rows are
+    # derived from it, so the input is decoded and aggregated a single time.
+    per_ts = materialize(accepted.groupBy("paymentMethod", "record_ts")
+                         .agg(F.sum(exact_amount(F.col("amount"))).alias("_v")))
     rows = per_ts.select(
         F.col("paymentMethod").alias("method"), F.col("record_ts").alias("_t"),
         F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("request_id"), "_v")

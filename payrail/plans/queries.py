@@ -311,7 +311,13 @@ def tx_count_report(spark: SparkSession, root: str, staged: str | None = None) -
 def routing_reconciliation(spark: SparkSession, root: str, staged: str | None = None) -> DataFrame:
     """Per source: how every feed row was routed (quarantine, dead letter, accepted, late, counted)."""
     f = Feeds(spark, root, staged)
-    return R.routing_reconciliation(f.classified(), f.flagged(["source"]))
+    # One decode feeds both the label counts and the lateness flags.
+    narrow = materialize(f.classified().select("source", "label", "status", "seq", "paymentMethod",
+                                               "record_ts"))
+    accepted = narrow.where((F.col("label") == "ok") & ~is_failed())
+    flagged = flag_late(materialize(assign_record_time(
+        accepted.select("seq", "source", "paymentMethod", "record_ts"))))
+    return R.routing_reconciliation(narrow, flagged)
 
 
 def status_breakdown(spark: SparkSession, root: str, staged: str | None = None) -> DataFrame:
