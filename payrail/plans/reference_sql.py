@@ -334,3 +334,14 @@ FROM (
   FROM classified)""")
 
 LATE_ROWS_SQL = _with("SELECT seq, paymentMethod, windowStart, record_ts FROM flagged WHERE late")
+
+TX_COUNT_REPORT_SQL = _with("""
+SELECT r.request_id, upper(r.method) AS method,
+       coalesce((SELECT map_from_entries(list(struct_pack(k := strftime(c.windowStart, '%Y-%m-%dT%H:%M:%SZ'),
+                                                            v := c.txCount) ORDER BY c.windowStart))
+                 FROM counts c
+                 WHERE c.paymentMethod = upper(r.method)
+                   AND c.windowStart BETWEEN make_timestamp(epoch_us(r.as_of)) - to_minutes(r.lookback_minutes::BIGINT)
+                                         AND make_timestamp(epoch_us(r.as_of))),
+                MAP {}::MAP(VARCHAR, BIGINT)) AS windows
+FROM count_requests r""")

@@ -53,6 +53,7 @@ CASES = {
     "lookup_total_amount": (Q.lookup_total_amount, S.LOOKUP_TOTAL_AMOUNT_SQL),
     "total_amount_as_of": (Q.total_amount_as_of, S.TOTAL_AMOUNT_AS_OF_SQL),
     "lookup_tx_count": (Q.lookup_tx_count, S.LOOKUP_TX_COUNT_SQL),
+    "tx_count_report": (Q.tx_count_report, S.TX_COUNT_REPORT_SQL),
     "routing_reconciliation": (Q.routing_reconciliation, S.ROUTING_RECONCILIATION_SQL),
     "status_breakdown": (Q.status_breakdown, S.STATUS_BREAKDOWN_SQL),
     "total_amount_by_user": (Q.total_amount_by_user, S.TOTAL_AMOUNT_BY_USER_SQL),
