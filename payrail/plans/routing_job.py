@@ -11,11 +11,17 @@ dead_letter, card, gpay), flags late accepted rows, and writes the outputs:
     routes/       seq, source, route, late for every feed row
     totals/       accepted total per method (exact decimal sums)
     counts/       non-late accepted rows per method and minute
+    user_totals/, failure_counts/, user_sketches/   per-user spend, failed and
+                  accepted rows per minute, distinct-user sketches per minute
+
+The batch job first stages the decoded rows in ``_routed/`` (partitioned by
+route), so payloads are parsed once and every output reads only its routes.
 
 The same routine serves the stream job, one micro-batch at a time: there every
-output is partitioned by ``epoch`` (batch id // EPOCH_BATCHES) and ``batch_id`` and written with dynamic partition
-overwrite, so a replayed batch replaces exactly what it wrote before, and the
-aggregates are per-batch deltas that readers add up.
+output is partitioned by ``epoch`` (batch id // EPOCH_BATCHES) and
+``batch_id`` and written with dynamic partition overwrite, so a replayed batch
+replaces exactly what it wrote before.  Aggregates are per-batch deltas,
+periodically folded into snapshots under ``_compacted/``.
 """
 
 from __future__ import annotations

@@ -4,15 +4,16 @@ Both feeds are read as streams with the fixed envelope schema and unioned; each
 micro-batch goes through the same routine as the batch job
 (payrail.plans.routing_job.process_routed) inside ``foreachBatch``:
 
-* outputs are partitioned by ``batch_id`` and written with dynamic partition
-  overwrite, so a batch replayed after a failure replaces its own rows and
-  nothing is written twice;
+* outputs are partitioned by ``epoch`` and ``batch_id`` and written with
+  dynamic partition overwrite, so a batch replayed after a failure replaces
+  its own rows and nothing is written twice;
 * aggregates are written as per-batch deltas, read as their sums;
 * every ``compact_every`` batches the deltas are folded into a snapshot, and
   readers take the latest snapshot plus later deltas;
 * the lateness clock (largest accepted record time so far) is kept in a small
-  state table, one row per batch id.  Batch N reads the clock of batches before
-  N, so a replay sees the same clock.  Micro-batches must arrive in seq order.
+  state table, one row per batch id.  Batch N reads the clock written by batch
+  N - 1, so a replay sees the same clock.  Micro-batches must arrive in seq
+  order.
 
 Progress (source offsets and committed batch ids) lives in the checkpoint
 folder; restarting the query with the same folders resumes after the last
