@@ -166,9 +166,21 @@ def late_records(spark: SparkSession, root: str, staged: str | None = None) -> D
     return Feeds(spark, root, staged).flagged().select("seq", "paymentMethod", "windowStart", "late")
 
 
-def tx_count_per_minute(spark: SparkSession, root: str, staged: str | None = None) -> DataFrame:
-    """Accepted, non-late rows counted per method and one-minute window."""
-    return A.tx_count_per_minute(Feeds(spark, root, staged).flagged())
+def tx_count_per_minute(spark: SparkSession, root: str, staged: str | None = None,
+                        late_policy: str = "strict") -> DataFrame:
+    """Accepted, non-late rows counted per method and one-minute window.
+
+    ``late_policy`` is "strict" (the arrival-order rule with one shared clock)
+    or "keep" (every accepted row counts).  Event-time watermark counts need a
+    stream and are stream_counts_watermark.
+    """
+    f = Feeds(spark, root, staged)
+    if late_policy == "strict":
+        return A.tx_count_per_minute(f.flagged())
+    if late_policy == "keep":
+        kept = assign_record_time(f.accepted()).withColumn("late", F.lit(False))
+        return A.tx_count_per_minute(kept)
+    raise ValueError(f"late_policy must be 'strict' or 'keep', not {late_policy!r}")
 
 
 def late_row_report(spark: SparkSession, root: str, staged: str | None = None) -> DataFrame:

@@ -116,3 +116,12 @@ def test_routing_job_rerun_is_stable(spark, golden_root, scratch_dir):
     assert routes[("gpay", 11)] == ("dead_letter", None)
     assert sorted(r.seq for r in read_outputs(spark, scratch_dir)["late"].collect()) == [7, 8]
     assert dt.datetime(2024, 1, 1) in {r.windowStart for r in read_outputs(spark, scratch_dir)["counts"].collect()}
+
+
+def test_counts_when_late_rows_are_kept(spark, golden_root):
+    counts = rows(Q.tx_count_per_minute(spark, golden_root, late_policy="keep"),
+                  "paymentMethod", "windowStart", "txCount")
+    assert counts == [("CARD", at(0), 3), ("CARD", at(1), 1), ("CARD", at(11), 1),
+                      ("GPAY", at(0), 3), ("GPAY", at(1), 2)]
+    with pytest.raises(ValueError):
+        Q.tx_count_per_minute(spark, golden_root, late_policy="sometimes")
