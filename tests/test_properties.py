@@ -100,3 +100,20 @@ def test_model_without_training_rows_scores_a_constant(spark):
     assert model is None
     rows = spark.createDataFrame([(1.0, "CARD", "VISA", "SUCCESS")], empty.schema)
     assert [r.failureScore for r in score_failures(model, rows).collect()] == [0.5]
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(1, 60),
+                          st.integers(-500, 500), st.integers(1, 3)), min_size=1, max_size=80))
+def test_running_sum_matches_brute_force(spark, rows):
+    # Made-up (key, seq, value, copies) rows; copies of a seq repeat its value.
+    first = {}
+    for key, seq, value, copies in rows:
+        first.setdefault((key, seq), (value, copies))
+    data = [(k, s, v) for (k, s), (v, c) in first.items() for _ in range(c)]
+    df = spark.createDataFrame(data, "k string, seq bigint, v bigint")
+    got = {(r.k, r.seq): r.run for r in running_by_seq(df, ["k"], df.v, "run").collect()}
+    want = {}
+    for (k, s) in first:
+        want[(k, s)] = sum(v for (k2, s2, v) in data if k2 == k and s2 <= s)
+    assert got == want
