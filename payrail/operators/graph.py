@@ -1,19 +1,20 @@
-"""Connected components of the user <-> payer-handle graph.
+"""Connected components, and the user <-> payer-handle groups built on them.
 
 Wallet users are linked when they pay through the same payer handle, directly or
-through other users.  Components are found by iterative minimum-label
-propagation with pointer jumping, expressed as joins and grouped minimums:
-
-* every node starts with the smallest label among itself and its neighbours;
-* each round, a node takes the smallest label of its neighbours (join on the
-  edge list, then a grouped ``min`` with map-side partial aggregation, so a
-  handle shared by very many users never gathers its edges in one task), then
-  jumps to its label's label, which roughly halves the remaining distance;
-* labels are checkpointed each round to keep the plan short, and the loop stops
-  when no label changed (one count per round).
-
-Node ids put users before handles (prefix 0 and 1), so the smallest label of a
-component is its smallest userId in binary order.
+through other users.  ``components`` alternates two rewrites of the edge list
+until nothing changes, which takes a number of passes logarithmic in the size of
+the largest component:
+
+* large star: every node links its larger neighbours to its smallest neighbour;
+* small star: every node links itself and its smaller neighbours to the smallest.
+
+What remains is one star per component around its smallest node.  The minimum
+per node is a grouped ``min`` with map-side partial aggregation, and it is
+written out before the join, so that adaptive execution can split the edges of a
+node that very many others point to.
+
+Payer graph ids put users before handles (prefix 0 and 1), so the smallest node
+of a component is its smallest userId in binary order.
 """
 
 from __future__ import annotations
@@ -23,33 +24,51 @@ from pyspark.sql import functions as F
 
 from payrail.operators.materialize import materialize
 
-MAX_ROUNDS = 200
-
-
-def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, label) for an undirected edge list (src, dst) of string node ids."""
-    both = materialize(edges.select("src", "dst")
-                       .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                       .distinct())
-    labels = materialize(
-        both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-        .withColumnRenamed("src", "node"))
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                   .select(F.col("dst").alias("node"), "label"))
-        merged = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        hop = merged.select(F.col("node").alias("label"), F.col("label").alias("_hop"))
-        jumped = (merged.join(hop, "label", "left")
-                  .select("node", F.least("label", "_hop").alias("label")))
-        jumped = materialize(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """``edges`` are (src, dst) with src > dst; so are the returned ones."""
+    both = edges.select("src", "dst").unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    # A node that is its own minimum keeps its edges, so it needs no entry here.
+    smallest = materialize(both.groupBy("src").agg(F.min("dst").alias("_min"))
+                           .where(F.col("_min") < F.col("src")))
+    return (both.where(F.col("dst") > F.col("src")).join(smallest, "src", "left")
+            .select(F.col("dst").alias("src"), F.coalesce("_min", "src").alias("dst"))
+            .distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    smallest = edges.groupBy("src").agg(F.min("dst").alias("_min"))
+    moved = (edges.join(smallest, "src").where(F.col("dst") != F.col("_min"))
+             .select(F.col("dst").alias("src"), F.col("_min").alias("dst")))
+    return smallest.select("src", F.col("_min").alias("dst")).unionByName(moved).distinct()
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and an order-free checksum, to see whether a pass changed anything."""
+    return tuple(edges.agg(F.count(F.lit(1)),
+                           F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """(node, label) for an undirected edge list (src, dst).
+
+    ``label`` is the smallest node of the component.  Nodes may be of any ordered
+    type.  Edges with a null end are ignored; a node linked only to itself is its
+    own component.
+    """
+    edges = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    links = materialize(edges.select(F.greatest("src", "dst").alias("src"),
+                                     F.least("src", "dst").alias("dst")).distinct())
+    nodes = links.select(F.col("dst").alias("node"))
+    stars = links.where(F.col("src") != F.col("dst"))
+    before = None
+    while (now := _fingerprint(stars)) != before:
+        before = now
+        stars = materialize(_small_star(materialize(_large_star(stars))))
+    return (stars.select(F.col("src").alias("node"), F.col("dst").alias("label"))
+            .unionByName(nodes.join(stars, F.col("node") == F.col("src"), "left_anti").distinct()
+                         .select("node", F.col("node").alias("label"))))
 
 
 def linked_payer_groups(wallet_valid: DataFrame) -> DataFrame:
