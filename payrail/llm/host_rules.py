@@ -68,13 +68,11 @@ def host_failure_rates(measured: DataFrame, host: str) -> DataFrame:
     hosts = measured.groupBy(host).agg(
         F.count(F.lit(1)).alias("n"), F.count_if("base_failed").alias("failures"))
     rate = F.col("failures") / F.col("n")
-    prior = hosts.agg(F.avg(rate).alias("_mean"), F.coalesce(F.var_pop(rate), F.lit(0.0)).alias("_variance"))
-    strength = F.greatest(F.lit(1.0), F.least(F.lit(1e6), F.coalesce(
-        F.try_divide(F.col("_mean") * (1 - F.col("_mean")), F.col("_variance")) - 1, F.lit(1e6))))
-    return (hosts.join(F.broadcast(prior.select("_mean", strength.alias("_strength"))))
-            .select(host, "n", "failures",
-                    ((F.col("failures") + F.col("_mean") * F.col("_strength"))
-                     / (F.col("n") + F.col("_strength"))).alias("rate")))
+    mean, variance = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
+    mean = mean or 0.0
+    strength = min(1e6, max(1.0, mean * (1 - mean) / variance - 1)) if variance else 1e6
+    return hosts.select(host, "n", "failures",
+                        ((F.col("failures") + mean * strength) / (F.col("n") + strength)).alias("rate"))
 
 
 def apply_host_rules(docs: DataFrame, host: str, key: str = "doc_id", max_rate: float = 0.5) -> DataFrame:

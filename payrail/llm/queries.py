@@ -9,7 +9,13 @@ from payrail.llm.common import read_table
 from payrail.llm.decontaminate import find_benchmark_passages
 from payrail.llm.host_rules import apply_host_rules
 from payrail.llm.line_dedup import drop_repeated_lines
+from payrail.llm.mixing import mix_sources
+from payrail.llm.secrets import BASE, find_secrets, span_text
 from payrail.llm.simhash import near_duplicate_groups
+from payrail.llm.url_filter import judge_urls
+
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+             ("block", "net/es/"), ("block", "net/fr/")]
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
@@ -35,3 +41,23 @@ def host_quality_rules(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicate_groups(read_table(spark, root, "documents"))
+
+
+def credential_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document, by kind and position."""
+    found = find_secrets(read_table(spark, root, "documents"))
+    count = lambda kind: F.size(F.filter("found", lambda m: m["kind"] == kind)).cast("long").alias(f"n_{BASE[kind]}")
+    return found.select("doc_id", count(0), count(1), count(2),
+                        F.sha2(span_text(F.col("found"), len(BASE)), 256).alias("base_sha256"),
+                        span_text(F.col("found")).alias("spans"),
+                        F.size(F.filter("found", lambda m: m["live"])).cast("long").alias("n_live"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each crawled page may be used, by its address."""
+    return judge_urls(read_table(spark, root, "pages"), URL_RULES)
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document the weighted mix takes."""
+    return mix_sources(read_table(spark, root, "documents"))
