@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,3 +60,33 @@ def map_texts(rows: DataFrame, fields: str, compute: Callable[[list], dict],
             yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
     return rows.select(*kept, F.col(text).cast("binary")).mapInArrow(run, schema)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", documents: int = 4000,
+                    max_chars: int = 20_000) -> list[tuple[bytes, int]]:
+    """(text, label) of at most ``documents`` labelled documents of at most
+    ``max_chars`` characters, for fitting a classifier; chosen by the hash of their key.
+    """
+    chosen = (labels.where(F.col(label).isNotNull()).select(key, F.col(label).cast("int").alias("_label"))
+              .orderBy(F.xxhash64(key), key).limit(documents))
+    rows = (docs.select(key, "text").where(F.length("text") <= max_chars).join(F.broadcast(chosen), key)
+            .select(F.xxhash64(key).alias("_order"), key, F.col("text").cast("binary"), "_label").collect())
+    return [(bytes(r.text), r._label) for r in sorted(rows, key=lambda r: (r._order, r[1]))]
+
+
+def best_cut(values: np.ndarray, labels: np.ndarray) -> float:
+    """The value that separates label 0 (below) from 1 with the fewest errors; the middle
+    of the gap there.  With one label only, the middle of 0 and 1."""
+    order = np.argsort(values, kind="stable")
+    values, labels = np.asarray(values)[order], np.asarray(labels)[order]
+    if not len(labels) or labels.min() == labels.max():
+        return 0.5
+    right = np.cumsum(1 - 2 * labels)
+    right[:-1][np.diff(values) == 0] = -len(labels)
+    best = int(np.argmax(right))
+    return float(values[best:best + 2].mean())
+
+
+def centred(values: np.ndarray, cut: float) -> np.ndarray:
+    """Values from 0 to 1, bent so that ``cut`` becomes one half."""
+    return np.where(values < cut, values / (2 * cut), 1 - (1 - values) / (2 * (1 - cut)))

@@ -126,8 +126,9 @@ def search_texts(texts: list[bytes], windows: Windows) -> dict:
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
-                            window: int = 10, block_chars: int = 20_000_000) -> DataFrame:
-    """``key`` and the findings for every document: words, words inside an
+                            window: int = 10, block_chars: int = 20_000_000,
+                            carry: tuple[str, ...] = ()) -> DataFrame:
+    """``key``, the columns to ``carry`` and the findings for every document: words, words inside an
     occurring window, ids of the items found, and the character spans to remove."""
     texts = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
     chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -136,9 +137,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "d
     for block in range(blocks):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
         windows = Windows([(r.item_id, r.text or b"") for r in part.toLocalIterator()], window)
-        found.append(map_texts(docs.select(key, "text"), FINDINGS,
+        kept = carry if blocks == 1 else ()
+        found.append(map_texts(docs.select(key, *kept, "text"), FINDINGS,
                                lambda batch, windows=windows: search_texts(batch, windows)))
-    return found[0] if blocks == 1 else _merge_blocks(found, key, docs)
+    return found[0] if blocks == 1 else _merge_blocks(found, key, docs.select(key, *carry, "text"))
 
 
 def _merge_blocks(found: list[DataFrame], key: str, docs: DataFrame) -> DataFrame:
@@ -162,8 +164,8 @@ def _merge_blocks(found: list[DataFrame], key: str, docs: DataFrame) -> DataFram
     inside = F.expr(r"""aggregate(transform(spans, s ->
         size(regexp_extract_all(substring(text, s.start + 1, s.end - s.start),
                                 '[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+', 0))), 0L, (a, b) -> a + b)""")
-    return (merged.join(docs.select(key, "text"), key)
-            .select(key, "n_words", inside.alias("n_hit"), "items", "spans"))
+    return (merged.join(docs, key)
+            .select(*docs.drop("text").columns, "n_words", inside.alias("n_hit"), "items", "spans"))
 
 
 def cut_spans(text, spans):

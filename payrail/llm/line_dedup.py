@@ -132,13 +132,14 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", min_chars: int = 10) ->
             .groupBy(key).agg(F.flatten(F.collect_list("lines")).alias("numbers")))
 
 
-def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", min_chars: int = 10) -> DataFrame:
-    """``key``, n_lines (before dropping), n_dropped and kept_text for every document."""
+def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", min_chars: int = 10,
+                        carry: tuple[str, ...] = ()) -> DataFrame:
+    """``key``, the columns to ``carry``, n_lines (before dropping), n_dropped and kept_text for every document."""
     dropped = repeated_lines(docs, key, min_chars)
-    rows = docs.select(key, F.coalesce("text", F.lit("")).alias("text")).join(dropped, key, "left")
+    rows = docs.select(key, *carry, F.coalesce("text", F.lit("")).alias("text")).join(dropped, key, "left")
     gone = F.when(F.col("numbers").isNull(), F.lit(0)).otherwise(F.size("numbers"))
     return rows.select(
-        key, (F.length("text") - F.length(F.translate("text", "\n", "")) + 1).cast("long").alias("n_lines"),
+        key, *carry, (F.length("text") - F.length(F.translate("text", "\n", "")) + 1).cast("long").alias("n_lines"),
         gone.cast("long").alias("n_dropped"), without_lines("text", "numbers").alias("kept_text"))
 
 

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrail.llm.common import read_table
+from payrail.llm.common import fold, read_table
 from payrail.llm.decontaminate import find_benchmark_passages
 from payrail.llm.host_rules import apply_host_rules
+from payrail.llm.language_model import score_documents
 from payrail.llm.line_dedup import drop_repeated_lines
+from payrail.llm.line_quality import score_quality
 from payrail.llm.mixing import mix_sources
 from payrail.llm.secrets import BASE, find_secrets, span_text
 from payrail.llm.simhash import near_duplicate_groups
+from payrail.llm.toxicity import score_toxicity
 from payrail.llm.url_filter import judge_urls
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -61,3 +64,26 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document the weighted mix takes."""
     return mix_sources(read_table(spark, root, "documents"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality score of every document; a third of the keys is never learned from."""
+    labels = read_table(spark, root, "labels").where(fold(F.col("doc_id"), 3) != 1)
+    return _predictions(score_quality(read_table(spark, root, "documents"), labels), fold(F.col("doc_id"), 3) == 1)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity score of every document; a fifth of the keys is never learned from."""
+    labels = read_table(spark, root, "labels").where(fold(F.col("doc_id"), 5) != 0)
+    return _predictions(score_toxicity(read_table(spark, root, "documents"), labels), fold(F.col("doc_id"), 5) == 0)
+
+
+def _predictions(scored: DataFrame, held_out) -> DataFrame:
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is; a seventh of the keys is never learned from."""
+    held_out = fold(F.col("doc_id"), 7) == 2
+    scored = score_documents(read_table(spark, root, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
