@@ -133,9 +133,10 @@ def word_scores(counts: DataFrame, sweeps: int) -> DataFrame:
 class Head:
     """The most frequent words with what each adds to a document's sums."""
 
-    def __init__(self, rows: list):
-        self.index = {bytes(r.word): i for i, r in enumerate(rows)}
-        self.sums = np.array([[1.0, math.log10(r.n + 1), r.log_p] for r in rows] + [[0.0, 0.0, 0.0]])
+    def __init__(self, words: pa.Table):
+        self.index = {word: i for i, word in enumerate(words["word"].to_pylist())}
+        sums = np.stack([np.ones(len(words)), np.log10(words["n"].to_numpy() + 1.0), words["log_p"].to_numpy()], axis=1)
+        self.sums = np.append(sums, np.zeros((1, 3)), axis=0)  # other words add nothing here
 
     def score(self, texts: list[bytes]) -> dict:
         out: dict[str, list] = {"n_tokens": [], "known": [], "base": [], "model": [], "rest": []}
@@ -158,7 +159,7 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", swee
     total, distinct, known = scored.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum(F.pow(F.lit(10.0), "log_p")), F.lit(0.0))).first()
     new = math.log10(max(1 - known, 1e-12))
-    frequent = docs.sparkSession.sparkContext.broadcast(Head(scored.orderBy(F.desc("n"), "word").limit(head).collect()))
+    frequent = docs.sparkSession.sparkContext.broadcast(Head(scored.orderBy(F.desc("n"), "word").limit(head).toArrow()))
     sums = stage(map_texts(
         docs.select(key, "text"), "n_tokens long, known double, base double, model double, rest array<binary>",
         lambda texts: frequent.value.score(texts)), "document-sums")
