@@ -3,7 +3,9 @@
 Amounts are doubles.  Adding doubles gives a result that depends on the order in
 which partitions are combined, so a batch run, a streaming run and a rerun could
 differ in the last bits.  Sums are taken exactly in decimal and converted back to
-double once, which makes every total reproducible.
+double once, which makes every total reproducible.  Amounts that the decimal type cannot
+hold unchanged (1e32 and above, or with more than six decimals) are added up as doubles
+beside it, so that no amount is lost.
 """
 
 from __future__ import annotations
@@ -15,15 +17,28 @@ EXACT = "decimal(38,6)"
 
 
 def exact_amount(amount: Column) -> Column:
-    """The amount's shortest decimal form as decimal(38,6)."""
-    return amount.try_cast(EXACT)
+    """The amount as decimal(38,6); null when that would change it."""
+    exact = amount.try_cast(EXACT)
+    return F.when(exact.cast("double") == amount, exact)
+
+
+def other_amount(amount: Column) -> Column:
+    """The amount when ``exact_amount`` has none, else null."""
+    return F.when(exact_amount(amount).isNull(), amount)
+
+
+def whole_amount(exact: Column, other: Column) -> Column:
+    """The two parts of a sum as one double; null when both are."""
+    exact = exact.cast("double")
+    return F.coalesce(exact + other, exact, other)
 
 
 def money_sum(amount: Column) -> Column:
-    """Exact sum of doubles, returned as double."""
-    return F.sum(exact_amount(amount)).cast("double")
+    """Sum of doubles, exact where decimals can be, returned as double."""
+    return whole_amount(F.sum(exact_amount(amount)), F.sum(other_amount(amount)))
 
 
 def cents(amount: Column) -> Column:
     """The amount rounded half-up to two decimals, as decimal(18,2)."""
-    return F.round(exact_amount(amount), 2).cast("decimal(18,2)")
+    exact = F.coalesce(F.round(amount.try_cast("decimal(38,18)"), 2), F.round(amount.try_cast(EXACT), 2))
+    return exact.cast("decimal(18,2)")

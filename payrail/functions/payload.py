@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from payrail.schemas import LABEL_EMPTY, LABEL_MALFORMED, LABEL_OK
 
 # A number written as a JSON string: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # ISO-8601 instant text with date, time and a Z: 2026-03-02T08:00:05.339064448Z.
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
 
 
 def wrapped_payload(value: Column) -> Column:
@@ -76,7 +76,7 @@ def decoded_timestamp(parsed: Column) -> Column:
     """
     kind = _kind(parsed, "timestamp")
     text = F.try_variant_get(parsed, "$[0].timestamp", "string")
-    seconds = F.try_variant_get(parsed, "$[0].timestamp", "decimal(38,9)")
+    seconds = F.try_variant_get(parsed, "$[0].timestamp", "decimal(38,18)")
     return (F.when(kind == "STRING", F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(text)))
             .when(kind.rlike(_NUMBER), _epoch_seconds_to_timestamp(seconds)))
 
@@ -96,6 +96,12 @@ def is_empty_payload(value: Column) -> Column:
     return value.isNull() | (value == F.lit("")) | (value == F.lit("null"))
 
 
+def stays_inside(value: Column) -> Column:
+    """The payload does not close the array it is wrapped in: with a ``]`` in it, it must
+    also parse as the value of an object."""
+    return ~value.contains("]") | F.try_parse_json(F.concat(F.lit('{"p":'), value, F.lit("}"))).isNotNull()
+
+
 def is_single_object(parsed: Column) -> Column:
     """The wrapped parse holds exactly [<object>, 0]."""
     return (parsed.isNotNull()
@@ -106,7 +112,7 @@ def is_single_object(parsed: Column) -> Column:
 
 def payload_label(value: Column, parsed: Column, text_fields: list[str]) -> Column:
     """'empty', 'ok' or 'malformed' for one payload, given its wrapped parse."""
-    checks = is_single_object(parsed) & amount_is_valid(parsed) & timestamp_is_valid(parsed)
+    checks = stays_inside(value) & is_single_object(parsed) & amount_is_valid(parsed) & timestamp_is_valid(parsed)
     for name in text_fields:
         checks = checks & text_field_is_valid(parsed, name)
     return (F.when(is_empty_payload(value), F.lit(LABEL_EMPTY))

@@ -119,12 +119,10 @@ def method_mix_per_hour(accepted: DataFrame) -> DataFrame:
     The hour totals come from a window over the (hour, method) table, which has
     one row per hour and method whatever the row count.
     """
-    from payrail.functions.money import exact_amount
-
     per = (accepted.groupBy(hour_start(F.col("record_ts")).alias("hourStart"), "paymentMethod")
-           .agg(F.count(F.lit(1)).alias("txCount"), F.sum(exact_amount(F.col("amount"))).alias("_amt")))
+           .agg(F.count(F.lit(1)).alias("txCount"), money_sum(F.col("amount")).alias("_amt")))
     hour = Window.partitionBy("hourStart")
     return per.select(
         "hourStart", "paymentMethod", "txCount", F.col("_amt").cast("double").alias("totalAmount"),
         (F.col("txCount") / F.sum("txCount").over(hour)).alias("rowShare"),
-        (F.col("_amt") / F.sum("_amt").over(hour)).cast("double").alias("amountShare"))
+        F.try_divide("_amt", F.sum("_amt").over(hour)).alias("amountShare"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrail.functions.money import exact_amount, money_sum
+from payrail.functions.money import money_sum
 from payrail.functions.timefmt import minute_start
 from payrail.operators.routing import is_failed
 from payrail.schemas import LABEL_EMPTY, LABEL_MALFORMED, LABEL_OK, ROUTE_DEAD_LETTER
@@ -54,7 +54,7 @@ def top_users_by_amount(accepted: DataFrame, top: int = 10) -> DataFrame:
     """
     per_user = (accepted.where(F.col("userId").isNotNull())
                 .groupBy("userId")
-                .agg(F.sum(exact_amount(F.col("amount"))).alias("_amt"),
+                .agg(money_sum(F.col("amount")).alias("_amt"),
                      F.count(F.lit(1)).alias("txCount")))
     best = per_user.orderBy(F.col("_amt").desc(), F.col("userId")).limit(top)
     order = Window.orderBy(F.col("_amt").desc(), F.col("userId"))
@@ -91,7 +91,7 @@ def failed_payments_by_user(valid: DataFrame) -> DataFrame:
     failed = is_failed()
     return valid.groupBy("userId", "paymentMethod").agg(
         F.count(F.when(failed, 1)).alias("failed"),
-        F.coalesce(F.sum(F.when(failed, exact_amount(F.col("amount")))), F.lit(0)).cast("double")
+        F.coalesce(money_sum(F.when(failed, F.col("amount"))), F.lit(0.0))
         .alias("failedAmount"),
         F.count(F.when(~failed, 1)).alias("accepted"))
 
@@ -161,5 +161,5 @@ def failure_streaks_by_user(valid: DataFrame) -> DataFrame:
             .agg(F.min("seq").alias("firstSeq"), F.max("seq").alias("lastSeq"),
                  F.min("record_ts").alias("firstRecordTs"), F.max("record_ts").alias("lastRecordTs"),
                  F.count_distinct("seq").alias("declined"), F.count(F.lit(1)).alias("deliveries"),
-                 F.sum(exact_amount(F.col("amount"))).cast("double").alias("declinedAmount"))
+                 money_sum(F.col("amount")).alias("declinedAmount"))
             .drop("_accepted"))

@@ -48,7 +48,7 @@ def running_sum(per_seq: DataFrame, keys: list[str], value: str, out: str,
     row per (keys, seq).  Returns keys, seq, out."""
     b = with_bucket(per_seq, splits, seq)
     inside = Window.partitionBy(*keys, "_bucket").orderBy(seq)
-    b = b.withColumn("_in", F.sum(value).over(inside))
+    b = b.withColumn(value, F.coalesce(value, F.lit(0))).withColumn("_in", F.sum(value).over(inside))
     totals = b.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_total"))
     before = (Window.partitionBy(*keys).orderBy("_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))

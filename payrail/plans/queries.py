@@ -231,12 +231,17 @@ def running_total_by_method(spark: SparkSession, root: str, staged: str | None =
     Rows are materialized narrow, running sums are computed per distinct seq in
     two levels (see payrail.operators.running) and joined back to the rows.
     """
-    from payrail.functions.money import exact_amount
+    from payrail.functions.money import exact_amount, other_amount, whole_amount
 
     rows = materialize(Feeds(spark, root, staged).accepted().select("seq", "paymentMethod", "amount"))
     running = running_by_seq(rows, ["paymentMethod"], exact_amount(F.col("amount")), "_run")
+    other = other_amount(F.col("amount"))
+    if rows.where(other.isNotNull()).isEmpty():
+        running = running.withColumn("_other", F.lit(None).cast("double"))
+    else:
+        running = running.join(running_by_seq(rows, ["paymentMethod"], other, "_other"), ["paymentMethod", "seq"])
     return (rows.join(running, ["paymentMethod", "seq"])
-            .select("seq", "paymentMethod", "amount", F.col("_run").cast("double").alias("runningTotal")))
+            .select("seq", "paymentMethod", "amount", whole_amount(F.col("_run"), F.col("_other")).alias("runningTotal")))
 
 
 def running_count_per_minute(spark: SparkSession, root: str,

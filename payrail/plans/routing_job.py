@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrail.config import prepare_session
-from payrail.functions.money import exact_amount
+from payrail.functions.money import exact_amount, other_amount, whole_amount
 from payrail.functions.timefmt import plus_seconds
 from payrail.operators import decode as D
 from payrail.operators.routing import route
@@ -71,6 +71,9 @@ def process_routed(routed: DataFrame, out_dir: str, batch_id: int | None = None,
         if batch_id is not None:
             df = (df.withColumn("epoch", F.lit(batch_id // EPOCH_BATCHES))
                   .withColumn("batch_id", F.lit(batch_id)))
+        if not batch_id:
+            # A partitioned folder without rows has no file to tell its columns.
+            write_table(spark.createDataFrame([], df.schema), f"{out_dir}/{EMPTY}/{name}")
         write_table(df, f"{out_dir}/{name}", part)
 
     accepted = routed.where(F.col("route").isin(ROUTE_CARD, ROUTE_GPAY))
@@ -91,12 +94,13 @@ def process_routed(routed: DataFrame, out_dir: str, batch_id: int | None = None,
               .select("seq", "source", "route", F.lit(None).cast("boolean").alias("late")))
     write(others.unionByName(flagged.select("seq", "source", "route", "late")), "routes")
 
-    amount = exact_amount(F.col("amount"))
-    write(accepted.groupBy("paymentMethod").agg(F.sum(amount).alias("totalAmount")), "totals")
+    amount = [F.sum(exact_amount(F.col("amount"))).alias("totalAmount"),
+              F.sum(other_amount(F.col("amount"))).alias("otherAmount")]
+    write(accepted.groupBy("paymentMethod").agg(*amount), "totals")
     write(flagged.where(~F.col("late")).groupBy("paymentMethod", "windowStart")
           .agg(F.count(F.lit(1)).alias("txCount")), "counts")
     write(accepted.groupBy("userId", "paymentMethod")
-          .agg(F.count(F.lit(1)).alias("txCount"), F.sum(amount).alias("totalAmount")), "user_totals")
+          .agg(F.count(F.lit(1)).alias("txCount"), *amount), "user_totals")
     valid = routed.where(F.col("route").isin(ROUTE_CARD, ROUTE_GPAY, ROUTE_DEAD_LETTER))
     write(valid.groupBy("paymentMethod", "windowStart").agg(
         F.count(F.when(F.col("route") == ROUTE_DEAD_LETTER, 1)).alias("failed"),
@@ -125,20 +129,21 @@ def run_routing_job(spark: SparkSession, card_path: str, wallet_path: str, out_d
     # staged table also cuts the lineage, so a lost executor re-reads files
     # instead of re-parsing JSON.
     staging = f"{out_dir}/_routed"
-    write_table(routed_rows(classified), staging, partition_by=["route"])
+    write_table(routed_rows(classified), staging, partition_by=["route"], whole=True)
     process_routed(spark.read.parquet(staging), out_dir)
     return read_outputs(spark, out_dir)["routes"]
 
 
 # Aggregate outputs: key columns and how deltas of each value column combine.
 AGGREGATES = {
-    "totals": (["paymentMethod"], {"totalAmount": "sum"}),
+    "totals": (["paymentMethod"], {"totalAmount": "sum", "otherAmount": "sum"}),
     "counts": (["paymentMethod", "windowStart"], {"txCount": "sum"}),
-    "user_totals": (["userId", "paymentMethod"], {"txCount": "sum", "totalAmount": "sum"}),
+    "user_totals": (["userId", "paymentMethod"], {"txCount": "sum", "totalAmount": "sum", "otherAmount": "sum"}),
     "failure_counts": (["paymentMethod", "windowStart"], {"failed": "sum", "accepted": "sum"}),
     "user_sketches": (["paymentMethod", "windowStart"], {"sketch": "hll_union"}),
 }
 COMPACTED = "_compacted"
+EMPTY = "_empty"
 # Batches per epoch folder: stream outputs live under epoch=<n>/batch_id=<m>, so
 # readers that need only recent batches list and read only recent epochs.
 EPOCH_BATCHES = 100
@@ -209,6 +214,8 @@ def current_aggregate(spark: SparkSession, out_dir: str, table: str) -> DataFram
     of later batches (older delta partitions are pruned, not scanned)."""
     snapshot, through = _latest_snapshot(spark, out_dir, table)
     deltas = _read_deltas(spark, out_dir, table, through)
+    if deltas is None and snapshot is None:
+        deltas = _read(spark, f"{out_dir}/{EMPTY}/{table}")
     if deltas is None and snapshot is None:
         return None
     parts = [df.drop("batch_id") if "batch_id" in df.columns else df
@@ -248,10 +255,13 @@ def read_outputs(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """
     def load(name: str) -> DataFrame | None:
         df = _read(spark, f"{out_dir}/{name}")
+        if df is None:
+            df = _read(spark, f"{out_dir}/{EMPTY}/{name}")
         if df is None:
             return None
         return df.drop("epoch", "batch_id")
 
+    total = whole_amount(F.col("totalAmount"), F.col("otherAmount")).alias("totalAmount")
     out: dict[str, DataFrame] = {}
     for name in ("quarantine", "dead_letter", "unified", "card", "gpay", "late", "routes"):
         df = load(name)
@@ -259,7 +269,7 @@ def read_outputs(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
             out[name] = df
     totals = current_aggregate(spark, out_dir, "totals")
     if totals is not None:
-        out["totals"] = totals.select("paymentMethod", F.col("totalAmount").cast("double"))
+        out["totals"] = totals.select("paymentMethod", total)
     counts = current_aggregate(spark, out_dir, "counts")
     if counts is not None:
         out["counts"] = counts.select(
@@ -268,8 +278,7 @@ def read_outputs(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
             F.col("txCount").cast("bigint"))
     users = current_aggregate(spark, out_dir, "user_totals")
     if users is not None:
-        out["user_totals"] = users.select("userId", "paymentMethod", F.col("txCount").cast("bigint"),
-                                          F.col("totalAmount").cast("double"))
+        out["user_totals"] = users.select("userId", "paymentMethod", F.col("txCount").cast("bigint"), total)
     fails = current_aggregate(spark, out_dir, "failure_counts")
     if fails is not None:
         out["failure_rate"] = fails.select(

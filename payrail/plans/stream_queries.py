@@ -101,6 +101,8 @@ def stream_totals_by_batch(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
+    from payrail.functions.money import whole_amount
+
     prepare_session(spark)
     work = new_work_dir(spark, "stream-job")
     run_stream_job(spark, stream_path(root, CARD_TABLE), stream_path(root, WALLET_TABLE),
@@ -108,4 +110,4 @@ def stream_totals_by_batch(spark: SparkSession, root: str) -> DataFrame:
     deltas = spark.read.parquet(f"{work}/out/totals").drop("epoch")
     upto = Window.partitionBy("paymentMethod").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
     return deltas.select("batch_id", "paymentMethod",
-                         F.sum("totalAmount").over(upto).cast("double").alias("totalAmount"))
+                         whole_amount(F.sum("totalAmount").over(upto), F.sum("otherAmount").over(upto)).alias("totalAmount"))

@@ -13,15 +13,17 @@ from pyspark.sql import types as T
 from payrail.operators.encode import encode_unified
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                whole: bool = False) -> None:
     """Write ``df`` to ``path``, replacing what an earlier run wrote there.
 
-    With ``partition_by``, only the partitions present in ``df`` are replaced
-    (the session runs with dynamic partition overwrite).
+    With ``partition_by``, only the partitions present in ``df`` are replaced, unless
+    ``whole`` is set.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option(
+            "partitionOverwriteMode", "static" if whole else "dynamic")
     writer.parquet(path)
 
 

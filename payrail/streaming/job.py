@@ -47,14 +47,12 @@ def _clock_before(spark: SparkSession, out_dir: str, batch_id: int):
 
     Every batch writes the running clock (never smaller than the one before),
     so the previous batch's partition holds it.  Reading that one partition
-    keeps the cost constant however many batches the job has run.
+    keeps the cost constant however many batches the job has run.  A failure to read
+    it fails the batch, which is then retried; without the clock late rows would count.
     """
     if batch_id == 0:
         return None
-    try:
-        clock = spark.read.schema("clock bigint").parquet(f"{out_dir}/{CLOCK_TABLE}/batch_id={batch_id - 1}")
-    except Exception:
-        return None
+    clock = spark.read.schema("clock bigint").parquet(f"{out_dir}/{CLOCK_TABLE}/batch_id={batch_id - 1}")
     return clock.agg(F.max("clock")).first()[0]
 
 
@@ -92,7 +90,8 @@ def make_batch_writer(out_dir: str, compact_every: int = 100, kafka_bootstrap: s
             clock = _clock_before(spark, out_dir, batch_id)
             new_clock = process_routed(routed, out_dir, batch_id=batch_id, clock=clock)
             (spark.createDataFrame([(batch_id, new_clock)], "batch_id bigint, clock bigint")
-             .write.mode("overwrite").partitionBy("batch_id").parquet(f"{out_dir}/{CLOCK_TABLE}"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(f"{out_dir}/{CLOCK_TABLE}"))
             if compact_every and (batch_id + 1) % compact_every == 0:
                 compact_aggregates(spark, out_dir, batch_id)
             if kafka_bootstrap:
@@ -175,7 +174,7 @@ def start_watermark_counts(spark: SparkSession, card_path: str, wallet_path: str
                       F.col("w.end").alias("windowEnd"), "txCount"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(f"{out_dir}/watermark_counts"))
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)

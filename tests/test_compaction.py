@@ -8,6 +8,8 @@ from __future__ import annotations
 import os
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from payrail.plans.routing_job import EPOCH_BATCHES, compact_aggregates, current_aggregate
 
 
@@ -15,7 +17,8 @@ def write_deltas(spark, out_dir, batches):
     rows = [(m, Decimal(b) + Decimal("0.25"), b // EPOCH_BATCHES, b)
             for b in batches for m in ("CARD", "GPAY")]
     df = spark.createDataFrame(rows, "paymentMethod string, totalAmount decimal(38,6), epoch bigint, batch_id bigint")
-    df.write.mode("overwrite").partitionBy("epoch", "batch_id").parquet(os.path.join(out_dir, "totals"))
+    df = df.withColumn("otherAmount", F.lit(None).cast("double"))
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch", "batch_id").parquet(os.path.join(out_dir, "totals"))
 
 
 def expected(batches):
@@ -27,7 +30,6 @@ def totals(spark, out_dir):
 
 
 def test_snapshots_and_later_deltas_add_up(spark, scratch_dir):
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     first = list(range(0, 2 * EPOCH_BATCHES + 10))
     write_deltas(spark, scratch_dir, first)
     assert totals(spark, scratch_dir) == {"CARD": expected(first), "GPAY": expected(first)}

@@ -108,3 +108,27 @@ def test_encode_writes_nulls_and_iso_time(spark):
     back = {r.seq: r for r in decode_unified(encode_unified(df)).collect()}
     assert back[3].timestamp == dt.datetime(2026, 3, 2, 8, 1, 0, 123)
     assert roundtrip_differences(df).count() == 0
+
+
+def test_labels_of_tricky_payloads(spark):
+    """Payloads made up to slip through a lenient check."""
+    from pyspark.sql import functions as F
+
+    from payrail.config import prepare_session
+    from payrail.functions.payload import decoded_timestamp, payload_label, wrapped_payload
+
+    cases = {
+        '{"amount":1},0] garbage': "malformed",
+        '{"amount":1,"tags":["a]b"]}': "ok",
+        '{"amount":"12.50\\n"}': "malformed",
+        '{"timestamp":"2026-03-02T08:00:00Z\\n"}': "malformed",
+        '{"amount":1,"x":1,"x":2}': "ok",
+        '{"timestamp":1e28}': "malformed",
+        '{"timestamp":1772438400.9999999999}': "ok",
+    }
+    rows = prepare_session(spark).createDataFrame([(v,) for v in cases], "value string")
+    parsed = rows.withColumn("parsed", wrapped_payload(F.col("value")))
+    out = parsed.select("value", payload_label(F.col("value"), F.col("parsed"), ["userId"]).alias("label"),
+                        F.unix_micros(decoded_timestamp(F.col("parsed"))).alias("at")).collect()
+    assert {r.value: r.label for r in out} == cases
+    assert out[-1].at == 1772438400999999
