@@ -152,6 +152,17 @@ class Head:
         return out
 
 
+def frequent_words(scored: DataFrame, most: int) -> DataFrame:
+    """Words above the least count that leaves no more than ``most`` of them."""
+    least, words = float("inf"), 0
+    for row in scored.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).limit(most).collect():
+        words += row.words
+        if words > most:
+            break
+        least = row.n
+    return scored.where(F.col("n") >= least)
+
+
 def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", sweeps: int = 3, head: int = 300_000) -> DataFrame:
     """``key``, n_tokens, n_known, train_tokens, base_score (add-one counts) and score (the
     model's log10 probability) for every document.  ``training`` says which rows to learn from."""
@@ -159,7 +170,7 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", swee
     total, distinct, known = scored.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum(F.pow(F.lit(10.0), "log_p")), F.lit(0.0))).first()
     new = math.log10(max(1 - known, 1e-12))
-    frequent = docs.sparkSession.sparkContext.broadcast(Head(scored.orderBy(F.desc("n"), "word").limit(head).toArrow()))
+    frequent = docs.sparkSession.sparkContext.broadcast(Head(frequent_words(scored, head).toArrow()))
     sums = stage(map_texts(
         docs.select(key, "text"), "n_tokens long, known double, base double, model double, rest array<binary>",
         lambda texts: frequent.value.score(texts)), "document-sums")
