@@ -23,8 +23,12 @@ ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1
 
 
 def wrapped_payload(value: Column) -> Column:
-    """Parse ``[<value>,0]`` as VARIANT; null when that is not valid JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]")))
+    """Parse ``[<value>,0]`` as VARIANT; null when that is not valid JSON.
+
+    A payload with a ``]`` could close the array early, so it must also parse as the
+    value of an object."""
+    inside = ~value.contains("]") | F.try_parse_json(F.concat(F.lit('{"p":'), value, F.lit("}"))).isNotNull()
+    return F.when(inside, F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]"))))
 
 
 def field(parsed: Column, name: str) -> Column:
@@ -96,12 +100,6 @@ def is_empty_payload(value: Column) -> Column:
     return value.isNull() | (value == F.lit("")) | (value == F.lit("null"))
 
 
-def stays_inside(value: Column) -> Column:
-    """The payload does not close the array it is wrapped in: with a ``]`` in it, it must
-    also parse as the value of an object."""
-    return ~value.contains("]") | F.try_parse_json(F.concat(F.lit('{"p":'), value, F.lit("}"))).isNotNull()
-
-
 def is_single_object(parsed: Column) -> Column:
     """The wrapped parse holds exactly [<object>, 0]."""
     return (parsed.isNotNull()
@@ -112,7 +110,7 @@ def is_single_object(parsed: Column) -> Column:
 
 def payload_label(value: Column, parsed: Column, text_fields: list[str]) -> Column:
     """'empty', 'ok' or 'malformed' for one payload, given its wrapped parse."""
-    checks = stays_inside(value) & is_single_object(parsed) & amount_is_valid(parsed) & timestamp_is_valid(parsed)
+    checks = is_single_object(parsed) & amount_is_valid(parsed) & timestamp_is_valid(parsed)
     for name in text_fields:
         checks = checks & text_field_is_valid(parsed, name)
     return (F.when(is_empty_payload(value), F.lit(LABEL_EMPTY))
