@@ -39,6 +39,5 @@ def money_sum(amount: Column) -> Column:
 
 
 def cents(amount: Column) -> Column:
-    """The amount rounded half-up to two decimals, as decimal(18,2)."""
-    exact = F.coalesce(F.round(amount.try_cast("decimal(38,18)"), 2), F.round(amount.try_cast(EXACT), 2))
-    return exact.cast("decimal(18,2)")
+    """The amount rounded half-up to two decimals, as a decimal."""
+    return F.coalesce(F.round(amount.try_cast("decimal(38,18)"), 2), F.round(amount.try_cast(EXACT), 2))

@@ -99,17 +99,20 @@ def minute_count_gaps(counts: DataFrame) -> DataFrame:
     """Minutes with no counted row strictly between a method's first and last window.
 
     Each window looks at the next one of its method; the missing minutes between
-    them are generated from that pair, so work is proportional to the gaps.
+    them are generated from that pair, so work is proportional to the gaps.  A gap is
+    cut into days first, so that a gap of decades does not become one huge row.
     """
     nxt = Window.partitionBy("paymentMethod").orderBy("windowStart")
     pairs = counts.select("paymentMethod", "windowStart",
                           F.lead("windowStart").over(nxt).alias("_next"))
     gaps = pairs.where(F.col("_next") > plus_seconds(F.col("windowStart"), 60))
-    return gaps.select(
-        "paymentMethod",
-        F.explode(F.sequence(plus_seconds(F.col("windowStart"), 60),
-                             plus_seconds(F.col("_next"), -60),
-                             F.expr("INTERVAL 1 MINUTE"))).alias("windowStart"))
+    days = gaps.select(
+        "paymentMethod", "_next",
+        F.explode(F.sequence(plus_seconds(F.col("windowStart"), 60), plus_seconds(F.col("_next"), -60),
+                             F.expr("INTERVAL 24 HOURS"))).alias("_from")).repartition("paymentMethod", "_from")
+    last = F.least(plus_seconds(F.col("_next"), -60), plus_seconds(F.col("_from"), 86_400 - 60))
+    return days.select("paymentMethod", F.explode(
+        F.sequence("_from", last, F.expr("INTERVAL 1 MINUTE"))).alias("windowStart"))
 
 
 def method_mix_per_hour(accepted: DataFrame) -> DataFrame:

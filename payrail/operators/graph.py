@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payrail.functions.money import exact_amount, other_amount, whole_amount
 from payrail.operators.materialize import materialize
 
 
@@ -94,12 +95,11 @@ def payer_group_spend(groups: DataFrame, wallet_accepted: DataFrame) -> DataFram
     Spend is first summed per user (partial aggregation absorbs hot users), then
     joined to the user -> group table, which has one row per user.
     """
-    from payrail.functions.money import exact_amount
-
     per_user = wallet_accepted.groupBy("userId").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(exact_amount(F.col("amount"))).alias("_amt"))
+        F.count(F.lit(1)).alias("_n"), F.sum(exact_amount(F.col("amount"))).alias("_amt"),
+        F.sum(other_amount(F.col("amount"))).alias("_other"))
     joined = groups.join(per_user, "userId", "left")
     return joined.groupBy("groupId").agg(
         F.first("groupUsers").alias("groupUsers"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("txCount"),
-        F.coalesce(F.sum("_amt"), F.lit(0)).cast("double").alias("totalAmount"))
+        F.coalesce(whole_amount(F.sum("_amt"), F.sum("_other")), F.lit(0.0)).alias("totalAmount"))

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrail.functions.money import EXACT, exact_amount
+from payrail.functions.money import EXACT, exact_amount, other_amount, whole_amount
 from payrail.functions.timefmt import iso_instant, minute_start
 from payrail.operators.materialize import broadcast_if_small, materialize
+from payrail.schemas import DEFAULT_LOOKBACK_MINUTES
 
 
 def requested_method(method: Column | str = "method") -> Column:
@@ -31,32 +32,35 @@ def lookup_total_amount(requests: DataFrame, totals: DataFrame) -> DataFrame:
                     F.coalesce(F.col("totalAmount"), F.lit(0.0)).alias("totalAmount")))
 
 
-def lookup_tx_count(requests: DataFrame, counts: DataFrame,
-                    as_of: Column | None = None, lookback: Column | None = None) -> DataFrame:
+def _requested(requests: DataFrame, column: str, default: Column) -> Column:
+    """A request's value, or the default where it or the whole column is missing."""
+    return F.coalesce(F.col(column), default) if column in requests.columns else default
+
+
+def lookup_tx_count(requests: DataFrame, counts: DataFrame) -> DataFrame:
     """One row per window of the requested method whose start lies in
-    [as_of - lookback, as_of], both ends inclusive.
+    [as_of - lookback_minutes, as_of], both ends inclusive.
 
-    The match is an equi-join on method plus a range on windowStart.  Windows are
-    bucketed by minute: each request expands to the minutes of its look-back
-    span, which are joined to the counts on (method, minute), so no request is
-    compared with windows outside its span.
+    A request without a time asks for the present moment, one without a look-back for
+    ten minutes.  Requests and windows meet by method and hour.  A look-back is first
+    cut to the hours between the method's first and last window, so one of many years
+    costs no more than the table holds.
     """
-    as_of = as_of if as_of is not None else F.col("as_of")
-    lookback = lookback if lookback is not None else F.col("lookback_minutes")
-    req = requests.select(
-        "request_id", requested_method().alias("method"),
-        as_of.alias("_as_of"), lookback.alias("_lookback"))
-    lower = F.timestamp_micros(F.unix_micros("_as_of") - F.col("_lookback").cast("bigint") * 60_000_000)
-    first_minute = F.timestamp_micros(
-        F.unix_micros(lower) + F.pmod(-F.unix_micros(lower), F.lit(60_000_000)))
-    candidates = req.select(
-        "request_id", "method", "_as_of", lower.alias("_lower"),
-        F.explode(F.sequence(first_minute,
-                             F.greatest(first_minute, F.col("_as_of")),
-                             F.expr("INTERVAL 1 MINUTE"))).alias("windowStart"))
-    c = counts.select(F.col("paymentMethod").alias("method"), "windowStart", "txCount")
-    return (candidates.join(c, ["method", "windowStart"])
-            .where((F.col("windowStart") >= F.col("_lower")) & (F.col("windowStart") <= F.col("_as_of")))
+    hour = lambda micros: F.floor(micros / 3_600_000_000)
+    start = F.unix_micros("windowStart")
+    windows = materialize(counts.select(F.col("paymentMethod").alias("method"), "windowStart", "txCount",
+                                        hour(start).alias("_hour")))
+    # One row per payment method, of which there are two.
+    held = F.broadcast(windows.groupBy("method").agg(F.min("_hour").alias("_first"), F.max("_hour").alias("_last")))
+    lookback = _requested(requests, "lookback_minutes", F.lit(DEFAULT_LOOKBACK_MINUTES)).cast("bigint")
+    asked = (requests.select("request_id", requested_method().alias("method"), lookback.alias("_lookback"),
+                             F.unix_micros(_requested(requests, "as_of", F.current_timestamp())).alias("_to"))
+             .withColumn("_from", F.col("_to") - F.col("_lookback") * 60_000_000).join(held, "method")
+             .withColumn("_first", F.greatest("_first", hour(F.col("_from"))))
+             .withColumn("_last", F.least("_last", hour(F.col("_to"))))
+             .where(F.col("_first") <= F.col("_last")))
+    hours = asked.select("request_id", "method", "_from", "_to", F.explode(F.sequence("_first", "_last")).alias("_hour"))
+    return (hours.join(windows, ["method", "_hour"]).where(start.between(F.col("_from"), F.col("_to")))
             .select("request_id", "method", "windowStart", "txCount"))
 
 
@@ -88,22 +92,26 @@ def total_amount_as_of(requests: DataFrame, accepted: DataFrame) -> DataFrame:
     # Materialized once: both the per-minute offsets and the request rows are
     # derived from it, so the input is decoded and aggregated a single time.
     per_ts = materialize(accepted.groupBy("paymentMethod", "record_ts")
-                         .agg(F.sum(exact_amount(F.col("amount"))).alias("_v")))
+                         .agg(F.sum(exact_amount(F.col("amount"))).alias("_v"),
+                              F.sum(other_amount(F.col("amount"))).alias("_o")))
     rows = per_ts.select(
         F.col("paymentMethod").alias("method"), F.col("record_ts").alias("_t"),
-        F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("request_id"), "_v")
+        F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("request_id"), "_v", "_o")
     req = requests.select(
         requested_method().alias("method"), F.col("requested_at").alias("_t"),
-        F.lit(1).alias("_kind"), "request_id", F.lit(0).cast(EXACT).alias("_v"))
+        F.lit(1).alias("_kind"), "request_id", F.lit(0).cast(EXACT).alias("_v"),
+        F.lit(None).cast("double").alias("_o"))
     line = rows.unionByName(req).withColumn("_minute", minute_start(F.col("_t")))
     inside = (Window.partitionBy("method", "_minute").orderBy("_t", "_kind")
               .rowsBetween(Window.unboundedPreceding, 0))
-    line = line.withColumn("_in", F.sum("_v").over(inside))
-    minutes = line.groupBy("method", "_minute").agg(F.sum("_v").alias("_m"))
+    line = line.withColumn("_in", F.sum("_v").over(inside)).withColumn("_o_in", F.sum("_o").over(inside))
+    minutes = line.groupBy("method", "_minute").agg(F.sum("_v").alias("_m"), F.sum("_o").alias("_o_m"))
     earlier = (Window.partitionBy("method").orderBy("_minute")
                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = minutes.select("method", "_minute", F.sum("_m").over(earlier).alias("_before"))
+    offsets = minutes.select("method", "_minute", F.sum("_m").over(earlier).alias("_before"),
+                             F.sum("_o_m").over(earlier).alias("_o_before"))
     answers = (line.where(F.col("_kind") == 1)
                .join(broadcast_if_small(offsets), ["method", "_minute"], "left"))
     total = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_in"), F.lit(0))
-    return answers.select("request_id", "method", total.cast("double").alias("totalAmount"))
+    other = whole_amount(F.col("_o_before"), F.col("_o_in"))
+    return answers.select("request_id", "method", whole_amount(total, other).alias("totalAmount"))

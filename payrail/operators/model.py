@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +20,15 @@ from payrail.operators.routing import is_failed
 
 FEATURES = ["log_amount", "negative", "zero", "amount_sq"]
 CATEGORIES = ["paymentMethod", "detail", "amount_band"]
+# Amounts beyond this, infinite ones included, count as this large.
+LARGEST_AMOUNT = 1e15
+# Card networks are free text, so categories are hashed and no list of them is kept.
+CATEGORY_FEATURES = 4096
 
 
 def payment_features(valid: DataFrame) -> DataFrame:
     """Feature columns of valid rows; ``label`` is 1.0 for declined payments."""
-    amount = F.col("amount")
+    amount = F.greatest(F.least(F.col("amount"), F.lit(LARGEST_AMOUNT)), F.lit(-LARGEST_AMOUNT))
     log_amount = F.log1p(F.abs(amount))
     band = F.floor(F.log10(F.greatest(F.abs(amount), F.lit(0.01)))).cast("string")
     detail = F.when(F.col("paymentMethod") == "CARD", F.upper(F.trim(F.col("paymentDetail"))))
@@ -44,14 +48,10 @@ def train_failure_model(train: DataFrame) -> PipelineModel | None:
     """Fit the pipeline on labelled rows; None when there are no rows."""
     if train.limit(1).count() == 0:
         return None
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
-                for c in CATEGORIES]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORIES],
-                            outputCols=[f"{c}_vec" for c in CATEGORIES], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=FEATURES + [f"{c}_vec" for c in CATEGORIES],
-                                outputCol="features")
+    hasher = FeatureHasher(inputCols=CATEGORIES, outputCol="categories", numFeatures=CATEGORY_FEATURES)
+    assembler = VectorAssembler(inputCols=[*FEATURES, "categories"], outputCol="features")
     lr = LogisticRegression(maxIter=50, regParam=0.001, labelCol="label", featuresCol="features")
-    return Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(payment_features(train))
+    return Pipeline(stages=[hasher, assembler, lr]).fit(payment_features(train))
 
 
 def score_failures(model: PipelineModel | None, rows: DataFrame) -> DataFrame:

@@ -49,12 +49,12 @@ def window_close_seq(accepted: DataFrame) -> DataFrame:
 
 
 def flag_late(accepted: DataFrame) -> DataFrame:
-    """Add ``late`` to accepted rows carrying seq and windowStart.
+    """Add ``late`` to accepted rows carrying seq and windowStart, and ``closeSeq``, the
+    seq that closed their window.
 
     ``accepted`` is read twice (summary and rows); pass materialized rows when it
     is expensive to recompute.
     """
     close = broadcast_if_small(window_close_seq(accepted.select("seq", "windowStart")))
     return (accepted.join(close, "windowStart", "left")
-            .withColumn("late", F.coalesce(F.col("seq") > F.col("closeSeq"), F.lit(False)))
-            .drop("closeSeq"))
+            .withColumn("late", F.coalesce(F.col("seq") > F.col("closeSeq"), F.lit(False))))

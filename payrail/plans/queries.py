@@ -143,11 +143,13 @@ def wallet_output(spark: SparkSession, root: str, staged: str | None = None) ->
     return _write_unified(spark, acc.where(F.col("paymentMethod") == GPAY), "gpay")
 
 
-def unified_archive_by_hour(spark: SparkSession, root: str, staged: str | None = None) -> DataFrame:
-    """Accepted rows archived under paymentMethod=/recordHour= folders."""
+def unified_archive_by_hour(spark: SparkSession, root: str, staged: str | None = None,
+                            archive: str | None = None) -> DataFrame:
+    """Accepted rows archived under paymentMethod=/recordHour= folders of ``archive``
+    (default: a new folder).  A rerun replaces the folders that it has rows for."""
     rows = (Feeds(spark, root, staged).accepted().select(*UNIFIED_COLUMNS)
             .withColumn("recordHour", hour_start(F.col("record_ts"))))
-    return write_and_read(rows, new_work_dir(spark, "archive"),
+    return write_and_read(rows, archive or new_work_dir(spark, "archive"),
                           partition_by=["paymentMethod", "recordHour"]).select(
         *UNIFIED_COLUMNS, "recordHour")
 
@@ -193,23 +195,30 @@ def backfill_counts_range(spark: SparkSession, root: str, start: str = "2026-03-
     """Recompute per-minute counts for windows in [start, end) and replace only
     that range in the count table (lateness judged over the whole input).
 
-    The count table is partitioned by minute, so the replacement is a dynamic
-    partition overwrite that leaves other minutes untouched.  Without ``table``
-    a fresh count table is written first and the range is then replaced in it.
+    The count table has a folder per day.  Only the days that the range touches are
+    written again, with their counts outside the range as they were.  A day that has no
+    counts left keeps one row without a window, since an overwrite skips empty folders.
+    Without ``table`` a fresh count table is written first and the range replaced in it.
     """
-    from payrail.sinks.outputs import read_table, write_table
+    from payrail.sinks.outputs import read_if_exists, read_table, write_table
 
     counts = A.tx_count_per_minute(Feeds(spark, root, staged).flagged())
     lo, hi = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end))
-    part = counts.withColumn("minute", F.date_format("windowStart", "yyyyMMddHHmm"))
+    within = (F.col("windowStart") >= lo) & (F.col("windowStart") < hi)
+    day = lambda time: F.date_format(time, "yyyyMMdd").cast("int")
+    part = counts.withColumn("day", day("windowStart"))
     if table is None:
         table = new_work_dir(spark, "counts")
-        write_table(part, table, partition_by=["minute"])
-    in_range = materialize(part.where((F.col("windowStart") >= lo) & (F.col("windowStart") < hi)))
-    write_table(in_range, table, partition_by=["minute"])
-    return (read_table(spark, table)
-            .where((F.col("windowStart") >= lo) & (F.col("windowStart") < hi))
-            .select("paymentMethod", "windowStart", "windowEnd", "txCount"))
+        write_table(part, table, partition_by=["day"])
+    renewed = part.where(within)
+    old = read_if_exists(spark, table)
+    if old is not None:
+        touched = old.where(F.col("day").between(day(lo), day(hi)))
+        renewed = materialize(renewed.unionByName(touched.where(~within)))
+        emptied = touched.select("day").distinct().join(renewed.select("day").distinct(), "day", "left_anti")
+        renewed = materialize(renewed.unionByName(emptied, allowMissingColumns=True))
+    write_table(renewed, table, partition_by=["day"])
+    return read_table(spark, table).where(within).select("paymentMethod", "windowStart", "windowEnd", "txCount")
 
 # ---------------------------------------------------------------- aggregates
 

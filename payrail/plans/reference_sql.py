@@ -345,3 +345,64 @@ SELECT r.request_id, upper(r.method) AS method,
                                          AND make_timestamp(epoch_us(r.as_of))),
                 MAP {}::MAP(VARCHAR, BIGINT)) AS windows
 FROM count_requests r""")
+
+# One row per record: copies share paymentMethod and seq.
+_RECORDS = "(SELECT DISTINCT ON (paymentMethod, seq) * FROM valid)"
+
+TRANSACTION_LEDGER_SQL = _with(f"""
+SELECT paymentMethod, seq, transactionId, record_ts, userId, amount, status, NOT failed AS settled,
+       deliveries, firstSeq
+FROM (SELECT *, count(*) OVER same AS deliveries, min(seq) OVER same AS firstSeq, max(seq) OVER same AS lastSeq
+      FROM {_RECORDS} WINDOW same AS (
+          PARTITION BY paymentMethod, transactionId, CASE WHEN transactionId IS NULL THEN seq END))
+WHERE seq = lastSeq""")
+
+OVERCOUNT_BY_METHOD_SQL = _with(f"""
+, cents AS (SELECT *, round(amount::DECIMAL(38, 10), 2)::DECIMAL(18, 2) AS cents FROM valid),
+records AS (SELECT DISTINCT ON (paymentMethod, seq) * FROM cents),
+ranked AS (SELECT *, seq = max(seq) OVER (
+        PARTITION BY paymentMethod, transactionId, CASE WHEN transactionId IS NULL THEN seq END) AS current
+    FROM records)
+SELECT paymentMethod, (SELECT sum(c.cents) FROM cents c WHERE NOT c.failed AND c.paymentMethod = r.paymentMethod),
+       coalesce(sum(cents) FILTER (current), 0),
+       (SELECT sum(c.cents) FROM cents c WHERE NOT c.failed AND c.paymentMethod = r.paymentMethod) - sum(cents),
+       coalesce(sum(cents) FILTER (NOT current), 0)
+FROM ranked r WHERE NOT failed GROUP BY paymentMethod""")
+
+DECLINED_PAYMENT_FOLLOWUP_SQL = _with(f"""
+, records AS {_RECORDS}
+SELECT f.paymentMethod, f.seq, f.userId, f.amount,
+       CASE WHEN a.seq IS NULL THEN 'none' WHEN a.paymentMethod = f.paymentMethod THEN 'same_method'
+            ELSE 'other_method' END AS outcome,
+       a.seq AS nextSeq, a.paymentMethod AS nextMethod, a.amount AS nextAmount,
+       (epoch_us(a.record_ts) - epoch_us(f.record_ts)) / 1000 AS waitMs
+FROM (SELECT * FROM records WHERE failed) f
+ASOF LEFT JOIN (SELECT * FROM records WHERE NOT failed) a ON a.userId = f.userId AND f.seq < a.seq""")
+
+PAYER_VELOCITY_SQL = _with(f"""
+, records AS {_RECORDS}
+SELECT p.paymentMethod, p.seq, p.userId, count(h.seq) AS priorPayments, count(*) FILTER (h.failed) AS priorFailed,
+       coalesce(sum(h.amount) FILTER (NOT h.failed), 0.0) AS priorAmount,
+       count(DISTINCT h.paymentReference) AS priorReferences
+FROM records p LEFT JOIN records h ON h.userId = p.userId
+ AND h.record_ts >= p.record_ts - INTERVAL 10 MINUTE AND h.record_ts < p.record_ts
+WHERE p.userId IS NOT NULL GROUP BY ALL""")
+
+PRODUCER_CLOCK_REPORT_SQL = _with("""
+, sent AS (
+    SELECT f.seq, f.record_ts, f.late, f.windowStart + INTERVAL 1 MINUTE AS windowEnd, p.producer_id,
+           make_timestamp(epoch_us(p.appended_at)) AS appended_at,
+           coalesce(f.late AND make_timestamp(epoch_us(p.appended_at)) < f.windowStart + INTERVAL 1 MINUTE, false) AS lost
+    FROM flagged f LEFT JOIN record_producers p USING (seq)
+),
+windows AS (SELECT windowEnd, count(*) AS lost FROM sent WHERE lost GROUP BY ALL),
+closers AS (
+    SELECT w.lost, (SELECT min(s.seq) FROM sent s WHERE s.record_ts >= w.windowEnd) AS seq FROM windows w
+),
+caused AS (SELECT p.producer_id, sum(lost) AS lossesCaused
+           FROM closers LEFT JOIN record_producers p USING (seq) GROUP BY ALL)
+SELECT s.producer_id, count(*), count(*) FILTER (late), count(*) FILTER (s.lost),
+       coalesce(any_value(c.lossesCaused), 0)::BIGINT, count(*) FILTER (record_ts > appended_at),
+       avg(epoch_us(record_ts) - epoch_us(appended_at)) / 1000,
+       max(epoch_us(record_ts) - epoch_us(appended_at)) / 1000
+FROM sent s LEFT JOIN caused c ON c.producer_id IS NOT DISTINCT FROM s.producer_id GROUP BY s.producer_id""")

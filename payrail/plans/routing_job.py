@@ -39,7 +39,7 @@ from payrail.operators.windows import assign_record_time, window_close_seq
 from payrail.operators.materialize import broadcast_if_small
 from payrail.schemas import (QUARANTINE_COLUMNS, ROUTE_CARD, ROUTE_DEAD_LETTER, ROUTE_GPAY,
                              ROUTE_QUARANTINE, UNIFIED_COLUMNS, WINDOW_SECONDS)
-from payrail.sinks.outputs import write_table
+from payrail.sinks.outputs import read_if_exists, write_table
 from payrail.sources.feeds import read_feed
 
 def routed_rows(classified: DataFrame) -> DataFrame:
@@ -47,21 +47,26 @@ def routed_rows(classified: DataFrame) -> DataFrame:
     return assign_record_time(classified.withColumn("route", route()))
 
 
-def flag_late_with_clock(accepted: DataFrame, clock: int | None) -> DataFrame:
+def flag_late_with_clock(accepted: DataFrame, clock: int | None, sequenced: bool = True) -> DataFrame:
     """Late flag for accepted rows of one batch, given the clock (largest accepted
     record time, epoch microseconds) of all earlier batches, which all hold
     smaller seqs."""
+    earlier = (F.unix_micros("windowEnd") <= F.lit(clock)) if clock is not None else F.lit(False)
+    if not sequenced:
+        return accepted.withColumn("late", earlier)
     close = broadcast_if_small(window_close_seq(accepted.select("seq", "windowStart")))
     within = F.coalesce(F.col("seq") > F.col("closeSeq"), F.lit(False))
-    earlier = (F.unix_micros("windowEnd") <= F.lit(clock)) if clock is not None else F.lit(False)
     return (accepted.join(close, "windowStart", "left")
             .withColumn("late", earlier | within).drop("closeSeq"))
 
 
 def process_routed(routed: DataFrame, out_dir: str, batch_id: int | None = None,
-                   clock: int | None = None) -> int | None:
+                   clock: int | None = None, sequenced: bool = True) -> int | None:
     """Write every output for one batch of routed rows; return the new clock.
 
+    Rows that are not ``sequenced`` have no order within the batch, so only the clock of
+    earlier batches makes them late.
+
     ``routed`` should be persisted by the caller: it is read by every output.
     """
     spark = routed.sparkSession
@@ -81,7 +86,7 @@ def process_routed(routed: DataFrame, out_dir: str, batch_id: int | None = None,
     # kept, so the persisted rows are a narrow slice of the accepted rows.
     narrow = accepted.select("seq", "source", "route", "paymentMethod", "record_ts",
                              "windowStart", "windowEnd")
-    flagged = flag_late_with_clock(narrow, clock).persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = flag_late_with_clock(narrow, clock, sequenced).persist(StorageLevel.MEMORY_AND_DISK)
 
     write(routed.where(F.col("route") == ROUTE_QUARANTINE)
           .withColumnRenamed("label", "reason").select(*QUARANTINE_COLUMNS), "quarantine")
@@ -161,13 +166,6 @@ def fold(deltas: DataFrame, table: str) -> DataFrame:
     return deltas.groupBy(*keys).agg(*aggs)
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def _epochs(spark: SparkSession, path: str) -> list[int] | None:
     """Epoch numbers under a per-batch output folder (one directory listing),
     or None when the folder is not split into epochs."""
@@ -187,7 +185,7 @@ def _read_deltas(spark: SparkSession, out_dir: str, table: str, after: int) -> D
     path = f"{out_dir}/{table}"
     epochs = _epochs(spark, path)
     if epochs is None:
-        return _read(spark, path)
+        return read_if_exists(spark, path)
     wanted = [e for e in epochs if (e + 1) * EPOCH_BATCHES - 1 > after]
     if not wanted:
         return None
@@ -197,7 +195,7 @@ def _read_deltas(spark: SparkSession, out_dir: str, table: str, after: int) -> D
 
 def _latest_snapshot(spark: SparkSession, out_dir: str, table: str,
                      through: int | None = None) -> tuple[DataFrame | None, int]:
-    snaps = _read(spark, f"{out_dir}/{COMPACTED}/{table}")
+    snaps = read_if_exists(spark, f"{out_dir}/{COMPACTED}/{table}")
     if snaps is None:
         return None, -1
     marks = snaps.select("through").distinct()
@@ -209,13 +207,16 @@ def _latest_snapshot(spark: SparkSession, out_dir: str, table: str,
     return snaps.where(F.col("through") == last).drop("through"), int(last)
 
 
-def current_aggregate(spark: SparkSession, out_dir: str, table: str) -> DataFrame | None:
+def current_aggregate(spark: SparkSession, out_dir: str, table: str, upto: int | None = None) -> DataFrame | None:
     """An aggregate's current rows: the latest compacted snapshot plus the deltas
-    of later batches (older delta partitions are pruned, not scanned)."""
-    snapshot, through = _latest_snapshot(spark, out_dir, table)
+    of later batches (older delta partitions are pruned, not scanned), up to batch
+    ``upto`` if given."""
+    snapshot, through = _latest_snapshot(spark, out_dir, table, upto)
     deltas = _read_deltas(spark, out_dir, table, through)
+    if upto is not None and deltas is not None:
+        deltas = deltas.where(F.col("batch_id") <= upto)
     if deltas is None and snapshot is None:
-        deltas = _read(spark, f"{out_dir}/{EMPTY}/{table}")
+        deltas = read_if_exists(spark, f"{out_dir}/{EMPTY}/{table}")
     if deltas is None and snapshot is None:
         return None
     parts = [df.drop("batch_id") if "batch_id" in df.columns else df
@@ -254,9 +255,9 @@ def read_outputs(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     batch).
     """
     def load(name: str) -> DataFrame | None:
-        df = _read(spark, f"{out_dir}/{name}")
+        df = read_if_exists(spark, f"{out_dir}/{name}")
         if df is None:
-            df = _read(spark, f"{out_dir}/{EMPTY}/{name}")
+            df = read_if_exists(spark, f"{out_dir}/{EMPTY}/{name}")
         if df is None:
             return None
         return df.drop("epoch", "batch_id")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payrail.config import new_work_dir, prepare_session
+from payrail.plans.live_lookups import answer_requests
 from payrail.plans.routing_job import read_outputs, run_routing_job
 from payrail.sources.feeds import CARD_TABLE, WALLET_TABLE, feed_path, stream_path
 from payrail.streaming.job import read_watermark_counts, run_stream_job, start_watermark_counts
@@ -21,12 +22,29 @@ def payment_routing_job(spark: SparkSession, root: str) -> DataFrame:
     return run_routing_job(spark, feed_path(root, CARD_TABLE), feed_path(root, WALLET_TABLE), out)
 
 
-def _stream_outputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def _run_stream(spark: SparkSession, root: str, sequenced: bool = True) -> str:
+    """Run the stream job over both feeds and return its output folder."""
     prepare_session(spark)
     work = new_work_dir(spark, "stream-job")
     run_stream_job(spark, stream_path(root, CARD_TABLE), stream_path(root, WALLET_TABLE),
-                   f"{work}/out", f"{work}/checkpoint")
-    return read_outputs(spark, f"{work}/out")
+                   f"{work}/out", f"{work}/checkpoint", sequenced=sequenced)
+    return f"{work}/out"
+
+
+def _stream_outputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return read_outputs(spark, _run_stream(spark, root))
+
+
+def live_lookup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Both request tables answered from the totals and counts that the stream keeps."""
+    requests = [spark.read.parquet(feed_path(root, name)) for name in ("total_requests", "count_requests")]
+    return answer_requests(spark, _run_stream(spark, root), *requests)
+
+
+def unsequenced_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per-minute counts of a stream whose records have no order across partitions."""
+    return read_outputs(spark, _run_stream(spark, root, sequenced=False))["counts"].select(
+        "paymentMethod", "windowStart", "txCount")
 
 
 def payment_stream_job(spark: SparkSession, root: str) -> DataFrame:
@@ -103,11 +121,7 @@ def stream_totals_by_batch(spark: SparkSession, root: str) -> DataFrame:
 
     from payrail.functions.money import whole_amount
 
-    prepare_session(spark)
-    work = new_work_dir(spark, "stream-job")
-    run_stream_job(spark, stream_path(root, CARD_TABLE), stream_path(root, WALLET_TABLE),
-                   f"{work}/out", f"{work}/checkpoint")
-    deltas = spark.read.parquet(f"{work}/out/totals").drop("epoch")
+    deltas = spark.read.parquet(f"{_run_stream(spark, root)}/totals").drop("epoch")
     upto = Window.partitionBy("paymentMethod").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
     return deltas.select("batch_id", "paymentMethod",
                          whole_amount(F.sum("totalAmount").over(upto), F.sum("otherAmount").over(upto)).alias("totalAmount"))

@@ -2,13 +2,11 @@
 
 from payrail.sources.feeds import (
     feed_path,
-    read_card_source,
     read_feed,
     read_feed_stream,
     read_kafka_feed,
-    read_wallet_source,
     stream_path,
 )
 
-__all__ = ["feed_path", "read_card_source", "read_feed", "read_feed_stream", "read_kafka_feed",
-           "read_wallet_source", "stream_path"]
+__all__ = ["feed_path", "read_feed", "read_feed_stream", "read_kafka_feed",
+           "stream_path"]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrail.schemas import ENVELOPE_COLUMNS, FEED_SCHEMA
+from payrail.schemas import FEED_SCHEMA
 
 CARD_TABLE = "card_feed"
 WALLET_TABLE = "wallet_feed"
@@ -49,16 +49,6 @@ def read_feed(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
     return df
 
 
-def read_card_source(spark: SparkSession, root: str) -> DataFrame:
-    """The card topic as envelope rows: seq, key, value, record_ts as stored."""
-    return read_feed(spark, feed_path(root, CARD_TABLE)).select(*ENVELOPE_COLUMNS)
-
-
-def read_wallet_source(spark: SparkSession, root: str) -> DataFrame:
-    """The wallet topic as envelope rows: seq, key, value, record_ts as stored."""
-    return read_feed(spark, feed_path(root, WALLET_TABLE)).select(*ENVELOPE_COLUMNS)
-
-
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landing folder (or glob) of feed files as a stream, fixed schema."""
     reader = spark.readStream.schema(FEED_SCHEMA)
@@ -68,15 +58,18 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 
 def read_kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str,
-                    stream: bool = True, starting_offsets: str = "earliest") -> DataFrame:
+                    stream: bool = True, starting_offsets: str = "earliest",
+                    max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Read a Kafka topic as envelope rows.
 
     Kafka's own ``timestamp`` is the record time and becomes ``record_ts`` before
     decoding, so it cannot collide with the payload's ``timestamp`` field.  Kafka
     offsets order one partition only, so ``seq`` is taken from a ``seq`` header
-    when producers set one, else from the offset.
+    and is null when producers set none.
     """
     reader = spark.readStream if stream else spark.read
+    if stream and max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     raw = (reader.format("kafka")
            .option("kafka.bootstrap.servers", bootstrap_servers)
            .option("subscribe", topic)
@@ -86,7 +79,7 @@ def read_kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str,
     seq_header: Column = F.expr(
         "try_cast(cast(element_at(filter(headers, h -> h.key = 'seq'), 1).value as string) as bigint)")
     return raw.select(
-        F.coalesce(seq_header, F.col("offset")).alias("seq"),
+        seq_header.alias("seq"),
         F.col("topic"),
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("topic_offset"),

@@ -73,7 +73,8 @@ def publish_to_topics(routed: DataFrame, bootstrap_servers: str) -> None:
     write_kafka(routed.where(route == ROUTE_GPAY), bootstrap_servers, TOPIC_GPAY_OUT)
 
 
-def make_batch_writer(out_dir: str, compact_every: int = 100, kafka_bootstrap: str | None = None):
+def make_batch_writer(out_dir: str, compact_every: int = 100, kafka_bootstrap: str | None = None,
+                      sequenced: bool = True):
     """The foreachBatch function writing one micro-batch's outputs.
 
     Every ``compact_every`` batches the aggregate deltas are folded into a
@@ -88,7 +89,7 @@ def make_batch_writer(out_dir: str, compact_every: int = 100, kafka_bootstrap: s
         routed = routed_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             clock = _clock_before(spark, out_dir, batch_id)
-            new_clock = process_routed(routed, out_dir, batch_id=batch_id, clock=clock)
+            new_clock = process_routed(routed, out_dir, batch_id=batch_id, clock=clock, sequenced=sequenced)
             (spark.createDataFrame([(batch_id, new_clock)], "batch_id bigint, clock bigint")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(f"{out_dir}/{CLOCK_TABLE}"))
@@ -105,13 +106,20 @@ def make_batch_writer(out_dir: str, compact_every: int = 100, kafka_bootstrap: s
 def start_stream_job(spark: SparkSession, card_path: str, wallet_path: str, out_dir: str,
                      checkpoint_dir: str, available_now: bool = True,
                      max_files_per_trigger: int | None = None,
-                     processing_time: str | None = None, compact_every: int = 100) -> StreamingQuery:
-    """Start the stream job over two landing folders (or globs) of feed files."""
+                     processing_time: str | None = None, compact_every: int = 100,
+                     sequenced: bool = True) -> StreamingQuery:
+    """Start the stream job over two landing folders (or globs) of feed files.
+
+    With ``sequenced`` unset, seq is not read: a row is late when an earlier batch had
+    a payment at or past its window's end.
+    """
     prepare_session(spark)
     card = read_feed_stream(spark, card_path, max_files_per_trigger)
     wallet = read_feed_stream(spark, wallet_path, max_files_per_trigger)
+    if not sequenced:
+        card, wallet = (feed.withColumn("seq", F.lit(None).cast("bigint")) for feed in (card, wallet))
     stream = classified_stream(card, wallet)
-    writer = (stream.writeStream.foreachBatch(make_batch_writer(out_dir, compact_every))
+    writer = (stream.writeStream.foreachBatch(make_batch_writer(out_dir, compact_every, sequenced=sequenced))
               .option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -122,11 +130,11 @@ def start_stream_job(spark: SparkSession, card_path: str, wallet_path: str, out_
 
 def run_stream_job(spark: SparkSession, card_path: str, wallet_path: str, out_dir: str,
                    checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                   compact_every: int = 100) -> None:
+                   compact_every: int = 100, sequenced: bool = True) -> None:
     """Process everything available now, then stop (resumable with the same folders)."""
     q = start_stream_job(spark, card_path, wallet_path, out_dir, checkpoint_dir,
                          available_now=True, max_files_per_trigger=max_files_per_trigger,
-                         compact_every=compact_every)
+                         compact_every=compact_every, sequenced=sequenced)
     q.awaitTermination()
     exc = q.exception()
     if exc is not None:
@@ -135,21 +143,22 @@ def run_stream_job(spark: SparkSession, card_path: str, wallet_path: str, out_di
 
 def start_kafka_stream_job(spark: SparkSession, bootstrap_servers: str, out_dir: str,
                            checkpoint_dir: str, publish: bool = True,
-                           processing_time: str = "30 seconds", compact_every: int = 100) -> StreamingQuery:
+                           processing_time: str = "30 seconds", compact_every: int = 100,
+                           sequenced: bool = False, max_offsets_per_trigger: int = 10_000_000) -> StreamingQuery:
     """The stream job over the two input topics, optionally publishing the output
     topics as well as writing the Parquet outputs.
 
-    Records need a producer sequence in a ``seq`` header for the arrival-order
-    lateness rule, since offsets only order one partition.  Not exercised in
-    this repository's tests (no broker available).
+    Offsets only order one partition.  So rows are late only by what earlier batches
+    held, unless ``sequenced`` says that every record has a producer sequence, shared by
+    both topics, in a ``seq`` header.  The tests have no broker to run this against.
     """
     from payrail.schemas import TOPIC_CARD, TOPIC_GPAY
     from payrail.sources.feeds import read_kafka_feed
 
     prepare_session(spark)
-    card = read_kafka_feed(spark, bootstrap_servers, TOPIC_CARD)
-    wallet = read_kafka_feed(spark, bootstrap_servers, TOPIC_GPAY)
-    writer = make_batch_writer(out_dir, compact_every, bootstrap_servers if publish else None)
+    card = read_kafka_feed(spark, bootstrap_servers, TOPIC_CARD, max_offsets_per_trigger=max_offsets_per_trigger)
+    wallet = read_kafka_feed(spark, bootstrap_servers, TOPIC_GPAY, max_offsets_per_trigger=max_offsets_per_trigger)
+    writer = make_batch_writer(out_dir, compact_every, bootstrap_servers if publish else None, sequenced)
     return (classified_stream(card, wallet).writeStream.foreachBatch(writer)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(processingTime=processing_time).start())
@@ -192,4 +201,3 @@ def read_watermark_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     latest = Window.partitionBy("paymentMethod", "windowStart").orderBy(F.col("batch_id").desc())
     return (log.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
             .select("paymentMethod", "windowStart", "windowEnd", "txCount"))
-

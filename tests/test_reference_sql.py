@@ -8,12 +8,13 @@ import duckdb
 import pytest
 
 from payrail.plans import queries as Q
+from payrail.plans import record_queries as RQ
 from payrail.plans import reference_sql as S
 from payrail.plans import stream_queries as SQ
 from tests.compare import diff
 from tests.conftest import data_dir
 
-TABLES = ["card_feed", "wallet_feed", "total_requests", "count_requests"]
+TABLES = ["card_feed", "wallet_feed", "total_requests", "count_requests", "record_producers"]
 
 CASES = {
     "source_card": (Q.source_card, S.SOURCE_CARD_SQL),
@@ -77,6 +78,11 @@ CASES = {
     "stream_user_totals": (SQ.stream_user_totals, S.TOTAL_AMOUNT_BY_USER_SQL),
     "stream_failure_rate": (SQ.stream_failure_rate, S.FAILURE_RATE_PER_MINUTE_SQL),
     "redelivery_share_by_partition": (Q.redelivery_share_by_partition, S.REDELIVERY_SHARE_BY_PARTITION_SQL),
+    "transaction_ledger_job": (RQ.transaction_ledger_job, S.TRANSACTION_LEDGER_SQL),
+    "overcount_by_method": (RQ.overcount_by_method, S.OVERCOUNT_BY_METHOD_SQL),
+    "declined_payment_followup": (RQ.declined_payment_followup, S.DECLINED_PAYMENT_FOLLOWUP_SQL),
+    "payer_velocity": (RQ.payer_velocity, S.PAYER_VELOCITY_SQL),
+    "producer_clock_report": (RQ.producer_clock_report, S.PRODUCER_CLOCK_REPORT_SQL),
 }
 
 ROOTS = [os.environ.get("PAYRAIL_TEST_SCALE", "sf0.01"), "odd"]
