@@ -1,11 +1,13 @@
 """Command-line entry point.
 
     python -m payrail route  --card PATH --wallet PATH --out DIR
-    python -m payrail stream --card DIR --wallet DIR --out DIR --checkpoint DIR [--once]
+    python -m payrail stream --card DIR --wallet DIR --out DIR --checkpoint DIR [--once] [--unsequenced]
+    python -m payrail answer --from DIR --totals PATH --counts PATH --out DIR
     python -m payrail query NAME --root DATA_ROOT --out DIR [--staged DIR]
     python -m payrail list
 
 ``route`` runs the batch routing job, ``stream`` the resumable stream job,
+``answer`` answers lookup requests from the tables that a stream job keeps,
 ``query`` writes one query's result as Parquet, ``list`` prints the queries.
 The Spark session comes from the environment (spark-submit or local defaults).
 """
@@ -21,10 +23,11 @@ from pyspark.sql import SparkSession
 
 def available_queries() -> dict:
     from payrail.plans import queries as Q
+    from payrail.plans import record_queries as RQ
     from payrail.plans import stream_queries as SQ
 
     found = {}
-    for module in (Q, SQ):
+    for module in (Q, RQ, SQ):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "root"]:
@@ -46,7 +49,13 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("--out", required=True)
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--once", action="store_true", help="process what is available, then stop")
+    s.add_argument("--unsequenced", action="store_true", help="the feeds have no seq to order them by")
     s.add_argument("--trigger", default="30 seconds")
+    a = sub.add_parser("answer", help="answer lookup requests from a stream job's tables")
+    a.add_argument("--from", dest="job", required=True, help="the stream job's output folder")
+    a.add_argument("--totals", required=True)
+    a.add_argument("--counts", required=True)
+    a.add_argument("--out", required=True)
     q = sub.add_parser("query", help="write one query's result as Parquet")
     q.add_argument("name")
     q.add_argument("--root", required=True)
@@ -69,10 +78,18 @@ def main(argv: list[str] | None = None) -> int:
         from payrail.streaming.job import run_stream_job, start_stream_job
 
         if args.once:
-            run_stream_job(spark, args.card, args.wallet, args.out, args.checkpoint)
+            run_stream_job(spark, args.card, args.wallet, args.out, args.checkpoint,
+                           sequenced=not args.unsequenced)
         else:
             start_stream_job(spark, args.card, args.wallet, args.out, args.checkpoint,
-                             available_now=False, processing_time=args.trigger).awaitTermination()
+                             available_now=False, processing_time=args.trigger,
+                             sequenced=not args.unsequenced).awaitTermination()
+    elif args.command == "answer":
+        from payrail.config import prepare_session
+        from payrail.plans.live_lookups import answer_requests
+
+        requests = [prepare_session(spark).read.parquet(path) for path in (args.totals, args.counts)]
+        answer_requests(spark, args.job, *requests).write.mode("overwrite").parquet(args.out)
     else:
         queries = available_queries()
         if args.name not in queries:
