@@ -1,7 +1,7 @@
 """Prepare a training corpus from a table of documents, in five stages.
 
 Each stage takes the documents that the one before it kept, written as Parquet, and
-returns them with the same columns; only the last adds one.
+returns them with the same columns; the last returns the mix, blocks of text in slots.
 """
 
 from __future__ import annotations
@@ -52,9 +52,8 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents that the weighted mix takes, and in ``mix`` how many words of each."""
-    mix = mix_sources(docs).where("taken > 0").select("doc_id", F.struct("size", "target", "taken").alias("mix"))
-    return docs.drop("mix").join(mix, "doc_id")
+    """The weighted mix: shard, slot, position, source, doc_id and the text there."""
+    return mix_sources(docs)
 
 
 STAGES = [

@@ -3,7 +3,7 @@
 1. Targets: every source wants its weight's share of ``share`` times all words, but
    never more than ``passes`` times its own; the excess goes to the others by weight.
 2. Blocks: the words of a source, documents in a hashed order, are cut into
-   blocks of ``block`` words; a document takes parts of one or more blocks.
+   blocks of ``block`` words; a block holds parts of one or more documents.
 3. Draws: the mix is a sequence of output shards of ``shard_slots`` slots.  In each
    shard a source gets the whole part of its expected slots, and the slots left over
    are a multinomial draw by the remaining fractions.
@@ -11,9 +11,12 @@
    its blocks by a pseudorandom permutation for each pass, then joined by index.  So
    every block is used before any is used again, and none more than ``passes`` times.
    Slots beyond that stay empty; only sources at their limit have any.
+5. The mix: the text of its block stands in every slot, so a block that is used twice
+   is there twice.  Within a shard the slots of all sources are interleaved.
 
 Cases: a null text has size 0 and is never taken; a null source comes last; without
-any words all targets are 0.  The same input gives the same mix.
+any words all targets are 0.  Null and repeated keys are documents of their own.  The
+same input gives the same mix.
 """
 
 from __future__ import annotations
@@ -25,7 +28,11 @@ from payrail.llm.common import WORD, stage
 
 #: Multipliers of the permutations; two primes, one of which fits any block count.
 PRIMES = (1_000_003, 1_000_033)
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 2_000
+
+
+def count_words(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def source_targets(totals: DataFrame, weights: tuple[int, ...], share: float, passes: int) -> DataFrame:
@@ -49,32 +56,38 @@ def source_targets(totals: DataFrame, weights: tuple[int, ...], share: float, pa
             .select("number", "source", "source_size", "weight", "target"))
 
 
-def running_start(rows: DataFrame, bucket: Column, order: str, value: str) -> DataFrame:
+def bucket_offsets(sums: DataFrame) -> DataFrame:
+    """(number, bucket, offset) from (number, bucket, sum): the sum of all earlier buckets."""
+    earlier = Window.partitionBy("number").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return sums.select("number", "_bucket", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+
+
+def running_start(rows: DataFrame, offsets: DataFrame, order: list[str], value: str) -> DataFrame:
     """Add ``start``, the sum of ``value`` over earlier rows of the same source number.
 
-    Sums by bucket come first, so that no task holds all rows of a large source."""
-    rows = rows.withColumn("_bucket", bucket)
-    own = Window.partitionBy("number", "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = Window.partitionBy("number").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offset = (rows.groupBy("number", "_bucket").agg(F.sum(value).alias("_sum"))
-              .select("number", "_bucket", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset")))
-    return (rows.join(offset, ["number", "_bucket"])
-            .withColumn("start", F.col("_offset") + F.coalesce(F.sum(value).over(own), F.lit(0)))
-            .drop("_bucket", "_offset"))
+    ``offsets`` has the sums by bucket, so that no task holds all rows of a large source."""
+    own = Window.partitionBy("number", "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumn("_own", F.coalesce(F.sum(value).over(own), F.lit(0))).join(offsets, ["number", "_bucket"])
+            .withColumn("start", F.col("_offset") + F.col("_own")).drop("_bucket", "_offset", "_own"))
+
 
+def block_texts(placed: DataFrame, block: int) -> DataFrame:
+    """Cut each text where a block of its source ends: (number, start, key, block, position,
+    text), where ``position`` is the place of the part's first word in the block.
 
-def document_parts(sized: DataFrame, key: str, block: int, buckets: int) -> DataFrame:
-    """(number, block, key, words): which documents fill each block of a source."""
-    placed = running_start(sized.where("size > 0"), F.pmod(F.xxhash64(key), F.lit(buckets)), key, "size")
-    end = F.col("start") + F.col("size")
-    first, last = (F.floor(x / block) for x in (F.col("start"), end - 1))
-    return (placed.select("number", key, "start", end.alias("end"), F.explode(F.sequence(first, last)).alias("block"))
-            .select("number", "block", key, (F.least("end", (F.col("block") + 1) * block)
-                                             - F.greatest("start", F.col("block") * block)).alias("words")))
+    The parts of a document, one after the other, are its text again.
+    """
+    word = WORD + r"+[\x20\x09-\x0D]*+"
+    offset = F.col("start") % block
+    parts = F.regexp_extract_all("text", F.concat(
+        F.lit(rf"\A[\x20\x09-\x0D]*+(?:{word}){{1,"), (block - offset).cast("string"), F.lit(rf"}}+|(?:{word}){{1,{block}}}+")), F.lit(0))
+    return (placed.where("size > 0").select("number", "start", "key", F.posexplode(parts).alias("_part", "text"))
+            .select("number", "start", "key", (F.floor(F.col("start") / block) + F.col("_part")).alias("block"),
+                    F.when(F.col("_part") == 0, offset).otherwise(0).cast("int").alias("position"), "text"))
 
 
 def draw_slots(targets: DataFrame, block: int, shard_slots: int, passes: int, seed: int) -> DataFrame:
-    """(shard, number, block): the source and block behind every slot of the mix."""
+    """(shard, slot, number, block): the source and block behind every slot of the mix."""
     blocks = F.ceil(F.col("source_size") / block)
     wanted = targets.where("source_size > 0").select(
         "number", blocks.alias("blocks"), (F.col("target") * blocks / F.col("source_size")).alias("wanted"))
@@ -94,28 +107,57 @@ def draw_slots(targets: DataFrame, block: int, shard_slots: int, passes: int, se
              .withColumn("_all", F.sum("_rest").over(shard)).withColumn("_upper", upper)
              .withColumn("slots", F.col("_whole") + F.when(F.col("_left") > 0, F.size(dice)).otherwise(0))
              .select("shard", "number", "blocks", "slots"))
-    numbered = running_start(stage(drawn, "mix-draws"), F.floor(F.col("shard") / 1000), "shard", "slots")
-    slot = (numbered.where("slots > 0")
-            .select("shard", "number", "blocks", F.explode(F.sequence(F.col("start"), F.col("start") + F.col("slots") - 1)).alias("slot"))
-            .where(F.col("slot") < F.col("blocks") * passes))
-    prime = F.when(F.col("blocks") % PRIMES[0] == 0, PRIMES[1]).otherwise(PRIMES[0]) % F.col("blocks")
-    turn = F.pmod(F.xxhash64(F.lit(seed), "number", F.floor(F.col("slot") / F.col("blocks"))), "blocks")
-    return slot.select("shard", "number", (((F.col("slot") % F.col("blocks")) * F.greatest(prime, F.lit(1)) + turn)
-                                           % F.col("blocks")).alias("block"))
-
-
-def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", weights: tuple[int, ...] = (3, 1, 2),
-                share: float = 1.5, passes: int = 2, block: int = 256, shard_slots: int = 4096, seed: int = 7) -> DataFrame:
-    """``key``, size, source_size, target and taken (words the mix takes) for every document."""
-    sizes = stage(docs.select(key, F.col(source).alias("source"), F.coalesce(
-        F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "mix-sizes")
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_rows"))
-    buckets = 1 + (totals.agg(F.sum("_rows")).first()[0] or 0) // BUCKET_ROWS
-    targets = stage(source_targets(totals.drop("_rows"), weights, share, passes), "mix-targets")
-    named = targets.select("number", F.col("source").alias("_source"), "source_size", "target")
-    sized = sizes.join(named, F.col("source").eqNullSafe(F.col("_source"))).select(key, "number", "size", "source_size", "target")
-    uses = draw_slots(targets, block, shard_slots, passes, seed).groupBy("number", "block").agg(F.count(F.lit(1)).alias("uses"))
-    taken = (document_parts(sized.select(key, "number", "size"), key, block, buckets).join(uses, ["number", "block"])
-             .groupBy(key).agg(F.sum(F.col("words") * F.col("uses")).alias("taken")))
-    return sized.join(taken, key, "left").select(
-        key, "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    # Where a source's slots begin in the shard, and how many the shard has.
+    drawn = stage(drawn.withColumn("_first", F.sum("slots").over(shard.orderBy("number")) - F.col("slots"))
+                  .withColumn("_slots", F.sum("slots").over(shard)).withColumn("_bucket", F.floor(F.col("shard") / 1000)), "mix-draws")
+    offsets = bucket_offsets(drawn.groupBy("number", "_bucket").agg(F.sum("slots").alias("_sum")))
+    turn = lambda n, *by: F.pmod(F.xxhash64(F.lit(seed), *by), n)
+    step = lambda n: F.greatest(F.when(n % PRIMES[0] == 0, PRIMES[1]).otherwise(PRIMES[0]) % n, F.lit(1))
+    blocks, slots, use = F.col("blocks"), F.col("_slots"), F.col("start") + F.col("_nth")
+    return (running_start(drawn, offsets, ["shard"], "slots").where("slots > 0")
+            .withColumn("_nth", F.explode(F.sequence(F.lit(0), F.col("slots") - 1))).where(use < blocks * passes)
+            .select("shard", (((F.col("_first") + F.col("_nth")) * step(slots) + turn(slots, "shard")) % slots).alias("slot"), "number",
+                    (((use % blocks) * step(blocks) + turn(blocks, "number", F.floor(use / blocks))) % blocks).alias("block")))
+
+
+class Mix:
+    """The mix of ``docs`` and what it is made from.
+
+    ``targets`` has number, source, source_size, weight and target of every source.
+    ``placed`` has every document's number, key, text, size and ``start``, the place of
+    its first word in its source; number and start tell documents with words apart.
+    """
+
+    def __init__(self, docs: DataFrame, key: str = "doc_id", source: str = "source", weights: tuple[int, ...] = (3, 1, 2),
+                 share: float = 1.5, passes: int = 2, block: int = 256, shard_slots: int = 4096, seed: int = 7):
+        buckets = 1 + docs.count() // BUCKET_ROWS
+        sized = docs.select(
+            F.col(key).alias("key"), F.col(source).alias("_source"), "text", count_words(F.col("text")).alias("size"),
+            F.xxhash64(key, "text").alias("_order")).withColumn("_bucket", F.pmod("_order", F.lit(buckets)))
+        sums = stage(sized.groupBy(F.col("_source").alias("source"), "_bucket").agg(F.sum("size").alias("_sum")), "mix-sizes")
+        self.targets = stage(source_targets(sums.groupBy("source").agg(F.sum("_sum").alias("source_size")),
+                                            weights, share, passes), "mix-targets")
+        names = F.broadcast(self.targets.select("number", "source"))
+        named = lambda rows, name: rows.join(names, F.col(name).eqNullSafe(names["source"]))
+        offsets = bucket_offsets(sums.withColumnRenamed("source", "_source").join(
+            names, F.col("_source").eqNullSafe(F.col("source"))))
+        self.placed = running_start(named(sized, "_source").drop("_source", "source"), offsets, ["_order", "key", "size"], "size").drop("_order")
+        slots = draw_slots(self.targets, block, shard_slots, passes, seed)
+        self.rows = block_texts(self.placed, block).join(slots, ["number", "block"]).join(names, "number")
+
+    def taken(self) -> DataFrame:
+        """key, size, source_size, target and taken (words in the mix) for every document."""
+        taken = (self.rows.groupBy("number", "start").agg(F.sum(count_words(F.col("text"))).alias("taken"))
+                 .select(F.col("number").alias("_number"), F.col("start").alias("_start"), "taken"))
+        return (self.placed.select("number", "start", "key", "size")
+                .join(taken, (F.col("number") == F.col("_number")) & (F.col("start") == F.col("_start")) & (F.col("size") > 0), "left")
+                .join(F.broadcast(self.targets.select("number", "source_size", "target")), "number")
+                .select("key", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+
+
+def mix_sources(docs: DataFrame, key: str = "doc_id", **settings) -> DataFrame:
+    """The mix itself: shard, slot, position, source, ``key`` and text.
+
+    A slot holds a block, one row for each document in it, in the order of ``position``.
+    ``settings`` are those of ``Mix``."""
+    return Mix(docs, key, **settings).rows.select("shard", "slot", "position", "source", F.col("key").alias(key), "text")

@@ -11,7 +11,7 @@ from payrail.llm.host_rules import apply_host_rules
 from payrail.llm.language_model import score_documents
 from payrail.llm.line_dedup import drop_repeated_lines
 from payrail.llm.line_quality import score_quality
-from payrail.llm.mixing import mix_sources
+from payrail.llm.mixing import Mix
 from payrail.llm.secrets import BASE, find_secrets, span_text
 from payrail.llm.simhash import near_duplicate_groups
 from payrail.llm.toxicity import score_toxicity
@@ -62,8 +62,8 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of every document the weighted mix takes."""
-    return mix_sources(read_table(spark, root, "documents"))
+    """How many words of every document are in the weighted mix."""
+    return Mix(read_table(spark, root, "documents")).taken().withColumnRenamed("key", "doc_id")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

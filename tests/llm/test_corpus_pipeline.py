@@ -27,10 +27,12 @@ def test_stages_keep_the_columns_and_take_effect(spark):
 def test_odd_and_no_documents(spark, name, function):
     root = os.path.join(data_dir(), "sf0.001")
     docs = documents(spark, odd_texts(), extra="mix")
-    assert function(spark, docs, root).count() <= docs.count()
+    assert function(spark, docs, root).select("doc_id").distinct().count() <= docs.count()
     assert function(spark, docs.limit(0), root).count() == 0
 
 
 def test_whole_run(spark):
     root = os.path.join(data_dir(), "sf0.001")
-    assert 0 < run(spark, root).count() < read_table(spark, root, "documents").count()
+    mix = run(spark, root)
+    assert mix.columns == ["shard", "slot", "position", "source", "doc_id", "text"]
+    assert 0 < mix.select("doc_id").distinct().count() < read_table(spark, root, "documents").count()
