@@ -1,14 +1,20 @@
 """Score documents by a hierarchical Pitman-Yor language model of the corpus.
 
-1. The words of the training documents are counted; a document's end is the empty word.
-2. Gibbs sweeps alternate between two draws: the tables of every word, given the
+1. Pairs of a word and the one before it are counted over the training documents.  A
+   document's end is the empty word, which also stands before its first word.
+2. Every preceding word has a restaurant, whose customers are the words after it.  Its
+   tables are drawn where the pair counts lie and are the customers of the restaurant
+   of all words, whose base is a spelling model.
+3. There, Gibbs sweeps alternate between two draws: the tables of every word, given the
    spelling model, and the spelling model, given the words on the tables
-   (``pitman_yor``).  Word tables are drawn where the word counts lie; only counts
-   of (context, byte), of which there is a fixed number, are gathered.
-3. A word's probability is the mean over the sweeps after the first.  What all known
-   words leave is the probability of meeting a new word.
-4. Documents are scored with the ``head`` most frequent words broadcast; other words,
-   none of them frequent, join the word counts by a shuffle.
+   (``pitman_yor``).  Only counts of (context, byte), of which there is a fixed number,
+   are gathered.  A word's probability is the mean over the sweeps after the first.
+   What all known words leave is the probability of meeting a new word.
+4. An unseen pair has the chance of a new table after the first word times the
+   probability of the second, so its logarithm is a sum over words.  A seen pair adds a
+   gain to that.
+5. Documents are scored with the ``head`` most frequent words, and the most frequent
+   pairs of them, broadcast; others, none of them frequent, join by a shuffle.
 
 Cases: a null or empty text is just its end; every word unknown in training counts as
 the same event, a new word; without training documents that event is certain.
@@ -23,14 +29,18 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from payrail.llm.common import LOWER, map_texts, stage
 from payrail.llm.pitman_yor import STRENGTH, Spelling, discount, seat, spell
 
-MOST_WORDS = 500_000
+MOST_PAIRS = 500_000
+#: Pairs that are broadcast for each broadcast word.
+HEAD_PAIRS = 4
 PART = 200_000
 
 
@@ -39,25 +49,38 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.translate(LOWER).split(), b""]
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n) over all documents."""
+def pairs_of(words: list[bytes]) -> list[bytes]:
+    """Each word after the one before it and a space, which no word contains."""
+    return [before + b" " + word for before, word in zip([b"", *words], words)]
+
+
+def _before() -> Column:
+    return F.substring_index(F.col("pair").cast("string"), " ", 1).cast("binary")
+
+
+def _word() -> Column:
+    return F.substring_index(F.col("pair").cast("string"), " ", -1).cast("binary")
+
+
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """(pair, n) over all documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
 
         def flush() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.binary()), "n": pa.array(counts.values(), pa.int64())})
+            out = pa.RecordBatch.from_pydict({"pair": pa.array(counts.keys(), pa.binary()), "n": pa.array(counts.values(), pa.int64())})
             counts.clear()
             return out
 
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                counts.update(tokens(text or b""))
-                if len(counts) > MOST_WORDS:
+                counts.update(pairs_of(tokens(text or b"")))
+                if len(counts) > MOST_PAIRS:
                     yield flush()
         yield flush()
 
-    return (docs.select(F.col("text").cast("binary")).mapInArrow(run, "word binary, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")))
+    return (docs.select(F.col("text").cast("binary")).mapInArrow(run, "pair binary, n long")
+            .groupBy("pair").agg(F.sum("n").alias("n")))
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes], np.ndarray]]:
@@ -105,6 +128,7 @@ def sweep(counts: DataFrame, state: WordModel, number: int) -> WordModel:
             yield pa.RecordBatch.from_pydict({"code": np.append(used, -1), "n": np.append(gathered[used], tables).astype(np.int64)})
 
     rows = (counts.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))).toArrow()
+    shared.destroy()
     code, n = (rows.column(i).to_numpy() for i in (0, 1))
     order = np.argsort(code)
     code, n = code[order], n[order]
@@ -114,8 +138,10 @@ def sweep(counts: DataFrame, state: WordModel, number: int) -> WordModel:
 
 
 def word_scores(counts: DataFrame, sweeps: int) -> DataFrame:
-    """Add log_p, the log10 probability of each word, to (word, n)."""
-    total, once, twice = counts.agg(F.sum("n"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    """Add log_p, the log10 probability of each word; the second column has its customers."""
+    names = [*counts.columns, "log_p"]
+    customers = F.col(names[1])
+    total, once, twice = counts.agg(F.sum(customers), F.count_if(customers == 1), F.count_if(customers == 2)).first()
     states = [WordModel(None, 0, discount(once, twice), total or 0)]
     for number in range(sweeps):
         states.append(sweep(counts, states[-1], number))
@@ -125,35 +151,103 @@ def word_scores(counts: DataFrame, sweeps: int) -> DataFrame:
         rng = _rng(sweeps)
         for part, words, customers in _parts(batches):
             mean = sum(state.draw(words, customers, rng)[3] for state in shared.value) / len(shared.value)
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.log10(np.maximum(mean, 1e-300)))], ["word", "n", "log_p"])
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.log10(np.maximum(mean, 1e-300)))], names)
+
+    return counts.mapInArrow(run, T.StructType([*counts.schema, T.StructField("log_p", T.DoubleType())]))
+
+
+def score_words(seated: DataFrame, sweeps: int = 0) -> DataFrame:
+    """(word, customers, n, log_p, tables) from (pair, n, tables): the tables of a pair are
+    customers of its word, and a word's own tables are those of all pairs that it begins.
+    Without sweeps, a word's probability is its share of the customers."""
+    words = seated.groupBy(_word().alias("word")).agg(F.sum("tables").alias("customers"), F.sum("n").alias("n"))
+    begun = seated.groupBy(_before().alias("word")).agg(F.sum("tables").alias("tables"))
+    words = stage(words, "word-counts")
+    if sweeps:
+        scored = word_scores(words, sweeps)
+    else:
+        total = words.agg(F.sum("customers")).first()[0] or 1
+        scored = words.withColumn("log_p", F.log10(F.col("customers") / total))
+    return stage(scored.join(begun, "word"), "word-scores")
+
 
-    return counts.mapInArrow(run, "word binary, n long, log_p double")
+def new_tables(pairs: DataFrame, words: DataFrame, cut: float) -> DataFrame:
+    """Add weight, what a new table for the pair's word weighs after the word before it."""
+    return (pairs.withColumn("word", _word()).join(words.select("word", "log_p"), "word")
+            .withColumn("word", _before()).join(words.select("word", F.col("tables").alias("_tables")), "word")
+            .withColumn("weight", (STRENGTH + cut * F.col("_tables")) * F.pow(F.lit(10.0), "log_p"))
+            .drop("word", "log_p", "_tables"))
+
+
+def seat_pairs(weighed: DataFrame, cut: float, seed: int) -> DataFrame:
+    """(pair, n, tables) from (pair, n, weight)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = _rng(seed)
+        for batch in batches:
+            tables = seat(batch.column(1).to_numpy(), batch.column(2).to_numpy(), cut, rng)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(tables, pa.int64())], ["pair", "n", "tables"])
+
+    return weighed.select("pair", "n", "weight").mapInArrow(run, "pair binary, n long, tables long")
+
+
+def train(docs: DataFrame, sweeps: int) -> tuple[DataFrame, DataFrame]:
+    """(word, n, log_p, log_new) and (pair, n, gain).
+
+    log_new is the log10 chance of a new table after the word.  The log10 probability of
+    a word after another is log_new of the first plus log_p, and plus the pair's gain if
+    it has one."""
+    pairs = stage(pair_counts(docs), "pair-counts")
+    cut = discount(*pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
+    single = pairs.withColumn("tables", F.lit(1).cast("long"))
+    # A pair seen once has one table; the others are seated given the words after that start.
+    again = new_tables(pairs.where("n > 1"), score_words(single), cut)
+    seated = single.where("n = 1").unionByName(stage(seat_pairs(again, cut, sweeps), "pair-tables"))
+    words = score_words(seated, sweeps)
+    gains = new_tables(seated, words, cut).select(
+        "pair", "n", F.log10(1 + (F.col("n") - cut * F.col("tables")) / F.col("weight")).cast("float").alias("gain"))
+    return words.select("word", "n", "log_p", F.log10((STRENGTH + cut * F.col("tables")) / (STRENGTH + F.col("n"))).alias("log_new")
+                        ), stage(gains, "pair-gains")
 
 
 class Head:
-    """The most frequent words with what each adds to a document's sums."""
+    """The most frequent words and pairs with what each adds to a document's sums."""
 
-    def __init__(self, words: pa.Table):
+    def __init__(self, words: pa.Table, pairs: pa.Table):
         self.index = {word: i for i, word in enumerate(words["word"].to_pylist())}
-        sums = np.stack([np.ones(len(words)), np.log10(words["n"].to_numpy() + 1.0), words["log_p"].to_numpy()], axis=1)
+        sums = np.stack([np.ones(len(words)), np.log10(words["n"].to_numpy() + 1.0),
+                         words["log_p"].to_numpy() + words["log_new"].to_numpy()], axis=1)
         self.sums = np.append(sums, np.zeros((1, 3)), axis=0)  # other words add nothing here
+        known = words["word"].combine_chunks()
+        before, word = (pc.index_in(pairs[name], known).fill_null(-1).to_numpy() for name in ("before", "word"))
+        both = (before >= 0) & (word >= 0)
+        codes = self._codes(before[both], word[both])
+        order = np.argsort(codes)
+        self.codes, self.gains = np.append(codes[order], -1), np.append(pairs["gain"].to_numpy()[both][order], 0)
+
+    def _codes(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return before.astype(np.int64) * (len(self.index) + 1) + word
 
     def score(self, texts: list[bytes]) -> dict:
-        out: dict[str, list] = {"n_tokens": [], "known": [], "base": [], "model": [], "rest": []}
+        out: dict[str, list] = {"n_tokens": [], "known": [], "base": [], "model": [], "rest": [], "rest_pairs": []}
         missing = len(self.index)
         for text in texts:
             words = tokens(text)
             at = np.fromiter(map(self.index.get, words, repeat(missing)), np.int64, len(words))
             sums = self.sums[at].sum(axis=0)
+            codes = self._codes(np.roll(at, 1), at)  # the end also stands before the first word
+            place = np.searchsorted(self.codes[:-1], codes)
+            found = self.codes[place] == codes
+            sums[2] += self.gains[place[found]].sum(dtype=np.float64)
             out["n_tokens"].append(len(words))
             for name, value in zip(("known", "base", "model"), sums.tolist()):
                 out[name].append(value)
             out["rest"].append([words[i] for i in np.flatnonzero(at == missing)])
+            out["rest_pairs"].append([words[i - 1] + b" " + words[i] for i in np.flatnonzero(~found)])
         return out
 
 
 def frequent_words(scored: DataFrame, most: int) -> DataFrame:
-    """Words above the least count that leaves no more than ``most`` of them."""
+    """Words or pairs above the least count that leaves no more than ``most`` of them."""
     least, words = float("inf"), 0
     for row in scored.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).limit(most).collect():
         words += row.words
@@ -166,19 +260,23 @@ def frequent_words(scored: DataFrame, most: int) -> DataFrame:
 def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", sweeps: int = 3, head: int = 300_000) -> DataFrame:
     """``key``, n_tokens, n_known, train_tokens, base_score (add-one counts) and score (the
     model's log10 probability) for every document.  ``training`` says which rows to learn from."""
-    scored = stage(word_scores(stage(word_counts(docs.where(training)), "word-counts"), sweeps), "word-scores")
+    scored, pairs = train(docs.where(training), sweeps)
     total, distinct, known = scored.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum(F.pow(F.lit(10.0), "log_p")), F.lit(0.0))).first()
     new = math.log10(max(1 - known, 1e-12))
-    frequent = docs.sparkSession.sparkContext.broadcast(Head(frequent_words(scored, head).toArrow()))
+    frequent = docs.sparkSession.sparkContext.broadcast(Head(
+        frequent_words(scored, head).toArrow(),
+        frequent_words(pairs, HEAD_PAIRS * head).select(_before().alias("before"), _word().alias("word"), "gain").toArrow()))
     sums = stage(map_texts(
-        docs.select(key, "text"), "n_tokens long, known double, base double, model double, rest array<binary>",
+        docs.select(key, "text"), "n_tokens long, known double, base double, model double, rest array<binary>, rest_pairs array<binary>",
         lambda texts: frequent.value.score(texts)), "document-sums")
     tail = (sums.select(key, F.explode("rest").alias("word")).join(scored, "word", "left").groupBy(key).agg(
         F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("_base"),
-        F.sum(F.coalesce("log_p", F.lit(new))).alias("_model")))
+        F.sum(F.coalesce(F.col("log_p") + F.col("log_new"), F.lit(new))).alias("_model")))
+    gained = (sums.select(key, F.explode("rest_pairs").alias("pair")).join(pairs.select("pair", "gain"), "pair")
+              .groupBy(key).agg(F.sum("gain").alias("_gain")))
     both = lambda own, other: F.col(own) + F.coalesce(other, F.lit(0))
-    return sums.drop("rest").join(tail, key, "left").select(
+    return sums.drop("rest", "rest_pairs").join(tail, key, "left").join(gained, key, "left").select(
         key, "n_tokens", both("known", "_known").cast("long").alias("n_known"), F.lit(int(total)).alias("train_tokens"),
         (both("base", "_base") - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
-        both("model", "_model").alias("score"))
+        (both("model", "_model") + F.coalesce("_gain", F.lit(0))).alias("score"))
