@@ -1,10 +1,12 @@
 """Quality rules per document, and verdicts on whole hosts.
 
-Each text is measured by itself; a document fails when it is too short or mostly
-repeats itself.  Failures are then summed by host.  A host with few documents says
-little about itself, so its failure rate is drawn towards the rate of all hosts: a
-beta prior is fitted to the hosts' rates by their mean and variance.  Documents of
-hosts whose shrunken rate exceeds ``max_rate`` are not kept.
+Each text is measured by itself; a document fails when it is too short, mostly repeats
+itself, holds many symbols for its words, or repeats many of its lines.  Failures are
+then summed by host.  A host with few documents says little about itself, so its failure
+rate is drawn towards the rate of all hosts: a beta prior is fitted to the hosts' rates
+by their mean and variance.  A document is kept when it breaks no rule itself and its
+host's shrunken rate is at most ``deviations`` standard deviations of the prior above
+the prior's mean.
 
 Cases: a null or empty text has no words and fails; a null host is a host of its
 own; without any variance between hosts, every host has the common rate.
@@ -19,10 +21,13 @@ from pyspark.sql import functions as F
 from payrail.llm.common import map_texts, stage
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
+LINES = "n_lines long"
 SYMBOLS = b"#*$%&|<>"
 WHITE = b" \t\n\v\f\r"
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
+MAX_SYMBOL_PERCENT = 10
+MAX_DUP_LINE_PERCENT = 30
 REPEAT_WINDOW = 8
 
 
@@ -51,39 +56,44 @@ def repeated_words(words: list, window: int = REPEAT_WINDOW) -> int:
 
 
 def measure(texts: list[bytes]) -> dict:
-    out: dict[str, list] = {name.split()[0]: [] for name in MEASURES.split(", ")}
+    out: dict[str, list] = {name.split()[0]: [] for name in f"{MEASURES}, {LINES}".split(", ")}
     for text in texts:
         words = text.split()
         lines = [line for line in text.split(b"\n") if line.strip()]
         out["n_words"].append(len(words))
         out["word_chars"].append(len(text.translate(None, WHITE).decode()))
         out["n_symbols"].append(len(text) - len(text.translate(None, SYMBOLS)))
+        out["n_lines"].append(len(lines))
         out["n_dup_lines"].append(len(lines) - len(set(lines)))
         out["n_repeat_words"].append(repeated_words(words))
     return out
 
 
-def host_failure_rates(measured: DataFrame, host: str) -> DataFrame:
-    """``host``, documents, failures and the shrunken failure rate of each host."""
+def host_failure_rates(measured: DataFrame, host: str, deviations: float) -> DataFrame:
+    """``host``, documents, failures, the shrunken failure rate of each host, and the
+    limit for all of them."""
     hosts = measured.groupBy(host).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("base_failed").alias("failures"))
+        F.count(F.lit(1)).alias("n"), F.count_if("_failed").alias("failures"))
     rate = F.col("failures") / F.col("n")
     mean, variance = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
     mean = mean or 0.0
     strength = min(1e6, max(1.0, mean * (1 - mean) / variance - 1)) if variance else 1e6
-    return hosts.select(host, "n", "failures",
+    limit = mean + deviations * (mean * (1 - mean) / (strength + 1)) ** 0.5
+    return hosts.select(host, "n", "failures", F.lit(limit).alias("limit"),
                         ((F.col("failures") + mean * strength) / (F.col("n") + strength)).alias("rate"))
 
 
-def apply_host_rules(docs: DataFrame, host: str, key: str = "doc_id", max_rate: float = 0.5) -> DataFrame:
+def apply_host_rules(docs: DataFrame, host: str, key: str = "doc_id", deviations: float = 3.0) -> DataFrame:
     """``key``, the measures, base_failed, host_rate and kept for every document."""
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    measured = stage(map_texts(docs.select(key, F.col(host).alias("_host"), "text"), MEASURES, measure)
-                     .withColumn("base_failed", failed), "rule-measures")
-    rates = stage(host_failure_rates(measured, "_host").select(F.col("_host").alias("_named"), "rate"),
+    littered = (100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * F.col("n_words")) | (
+        100 * F.col("n_dup_lines") > MAX_DUP_LINE_PERCENT * F.col("n_lines"))
+    measured = stage(map_texts(docs.select(key, F.col(host).alias("_host"), "text"), f"{MEASURES}, {LINES}", measure)
+                     .withColumn("base_failed", failed).withColumn("_failed", failed | littered), "rule-measures")
+    rates = stage(host_failure_rates(measured, "_host", deviations).select(F.col("_host").alias("_named"), "rate", "limit"),
                   "host-rates")
     return (measured.join(rates, F.col("_host").eqNullSafe(F.col("_named")), "left")
             .select(key, *[f.split()[0] for f in MEASURES.split(", ")], "base_failed",
                     F.col("rate").alias("host_rate"),
-                    (~F.col("base_failed") & (F.col("rate") <= max_rate)).alias("kept")))
+                    (~F.col("_failed") & (F.col("rate") <= F.col("limit"))).alias("kept")))

@@ -41,5 +41,16 @@ def test_host_verdicts_are_shrunk(spark):
     assert next(r.host_rate for r in out if r.host == "once.example") < 1
 
 
+def test_symbols_lines_and_unusual_hosts_count(spark):
+    good = " ".join(f"w{i}" for i in range(30))
+    symbols, lines = good + " ####", "\n".join([f"line {i}" for i in range(12)] + [f"line {i * 2}" for i in range(6)])  # a third of the lines are repeated
+    rows = [(f"site{i % 20}", "a b" if i % 200 < 20 else good) for i in range(4000)]
+    rows += [("site1", symbols), ("site1", lines)] + [("poor", symbols)] * 80 + [("poor", good)] * 120
+    docs = spark.createDataFrame([(i, host, text) for i, (host, text) in enumerate(rows)], "doc_id long, host string, text string")
+    out = apply_host_rules(docs, "host").join(docs, "doc_id").collect()
+    assert not any(r.base_failed or r.kept for r in out if r.text in (symbols, lines))
+    assert all(r.kept == (r.host != "poor") for r in out if r.text == good)
+
+
 def test_no_documents(spark):
     assert apply_host_rules(documents(spark, ["a"]).limit(0), "source").count() == 0
