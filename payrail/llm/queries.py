@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from payrail.llm.language_model import score_documents
 from payrail.llm.line_dedup import drop_repeated_lines
 from payrail.llm.line_quality import score_quality
 from payrail.llm.mixing import Mix
+from payrail.llm.packing import pack, token_pieces
 from payrail.llm.secrets import BASE, find_secrets, span_text
 from payrail.llm.simhash import near_duplicate_groups
 from payrail.llm.toxicity import score_toxicity
@@ -87,3 +90,10 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 7) == 2
     scored = score_documents(read_table(spark, root, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document's tokens lie in training sequences of 2048."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = token_pieces(read_table(spark, root, "documents"), tokenizer)
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
