@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -30,11 +31,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from payrail.llm.common import stage
 
-#: Words whose tokens a task remembers, and bytes of tokens that it passes on at once.
-REMEMBERED = 500_000
+#: Words whose tokens a worker remembers, and bytes of tokens that it passes on at once.
+REMEMBERED = 1_000_000
 PASSED_ON = 8_000_000
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(described: str) -> tuple:
+    """The tokenizer, and the tokens of words that this worker has met, in any of its tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    from tokenizers import Tokenizer
+
+    model = Tokenizer.from_str(described)
+    model.encode_special_tokens = True
+    return model, {}
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = 2048,
                  end: int = 0) -> DataFrame:
     """``key``, piece (from 0), start (tokens of the document before it), length and ids
@@ -49,12 +61,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(described.value)
-        model.encode_special_tokens = True
-        known: dict[bytes, bytes] = {}
+        model, known = _tokenizer(described.value)
         closing = np.array([end], "<u4").tobytes()
         rows, size = [], 0
         for batch in batches:
@@ -64,7 +71,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
                     if len(known) > REMEMBERED:
                         known.clear()
                         new = list(set(words))
-                    encoded = model.encode_batch([w.decode() for w in new], add_special_tokens=False)
+                    encoded = model.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
                     known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
                 ids = b"".join([known[w] for w in words]) + closing
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
