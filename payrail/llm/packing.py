@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from payrail.llm.common import stage
+from payrail.llm.common import LOWER, stage
 
 #: Words whose tokens a worker remembers, and bytes of tokens that it passes on at once.
 REMEMBERED = 1_000_000
@@ -44,7 +44,19 @@ def _tokenizer(described: str) -> tuple:
 
     model = Tokenizer.from_str(described)
     model.encode_special_tokens = True
-    return model, {}
+    lowers = bool(model.normalizer) and model.normalizer.normalize_str("A") == "a"
+    return model, lowers, {}
+
+
+def _words(text: bytes, lowers: bool) -> list[bytes]:
+    """The words of a text, in lower case if the tokenizer does not tell it apart.
+
+    With combining marks (U+0300 to U+036F) it may: some letters have an accented form in
+    one case only.
+    """
+    if lowers and b"\xcc" not in text and b"\xcd" not in text:
+        text = text.translate(LOWER)
+    return text.split()
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = 2048,
@@ -61,12 +73,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known = _tokenizer(described.value)
+        model, lowers, known = _tokenizer(described.value)
         closing = np.array([end], "<u4").tobytes()
         rows, size = [], 0
         for batch in batches:
             for own, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = (content.as_py() or b"").split()
+                words = _words(content.as_py() or b"", lowers)
                 if new := list(set(words).difference(known)):
                     if len(known) > REMEMBERED:
                         known.clear()
