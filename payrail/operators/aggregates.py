@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrail.functions.money import cents, money_sum
+from payrail.functions.money import cents, sum_amounts
 from payrail.functions.timefmt import hour_start, plus_seconds
 from payrail.operators.routing import is_failed
 from payrail.schemas import WINDOW_SECONDS
@@ -13,13 +13,14 @@ from payrail.schemas import WINDOW_SECONDS
 
 def total_amount_by_method(accepted: DataFrame) -> DataFrame:
     """All-time sum of accepted amounts per method (late, copies and negatives in)."""
-    return accepted.groupBy("paymentMethod").agg(money_sum(F.col("amount")).alias("totalAmount"))
+    return sum_amounts(accepted, ["paymentMethod"])
 
 
 def total_amount_by_method_cents(accepted: DataFrame) -> DataFrame:
-    """As total_amount_by_method, each amount rounded half-up to cents, exact decimal(18,2)."""
+    """As total_amount_by_method, each amount rounded half-up to cents, exact decimal(18,2);
+    null when the total does not fit."""
     return accepted.groupBy("paymentMethod").agg(
-        F.sum(cents(F.col("amount"))).cast("decimal(18,2)").alias("totalAmount"))
+        F.try_sum(cents(F.col("amount"))).try_cast("decimal(18,2)").alias("totalAmount"))
 
 
 def tx_count_per_minute(flagged: DataFrame) -> DataFrame:
@@ -41,14 +42,12 @@ def late_row_report(flagged: DataFrame) -> DataFrame:
 
 
 def amount_per_minute(accepted_windows: DataFrame) -> DataFrame:
-    return accepted_windows.groupBy("paymentMethod", "windowStart").agg(
-        F.count(F.lit(1)).alias("txCount"), money_sum(F.col("amount")).alias("totalAmount"))
+    return sum_amounts(accepted_windows, ["paymentMethod", "windowStart"], {"txCount": F.count(F.lit(1))})
 
 
 def hourly_totals(accepted: DataFrame) -> DataFrame:
-    return (accepted.withColumn("hourStart", hour_start(F.col("record_ts")))
-            .groupBy("paymentMethod", "hourStart")
-            .agg(F.count(F.lit(1)).alias("txCount"), money_sum(F.col("amount")).alias("totalAmount")))
+    return sum_amounts(accepted.withColumn("hourStart", hour_start(F.col("record_ts"))),
+                       ["paymentMethod", "hourStart"], {"txCount": F.count(F.lit(1))})
 
 
 def failure_rate_per_minute(valid_windows: DataFrame) -> DataFrame:
@@ -122,8 +121,8 @@ def method_mix_per_hour(accepted: DataFrame) -> DataFrame:
     The hour totals come from a window over the (hour, method) table, which has
     one row per hour and method whatever the row count.
     """
-    per = (accepted.groupBy(hour_start(F.col("record_ts")).alias("hourStart"), "paymentMethod")
-           .agg(F.count(F.lit(1)).alias("txCount"), money_sum(F.col("amount")).alias("_amt")))
+    per = sum_amounts(accepted.withColumn("hourStart", hour_start(F.col("record_ts"))),
+                      ["hourStart", "paymentMethod"], {"txCount": F.count(F.lit(1))}, out="_amt")
     hour = Window.partitionBy("hourStart")
     return per.select(
         "hourStart", "paymentMethod", "txCount", F.col("_amt").cast("double").alias("totalAmount"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrail.functions.money import money_sum
+from payrail.functions.money import money_sum, sum_amounts
 from payrail.functions.timefmt import minute_start
 from payrail.operators.routing import is_failed
 from payrail.schemas import LABEL_EMPTY, LABEL_MALFORMED, LABEL_OK, ROUTE_DEAD_LETTER
@@ -35,14 +35,12 @@ def routing_reconciliation(classified: DataFrame, flagged: DataFrame) -> DataFra
 
 def status_breakdown(valid: DataFrame) -> DataFrame:
     """Rows and amounts per method and raw status, with the route each status takes."""
-    return (valid.groupBy("paymentMethod", "status")
-            .agg(F.count(F.lit(1)).alias("rows"), money_sum(F.col("amount")).alias("totalAmount"))
+    return (sum_amounts(valid, ["paymentMethod", "status"], {"rows": F.count(F.lit(1))})
             .withColumn("route", F.when(is_failed(), F.lit(ROUTE_DEAD_LETTER)).otherwise(F.lit("accepted"))))
 
 
 def total_amount_by_user(accepted: DataFrame) -> DataFrame:
-    return accepted.groupBy("userId", "paymentMethod").agg(
-        F.count(F.lit(1)).alias("txCount"), money_sum(F.col("amount")).alias("totalAmount"))
+    return sum_amounts(accepted, ["userId", "paymentMethod"], {"txCount": F.count(F.lit(1))})
 
 
 def top_users_by_amount(accepted: DataFrame, top: int = 10) -> DataFrame:
@@ -63,8 +61,7 @@ def top_users_by_amount(accepted: DataFrame, top: int = 10) -> DataFrame:
 
 
 def amount_by_card_network(card_accepted: DataFrame) -> DataFrame:
-    return card_accepted.groupBy("paymentDetail").agg(
-        F.count(F.lit(1)).alias("txCount"), money_sum(F.col("amount")).alias("totalAmount"))
+    return sum_amounts(card_accepted, ["paymentDetail"], {"txCount": F.count(F.lit(1))})
 
 
 def duplicate_transaction_ids(valid: DataFrame) -> DataFrame:
