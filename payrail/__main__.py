@@ -75,15 +75,17 @@ def main(argv: list[str] | None = None) -> int:
 
         run_routing_job(spark, args.card, args.wallet, args.out)
     elif args.command == "stream":
-        from payrail.streaming.job import run_stream_job, start_stream_job
+        from payrail.streaming.job import run_stream_job, start_minutes, start_stream_job
 
         if args.once:
             run_stream_job(spark, args.card, args.wallet, args.out, args.checkpoint,
                            sequenced=not args.unsequenced)
         else:
+            start_minutes(spark, args.out, args.checkpoint, available_now=False, processing_time=args.trigger)
             start_stream_job(spark, args.card, args.wallet, args.out, args.checkpoint,
                              available_now=False, processing_time=args.trigger,
-                             sequenced=not args.unsequenced).awaitTermination()
+                             sequenced=not args.unsequenced)
+            spark.streams.awaitAnyTermination()
     elif args.command == "answer":
         from payrail.config import prepare_session
         from payrail.plans.live_lookups import answer_requests

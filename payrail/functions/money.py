@@ -65,10 +65,15 @@ def amount_part(amount: Column) -> Column:
     return F.coalesce(exact_amount(amount), multiple.try_cast(EXACT))
 
 
+def part_value(size: Column, part: Column) -> Column:
+    """The sum of a range's parts as double; null for the range of exact decimals."""
+    half = _half_unit(size)
+    return part.cast("double") * half * half
+
+
 def total_of_parts(size: Column, part: Column) -> Column:
     """Aggregate of one row per range and group: their total as double."""
-    half = _half_unit(size)
-    others = F.array_sort(F.collect_list(F.when(size.isNotNull(), F.struct(size.alias("size"), (part.cast("double") * half * half).alias("value")))))
+    others = F.array_sort(F.collect_list(F.when(size.isNotNull(), F.struct(size.alias("size"), part_value(size, part).alias("value")))))
     other = F.aggregate(others, F.lit(0.0), lambda total, x: total + x["value"])
     return whole_amount(F.sum(F.when(size.isNull(), part)), F.when(F.size(others) > 0, other))
 

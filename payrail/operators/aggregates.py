@@ -55,8 +55,11 @@ def failure_rate_per_minute(valid_windows: DataFrame) -> DataFrame:
     agg = valid_windows.groupBy("paymentMethod", "windowStart").agg(
         F.count(F.when(is_failed(), 1)).alias("failed"),
         F.count(F.when(~is_failed(), 1)).alias("accepted"))
-    return agg.withColumn("failedShare",
-                          F.col("failed") / (F.col("failed") + F.col("accepted")))
+    return failure_share(agg)
+
+
+def failure_share(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("failedShare", F.col("failed") / (F.col("failed") + F.col("accepted")))
 
 
 def user_minute_activity(accepted_windows: DataFrame) -> DataFrame:

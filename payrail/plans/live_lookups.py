@@ -1,7 +1,7 @@
 """Lookups answered from the tables that a stream job keeps current.
 
-Requests may be answered while the job runs.  Answers show the batches finished so far,
-since a batch writes its clock after all its outputs.
+Requests may be answered while the job runs.  Totals and counts come from one table, so
+both show the same batches: those finished so far.
 """
 
 from __future__ import annotations
@@ -9,11 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrail.functions.money import whole_amount
 from payrail.operators import lookups as L
-from payrail.plans.routing_job import current_aggregate
-from payrail.sinks.outputs import read_if_exists
-from payrail.streaming.job import CLOCK_TABLE
+from payrail.plans.routing_job import read_outputs
 
 
 def answer_requests(spark: SparkSession, out_dir: str, total_requests: DataFrame,
@@ -22,13 +19,10 @@ def answer_requests(spark: SparkSession, out_dir: str, total_requests: DataFrame
 
     Raises LookupError while the stream job has not finished a batch.
     """
-    clock = read_if_exists(spark, f"{out_dir}/{CLOCK_TABLE}")
-    if clock is None:
+    outputs = read_outputs(spark, out_dir)
+    if "totals" not in outputs:
         raise LookupError(f"no stream job has finished a batch in {out_dir}")
-    finished = clock.agg(F.max("batch_id")).first()[0]
-    totals = current_aggregate(spark, out_dir, "totals", finished).select(
-        "paymentMethod", whole_amount(F.col("totalAmount"), F.col("otherAmount")).alias("totalAmount"))
-    counts = current_aggregate(spark, out_dir, "counts", finished)
+    totals, counts = outputs["totals"], outputs["counts"]
     total_answers = L.lookup_total_amount(total_requests, totals).select(
         F.lit("total").alias("kind"), "request_id", "method", "totalAmount",
         F.lit(None).cast("map<string,bigint>").alias("windows"))

@@ -9,39 +9,56 @@ dead_letter, card, gpay), flags late accepted rows, and writes the outputs:
     card/ gpay/   accepted rows of each method
     late/         accepted rows that missed their window (side output)
     routes/       seq, source, route, late for every feed row
-    totals/       accepted total per method (exact decimal sums)
-    counts/       non-late accepted rows per method and minute
-    user_totals/, failure_counts/, user_sketches/   per-user spend, failed and
-                  accepted rows per minute, distinct-user sketches per minute
+    minutes/      per method and minute: accepted, counted and failed rows and the
+                  parts of the accepted amount; totals and counts are read from it
 
 The batch job first stages the decoded rows in ``_routed/`` (partitioned by
 route), so payloads are parsed once and every output reads only its routes.
 
-The same routine serves the stream job, one micro-batch at a time: there every
-output is partitioned by ``epoch`` (batch id // EPOCH_BATCHES) and
-``batch_id`` and written with dynamic partition overwrite, so a replayed batch
-replaces exactly what it wrote before.  Aggregates are per-batch deltas,
-periodically folded into snapshots under ``_compacted/``.
+The same routine serves the stream job, one micro-batch at a time: there every output is
+partitioned by ``batch_id`` and written with dynamic partition overwrite, so a replayed
+batch replaces exactly what it wrote before.  What a batch adds to the minutes goes to
+``changes/``, from where a streaming aggregation keeps ``minutes/`` current.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from payrail.config import prepare_session
-from payrail.functions.money import exact_amount, other_amount, whole_amount
+from payrail.functions.money import EXACT, amount_part, amount_range, total_of_parts
 from payrail.functions.timefmt import plus_seconds
 from payrail.operators import decode as D
+from payrail.operators.aggregates import failure_share
+from payrail.operators.materialize import broadcast_if_small
+from payrail.operators.reports import total_amount_by_user
 from payrail.operators.routing import route
+from payrail.operators.sketches import approx_distinct_users
 from payrail.operators.windows import assign_record_time, window_close_seq
-from payrail.operators.materialize import broadcast_if_small
 from payrail.schemas import (QUARANTINE_COLUMNS, ROUTE_CARD, ROUTE_DEAD_LETTER, ROUTE_GPAY,
-                             ROUTE_QUARANTINE, UNIFIED_COLUMNS, WINDOW_SECONDS)
-from payrail.sinks.outputs import read_if_exists, write_table
+                             ROUTE_QUARANTINE, UNIFIED_COLUMNS, UNIFIED_SCHEMA, WINDOW_SECONDS)
+from payrail.sinks.outputs import read_current, read_if_exists, write_current, write_table
 from payrail.sources.feeds import read_feed
 
+#: Rows of one size range of amounts in one minute (see payrail.functions.money).
+MINUTE_KEYS = ["paymentMethod", "windowStart", "amountRange"]
+MINUTE_SUMS = ["accepted", "counted", "failed", "amountPart"]
+MINUTE_SCHEMA = ("paymentMethod string, windowStart timestamp, amountRange int, "
+                 f"accepted bigint, counted bigint, failed bigint, amountPart {EXACT}")
+
+ROW_OUTPUTS = {
+    "quarantine": "source string, seq bigint, key string, value string, record_ts timestamp, reason string",
+    **dict.fromkeys(["dead_letter", "unified", "card", "gpay"], UNIFIED_SCHEMA),
+    "late": "seq bigint, paymentMethod string, windowStart timestamp, record_ts timestamp",
+    "routes": "seq bigint, source string, route string, late boolean",
+}
+
+
 def routed_rows(classified: DataFrame) -> DataFrame:
     """Classified rows with ``route`` and record-time windows."""
     return assign_record_time(classified.withColumn("route", route()))
@@ -60,6 +77,17 @@ def flag_late_with_clock(accepted: DataFrame, clock: int | None, sequenced: bool
             .withColumn("late", earlier | within).drop("closeSeq"))
 
 
+def minute_changes(flagged: DataFrame, failed: DataFrame) -> DataFrame:
+    """What accepted rows with a late flag and failed rows add to the minutes."""
+    amount = F.col("amount")
+    rows = flagged.select("paymentMethod", "windowStart", "amount", (~F.col("late")).alias("_counted"), F.lit(False).alias("_failed"))
+    rows = rows.unionByName(failed.select("paymentMethod", "windowStart", F.lit(None).cast("double").alias("amount"),
+                                          F.lit(False).alias("_counted"), F.lit(True).alias("_failed")))
+    return rows.groupBy("paymentMethod", "windowStart", amount_range(amount).alias("amountRange")).agg(
+        F.count_if(~F.col("_failed")).alias("accepted"), F.count_if("_counted").alias("counted"),
+        F.count_if("_failed").alias("failed"), F.sum(amount_part(amount)).alias("amountPart"))
+
+
 def process_routed(routed: DataFrame, out_dir: str, batch_id: int | None = None,
                    clock: int | None = None, sequenced: bool = True) -> int | None:
     """Write every output for one batch of routed rows; return the new clock.
@@ -67,59 +95,53 @@ def process_routed(routed: DataFrame, out_dir: str, batch_id: int | None = None,
     Rows that are not ``sequenced`` have no order within the batch, so only the clock of
     earlier batches makes them late.
 
-    ``routed`` should be persisted by the caller: it is read by every output.
+    ``routed`` should be persisted or staged by the caller: it is read by every output.
     """
     spark = routed.sparkSession
-    part = ["epoch", "batch_id"] if batch_id is not None else None
 
-    def write(df: DataFrame, name: str) -> None:
-        if batch_id is not None:
-            df = (df.withColumn("epoch", F.lit(batch_id // EPOCH_BATCHES))
-                  .withColumn("batch_id", F.lit(batch_id)))
-        if not batch_id:
-            # A partitioned folder without rows has no file to tell its columns.
-            write_table(spark.createDataFrame([], df.schema), f"{out_dir}/{EMPTY}/{name}")
-        write_table(df, f"{out_dir}/{name}", part)
+    def write(output: tuple[str, DataFrame]) -> None:
+        name, df = output
+        if batch_id is None:
+            write_table(df, f"{out_dir}/{name}")
+        else:
+            write_table(df.withColumn("batch_id", F.lit(batch_id)), f"{out_dir}/{name}", ["batch_id"])
 
     accepted = routed.where(F.col("route").isin(ROUTE_CARD, ROUTE_GPAY))
-    # Only the columns the late side output, the routes and the counts need are
+    failed = routed.where(F.col("route") == ROUTE_DEAD_LETTER)
+    # Only the columns the late side output, the routes and the minutes need are
     # kept, so the persisted rows are a narrow slice of the accepted rows.
     narrow = accepted.select("seq", "source", "route", "paymentMethod", "record_ts",
-                             "windowStart", "windowEnd")
+                             "windowStart", "windowEnd", "amount")
     flagged = flag_late_with_clock(narrow, clock, sequenced).persist(StorageLevel.MEMORY_AND_DISK)
 
-    write(routed.where(F.col("route") == ROUTE_QUARANTINE)
-          .withColumnRenamed("label", "reason").select(*QUARANTINE_COLUMNS), "quarantine")
-    write(routed.where(F.col("route") == ROUTE_DEAD_LETTER).select(*UNIFIED_COLUMNS), "dead_letter")
-    write(accepted.select(*UNIFIED_COLUMNS), "unified")
-    write(accepted.where(F.col("route") == ROUTE_CARD).select(*UNIFIED_COLUMNS), "card")
-    write(accepted.where(F.col("route") == ROUTE_GPAY).select(*UNIFIED_COLUMNS), "gpay")
-    write(flagged.where(F.col("late")).select("seq", "paymentMethod", "windowStart", "record_ts"), "late")
     others = (routed.where(~F.col("route").isin(ROUTE_CARD, ROUTE_GPAY))
               .select("seq", "source", "route", F.lit(None).cast("boolean").alias("late")))
-    write(others.unionByName(flagged.select("seq", "source", "route", "late")), "routes")
-
-    amount = [F.sum(exact_amount(F.col("amount"))).alias("totalAmount"),
-              F.sum(other_amount(F.col("amount"))).alias("otherAmount")]
-    write(accepted.groupBy("paymentMethod").agg(*amount), "totals")
-    write(flagged.where(~F.col("late")).groupBy("paymentMethod", "windowStart")
-          .agg(F.count(F.lit(1)).alias("txCount")), "counts")
-    write(accepted.groupBy("userId", "paymentMethod")
-          .agg(F.count(F.lit(1)).alias("txCount"), *amount), "user_totals")
-    valid = routed.where(F.col("route").isin(ROUTE_CARD, ROUTE_GPAY, ROUTE_DEAD_LETTER))
-    write(valid.groupBy("paymentMethod", "windowStart").agg(
-        F.count(F.when(F.col("route") == ROUTE_DEAD_LETTER, 1)).alias("failed"),
-        F.count(F.when(F.col("route") != ROUTE_DEAD_LETTER, 1)).alias("accepted")), "failure_counts")
-    write(accepted.groupBy("paymentMethod", "windowStart").agg(
-        F.hll_sketch_agg("userId", 14).alias("sketch")), "user_sketches")
-
-    new_clock = accepted.agg(F.max(F.unix_micros("record_ts"))).first()[0]
+    unified = accepted.select("route", *UNIFIED_COLUMNS)
+    outputs = {
+        "routes": others.unionByName(flagged.select("seq", "source", "route", "late")),
+        "late": flagged.where(F.col("late")).select("seq", "paymentMethod", "windowStart", "record_ts"),
+        "quarantine": (routed.where(F.col("route") == ROUTE_QUARANTINE)
+                       .withColumnRenamed("label", "reason").select(*QUARANTINE_COLUMNS)),
+        "dead_letter": failed.select(*UNIFIED_COLUMNS),
+        "unified": unified.drop("route"),
+        "card": unified.where(F.col("route") == ROUTE_CARD).drop("route"),
+        "gpay": unified.where(F.col("route") == ROUTE_GPAY).drop("route"),
+    }
+    # The outputs do not depend on each other; small ones fill the gaps of large ones.
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(write, outputs.items()))
+
+    changes = minute_changes(flagged, failed)
+    if batch_id is None:
+        write_current(changes, f"{out_dir}/minutes")
+    elif read_if_exists(spark, f"{out_dir}/changes/batch_id={batch_id}") is None:
+        # The aggregation counts every file once, so a replayed batch leaves the first in
+        # place.  One file appears whole or not at all; it holds a row per minute touched.
+        write(("changes", changes.coalesce(1)))
+
+    new_clock = flagged.agg(F.max(F.unix_micros("record_ts"))).first()[0]
     flagged.unpersist()
-    if clock is None:
-        return new_clock
-    if new_clock is None:
-        return clock
-    return max(clock, new_clock)
+    return max((c for c in (clock, new_clock) if c is not None), default=None)
 
 
 def run_routing_job(spark: SparkSession, card_path: str, wallet_path: str, out_dir: str) -> DataFrame:
@@ -139,156 +161,36 @@ def run_routing_job(spark: SparkSession, card_path: str, wallet_path: str, out_d
     return read_outputs(spark, out_dir)["routes"]
 
 
-# Aggregate outputs: key columns and how deltas of each value column combine.
-AGGREGATES = {
-    "totals": (["paymentMethod"], {"totalAmount": "sum", "otherAmount": "sum"}),
-    "counts": (["paymentMethod", "windowStart"], {"txCount": "sum"}),
-    "user_totals": (["userId", "paymentMethod"], {"txCount": "sum", "totalAmount": "sum", "otherAmount": "sum"}),
-    "failure_counts": (["paymentMethod", "windowStart"], {"failed": "sum", "accepted": "sum"}),
-    "user_sketches": (["paymentMethod", "windowStart"], {"sketch": "hll_union"}),
-}
-COMPACTED = "_compacted"
-EMPTY = "_empty"
-# Batches per epoch folder: stream outputs live under epoch=<n>/batch_id=<m>, so
-# readers that need only recent batches list and read only recent epochs.
-EPOCH_BATCHES = 100
-
-
-def fold(deltas: DataFrame, table: str) -> DataFrame:
-    """Combine rows of an aggregate table (deltas and/or snapshots) per key."""
-    keys, values = AGGREGATES[table]
-    aggs = []
-    for col, how in values.items():
-        if how == "sum":
-            aggs.append(F.sum(col).cast(deltas.schema[col].dataType).alias(col))
-        else:
-            aggs.append(F.hll_union_agg(col).alias(col))
-    return deltas.groupBy(*keys).agg(*aggs)
-
-
-def _epochs(spark: SparkSession, path: str) -> list[int] | None:
-    """Epoch numbers under a per-batch output folder (one directory listing),
-    or None when the folder is not split into epochs."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return None
-    names = [st.getPath().getName() for st in fs.listStatus(folder)]
-    epochs = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("epoch="))
-    return epochs if epochs else None
-
-
-def _read_deltas(spark: SparkSession, out_dir: str, table: str, after: int) -> DataFrame | None:
-    """Rows of an aggregate table with batch_id > ``after``, reading only the
-    epoch folders that can hold such batches."""
-    path = f"{out_dir}/{table}"
-    epochs = _epochs(spark, path)
-    if epochs is None:
-        return read_if_exists(spark, path)
-    wanted = [e for e in epochs if (e + 1) * EPOCH_BATCHES - 1 > after]
-    if not wanted:
-        return None
-    df = spark.read.option("basePath", path).parquet(*[f"{path}/epoch={e}" for e in wanted])
-    return df.where(F.col("batch_id") > after).drop("epoch")
-
-
-def _latest_snapshot(spark: SparkSession, out_dir: str, table: str,
-                     through: int | None = None) -> tuple[DataFrame | None, int]:
-    snaps = read_if_exists(spark, f"{out_dir}/{COMPACTED}/{table}")
-    if snaps is None:
-        return None, -1
-    marks = snaps.select("through").distinct()
-    if through is not None:
-        marks = marks.where(F.col("through") <= through)
-    last = marks.agg(F.max("through")).first()[0]
-    if last is None:
-        return None, -1
-    return snaps.where(F.col("through") == last).drop("through"), int(last)
-
-
-def current_aggregate(spark: SparkSession, out_dir: str, table: str, upto: int | None = None) -> DataFrame | None:
-    """An aggregate's current rows: the latest compacted snapshot plus the deltas
-    of later batches (older delta partitions are pruned, not scanned), up to batch
-    ``upto`` if given."""
-    snapshot, through = _latest_snapshot(spark, out_dir, table, upto)
-    deltas = _read_deltas(spark, out_dir, table, through)
-    if upto is not None and deltas is not None:
-        deltas = deltas.where(F.col("batch_id") <= upto)
-    if deltas is None and snapshot is None:
-        deltas = read_if_exists(spark, f"{out_dir}/{EMPTY}/{table}")
-    if deltas is None and snapshot is None:
-        return None
-    parts = [df.drop("batch_id") if "batch_id" in df.columns else df
-             for df in (snapshot, deltas) if df is not None]
-    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return fold(merged, table)
-
-
-def compact_aggregates(spark: SparkSession, out_dir: str, through: int) -> None:
-    """Fold every aggregate's deltas up to batch ``through`` into a snapshot.
-
-    The snapshot starts from the previous one, so each compaction reads only the
-    deltas written since.  It is written as partition ``through=<batch>`` with
-    overwrite, so repeating a compaction gives the same snapshot.  Nothing is
-    deleted; readers simply stop scanning deltas the snapshot covers.
-    """
-    for table in AGGREGATES:
-        snapshot, last = _latest_snapshot(spark, out_dir, table, through=through)
-        if last >= through:
-            continue
-        deltas = _read_deltas(spark, out_dir, table, last)
-        if deltas is None or "batch_id" not in deltas.columns:
-            continue
-        parts = deltas.where(F.col("batch_id") <= through).drop("batch_id")
-        if snapshot is not None:
-            parts = snapshot.unionByName(parts)
-        write_table(fold(parts, table).withColumn("through", F.lit(through)),
-                    f"{out_dir}/{COMPACTED}/{table}", partition_by=["through"])
+def totals_of(minutes: DataFrame) -> DataFrame:
+    """The accepted total per method."""
+    ranges = minutes.where("accepted > 0").groupBy("paymentMethod", "amountRange").agg(F.sum("amountPart").alias("_part"))
+    return ranges.groupBy("paymentMethod").agg(total_of_parts(F.col("amountRange"), F.col("_part")).alias("totalAmount"))
+
+
+def counts_of(minutes: DataFrame) -> DataFrame:
+    """The counted rows per method and minute."""
+    return (minutes.where("counted > 0").groupBy("paymentMethod", "windowStart").agg(F.sum("counted").alias("txCount"))
+            .select("paymentMethod", "windowStart",
+                    plus_seconds(F.col("windowStart"), WINDOW_SECONDS).alias("windowEnd"), "txCount"))
 
 
 def read_outputs(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """Current content of every output of a batch or stream job.
 
-    Row outputs are returned as written (without batch ids).  Aggregates are
-    their latest snapshot plus later per-batch deltas (for a batch job, the one
-    batch).
+    Spend by user and distinct users are computed from the unified output when asked for.
     """
-    def load(name: str) -> DataFrame | None:
-        df = read_if_exists(spark, f"{out_dir}/{name}")
-        if df is None:
-            df = read_if_exists(spark, f"{out_dir}/{EMPTY}/{name}")
-        if df is None:
-            return None
-        return df.drop("epoch", "batch_id")
-
-    total = whole_amount(F.col("totalAmount"), F.col("otherAmount")).alias("totalAmount")
-    out: dict[str, DataFrame] = {}
-    for name in ("quarantine", "dead_letter", "unified", "card", "gpay", "late", "routes"):
-        df = load(name)
-        if df is not None:
-            out[name] = df
-    totals = current_aggregate(spark, out_dir, "totals")
-    if totals is not None:
-        out["totals"] = totals.select("paymentMethod", total)
-    counts = current_aggregate(spark, out_dir, "counts")
-    if counts is not None:
-        out["counts"] = counts.select(
-            "paymentMethod", "windowStart",
-            plus_seconds(F.col("windowStart"), WINDOW_SECONDS).alias("windowEnd"),
-            F.col("txCount").cast("bigint"))
-    users = current_aggregate(spark, out_dir, "user_totals")
-    if users is not None:
-        out["user_totals"] = users.select("userId", "paymentMethod", F.col("txCount").cast("bigint"), total)
-    fails = current_aggregate(spark, out_dir, "failure_counts")
-    if fails is not None:
-        out["failure_rate"] = fails.select(
-            "paymentMethod", "windowStart", F.col("failed").cast("bigint"),
-            F.col("accepted").cast("bigint"),
-            (F.col("failed") / (F.col("failed") + F.col("accepted"))).alias("failedShare"))
-    sketches = current_aggregate(spark, out_dir, "user_sketches")
-    if sketches is not None:
-        out["approx_users"] = sketches.select(
-            "paymentMethod", "windowStart",
-            F.hll_sketch_estimate("sketch").cast("double").alias("approxUsers"))
+    out = {}
+    for name, schema in ROW_OUTPUTS.items():
+        rows = read_if_exists(spark, f"{out_dir}/{name}", schema)
+        if rows is not None:
+            out[name] = rows.drop("batch_id")
+    minutes = read_current(spark, f"{out_dir}/minutes", MINUTE_SCHEMA)
+    if minutes is not None:
+        out["totals"] = totals_of(minutes)
+        out["counts"] = counts_of(minutes)
+        out["failure_rate"] = failure_share(minutes.groupBy("paymentMethod", "windowStart").agg(
+            F.sum("failed").alias("failed"), F.sum("accepted").alias("accepted")))
+    if "unified" in out:
+        out["user_totals"] = total_amount_by_user(out["unified"])
+        out["approx_users"] = approx_distinct_users(assign_record_time(out["unified"]))
     return out

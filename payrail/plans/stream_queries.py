@@ -13,7 +13,9 @@ from payrail.config import new_work_dir, prepare_session
 from payrail.plans.live_lookups import answer_requests
 from payrail.plans.routing_job import read_outputs, run_routing_job
 from payrail.sources.feeds import CARD_TABLE, WALLET_TABLE, feed_path, stream_path
-from payrail.streaming.job import read_watermark_counts, run_stream_job, start_watermark_counts
+from payrail.streaming.backlog import batch_report, catch_up
+from payrail.streaming.job import (read_watermark_counts, run_distinct_users, run_stream_job, run_user_totals,
+                                   start_watermark_counts)
 
 
 def payment_routing_job(spark: SparkSession, root: str) -> DataFrame:
@@ -35,6 +37,12 @@ def _stream_outputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return read_outputs(spark, _run_stream(spark, root))
 
 
+def _run_aggregate(spark: SparkSession, root: str, run) -> DataFrame:
+    prepare_session(spark)
+    work = new_work_dir(spark, run.__name__)
+    return run(spark, stream_path(root, CARD_TABLE), stream_path(root, WALLET_TABLE), f"{work}/table", f"{work}/checkpoint")
+
+
 def live_lookup_job(spark: SparkSession, root: str) -> DataFrame:
     """Both request tables answered from the totals and counts that the stream keeps."""
     requests = [spark.read.parquet(feed_path(root, name)) for name in ("total_requests", "count_requests")]
@@ -47,13 +55,20 @@ def unsequenced_stream_job(spark: SparkSession, root: str) -> DataFrame:
         "paymentMethod", "windowStart", "txCount")
 
 
+def backlog_catchup_job(spark: SparkSession, root: str, max_records: int | None = None) -> DataFrame:
+    """Route both feeds in bounded batches in arrival order, as after an outage; a row per batch."""
+    work = new_work_dir(spark, "backlog")
+    catch_up(spark, feed_path(root, CARD_TABLE), feed_path(root, WALLET_TABLE), f"{work}/out", f"{work}/checkpoint", max_records)
+    return batch_report(spark, f"{work}/out")
+
+
 def payment_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the stream job over both feeds; seq, source, route, late for every feed row."""
     return _stream_outputs(spark, root)["routes"]
 
 
 def stream_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Per-method accepted totals kept by the stream job (sum of per-batch deltas)."""
+    """Per-method accepted totals kept by the stream job."""
     return _stream_outputs(spark, root)["totals"]
 
 
@@ -83,8 +98,8 @@ def stream_late_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_user_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted spend and row count per user and method kept by the stream job."""
-    return _stream_outputs(spark, root)["user_totals"]
+    """Accepted spend and row count per user and method, kept by a streaming aggregation."""
+    return _run_aggregate(spark, root, run_user_totals)
 
 
 def stream_failure_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -93,8 +108,8 @@ def stream_failure_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct users per method and minute, merged from per-batch HLL sketches."""
-    return _stream_outputs(spark, root)["approx_users"]
+    """Estimated distinct users per method and minute, kept by a streaming aggregation."""
+    return _run_aggregate(spark, root, run_distinct_users)
 
 
 def stream_counts_watermark(spark: SparkSession, root: str) -> DataFrame:
@@ -112,16 +127,17 @@ def stream_counts_watermark(spark: SparkSession, root: str) -> DataFrame:
 def stream_totals_by_batch(spark: SparkSession, root: str) -> DataFrame:
     """Per method, the accepted total as it stood after each micro-batch of a stream run.
 
-    Read from the per-batch total deltas: a running sum over batch ids per
-    method (a table of batches x methods).  The last batch's values equal the
-    batch totals; earlier rows show how the totals grew, for auditing a run.
+    A running sum over the batches of what each added.  The last batch's values equal
+    the batch totals; earlier rows show how the totals grew, for auditing a run.
     """
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
-    from payrail.functions.money import whole_amount
+    from payrail.functions.money import part_value, whole_amount
 
-    deltas = spark.read.parquet(f"{_run_stream(spark, root)}/totals").drop("epoch")
+    size, part = F.col("amountRange"), F.col("amountPart")
+    changes = (spark.read.parquet(f"{_run_stream(spark, root)}/changes").groupBy("batch_id", "paymentMethod")
+               .agg(F.sum(F.when(size.isNull(), part)).alias("_exact"), F.sum(part_value(size, part)).alias("_other")))
     upto = Window.partitionBy("paymentMethod").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    return deltas.select("batch_id", "paymentMethod",
-                         whole_amount(F.sum("totalAmount").over(upto), F.sum("otherAmount").over(upto)).alias("totalAmount"))
+    return changes.select("batch_id", "paymentMethod",
+                          whole_amount(F.sum("_exact").over(upto), F.sum("_other").over(upto)).alias("totalAmount"))

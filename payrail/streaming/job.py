@@ -1,23 +1,22 @@
-"""The routing job as one resumable Structured Streaming query.
+"""The routing job as resumable Structured Streaming queries.
 
 Both feeds are read as streams with the fixed envelope schema and unioned; each
 micro-batch goes through the same routine as the batch job
 (payrail.plans.routing_job.process_routed) inside ``foreachBatch``:
 
-* outputs are partitioned by ``epoch`` and ``batch_id`` and written with
-  dynamic partition overwrite, so a batch replayed after a failure replaces
-  its own rows and nothing is written twice;
-* aggregates are written as per-batch deltas, read as their sums;
-* every ``compact_every`` batches the deltas are folded into a snapshot, and
-  readers take the latest snapshot plus later deltas;
+* outputs are partitioned by ``batch_id`` and written with dynamic partition overwrite,
+  so a batch replayed after a failure replaces its own rows and nothing is written twice;
 * the lateness clock (largest accepted record time so far) is kept in a small
   state table, one row per batch id.  Batch N reads the clock written by batch
   N - 1, so a replay sees the same clock.  Micro-batches must arrive in seq
   order.
 
+What each batch adds to the minutes is the input of a second query, an aggregation whose
+sums Spark keeps in its state store.  It writes the current minutes, from which totals and
+per-minute counts are read, as a plain table after each of its batches.
+
 Progress (source offsets and committed batch ids) lives in the checkpoint
-folder; restarting the query with the same folders resumes after the last
-committed batch.
+folder; restarting with the same folders resumes after the last committed batch.
 """
 
 from __future__ import annotations
@@ -28,10 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payrail.config import prepare_session
+from payrail.functions.money import EXACT, amount_part, amount_range, total_of_parts
 from payrail.operators import decode as D
 from payrail.operators.routing import is_failed
-from payrail.plans.routing_job import compact_aggregates, process_routed, routed_rows
+from payrail.operators.sketches import approx_distinct_users
+from payrail.operators.windows import assign_record_time
+from payrail.plans.routing_job import MINUTE_KEYS, MINUTE_SCHEMA, MINUTE_SUMS, process_routed, routed_rows
 from payrail.schemas import LABEL_OK
+from payrail.sinks.outputs import read_current, write_current, write_table
 from payrail.sources.feeds import read_feed_stream
 
 CLOCK_TABLE = "_clock"
@@ -73,14 +76,10 @@ def publish_to_topics(routed: DataFrame, bootstrap_servers: str) -> None:
     write_kafka(routed.where(route == ROUTE_GPAY), bootstrap_servers, TOPIC_GPAY_OUT)
 
 
-def make_batch_writer(out_dir: str, compact_every: int = 100, kafka_bootstrap: str | None = None,
-                      sequenced: bool = True):
+def make_batch_writer(out_dir: str, kafka_bootstrap: str | None = None, sequenced: bool = True):
     """The foreachBatch function writing one micro-batch's outputs.
 
-    Every ``compact_every`` batches the aggregate deltas are folded into a
-    snapshot, so readers of a long-running job scan a bounded number of deltas.
-    With ``kafka_bootstrap`` the routed rows are also published to the output
-    topics.
+    With ``kafka_bootstrap`` the routed rows are also published to the output topics.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -90,11 +89,8 @@ def make_batch_writer(out_dir: str, compact_every: int = 100, kafka_bootstrap: s
         try:
             clock = _clock_before(spark, out_dir, batch_id)
             new_clock = process_routed(routed, out_dir, batch_id=batch_id, clock=clock, sequenced=sequenced)
-            (spark.createDataFrame([(batch_id, new_clock)], "batch_id bigint, clock bigint")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(f"{out_dir}/{CLOCK_TABLE}"))
-            if compact_every and (batch_id + 1) % compact_every == 0:
-                compact_aggregates(spark, out_dir, batch_id)
+            write_table(spark.createDataFrame([(batch_id, new_clock)], "batch_id bigint, clock bigint"),
+                        f"{out_dir}/{CLOCK_TABLE}", ["batch_id"])
             if kafka_bootstrap:
                 publish_to_topics(routed, kafka_bootstrap)
         finally:
@@ -103,47 +99,72 @@ def make_batch_writer(out_dir: str, compact_every: int = 100, kafka_bootstrap: s
     return write_batch
 
 
+def _started(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def finish(query: StreamingQuery) -> None:
+    """Wait until the query ends; raise what stopped it."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def keep_current(rows: DataFrame, path: str, checkpoint_dir: str, available_now: bool = True,
+                 processing_time: str | None = None) -> StreamingQuery:
+    """Write the result of a streaming aggregation to ``path`` after each batch, whole."""
+    prepare_session(rows.sparkSession)
+    writer = (rows.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(lambda batch, batch_id: write_current(batch, path, batch_id)))
+    return _started(writer, available_now, processing_time)
+
+
+def start_minutes(spark: SparkSession, out_dir: str, checkpoint_dir: str, available_now: bool = True,
+                  processing_time: str | None = None) -> StreamingQuery:
+    """Keep the minutes current from what the batches of a stream job add to them."""
+    changes = f"{out_dir}/changes"
+    # The stream needs the folder before the first batch has written to it.
+    spark.createDataFrame([], f"{MINUTE_SCHEMA}, batch_id int").write.mode("append").partitionBy("batch_id").parquet(changes)
+    minutes = (spark.readStream.schema(MINUTE_SCHEMA).parquet(changes).groupBy(*MINUTE_KEYS)
+               .agg(*[F.sum(c).cast(kind).alias(c) for c, kind in zip(MINUTE_SUMS, ["bigint"] * 3 + [EXACT])]))
+    return keep_current(minutes, f"{out_dir}/minutes", f"{checkpoint_dir}/minutes", available_now, processing_time)
+
+
 def start_stream_job(spark: SparkSession, card_path: str, wallet_path: str, out_dir: str,
                      checkpoint_dir: str, available_now: bool = True,
                      max_files_per_trigger: int | None = None,
-                     processing_time: str | None = None, compact_every: int = 100,
-                     sequenced: bool = True) -> StreamingQuery:
-    """Start the stream job over two landing folders (or globs) of feed files.
+                     processing_time: str | None = None, sequenced: bool = True) -> StreamingQuery:
+    """Start routing over two landing folders (or globs) of feed files.
 
     With ``sequenced`` unset, seq is not read: a row is late when an earlier batch had
-    a payment at or past its window's end.
+    a payment at or past its window's end.  ``start_minutes`` keeps totals and counts.
     """
     prepare_session(spark)
     card = read_feed_stream(spark, card_path, max_files_per_trigger)
     wallet = read_feed_stream(spark, wallet_path, max_files_per_trigger)
     if not sequenced:
         card, wallet = (feed.withColumn("seq", F.lit(None).cast("bigint")) for feed in (card, wallet))
-    stream = classified_stream(card, wallet)
-    writer = (stream.writeStream.foreachBatch(make_batch_writer(out_dir, compact_every, sequenced=sequenced))
+    writer = (classified_stream(card, wallet).writeStream.foreachBatch(make_batch_writer(out_dir, sequenced=sequenced))
               .option("checkpointLocation", checkpoint_dir))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return _started(writer, available_now, processing_time)
 
 
 def run_stream_job(spark: SparkSession, card_path: str, wallet_path: str, out_dir: str,
                    checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                   compact_every: int = 100, sequenced: bool = True) -> None:
+                   sequenced: bool = True) -> None:
     """Process everything available now, then stop (resumable with the same folders)."""
-    q = start_stream_job(spark, card_path, wallet_path, out_dir, checkpoint_dir,
-                         available_now=True, max_files_per_trigger=max_files_per_trigger,
-                         compact_every=compact_every, sequenced=sequenced)
-    q.awaitTermination()
-    exc = q.exception()
-    if exc is not None:
-        raise exc
+    finish(start_stream_job(spark, card_path, wallet_path, out_dir, checkpoint_dir,
+                            max_files_per_trigger=max_files_per_trigger, sequenced=sequenced))
+    finish(start_minutes(spark, out_dir, checkpoint_dir))
 
 
 def start_kafka_stream_job(spark: SparkSession, bootstrap_servers: str, out_dir: str,
                            checkpoint_dir: str, publish: bool = True,
-                           processing_time: str = "30 seconds", compact_every: int = 100,
+                           processing_time: str = "30 seconds",
                            sequenced: bool = False, max_offsets_per_trigger: int = 10_000_000) -> StreamingQuery:
     """The stream job over the two input topics, optionally publishing the output
     topics as well as writing the Parquet outputs.
@@ -158,12 +179,36 @@ def start_kafka_stream_job(spark: SparkSession, bootstrap_servers: str, out_dir:
     prepare_session(spark)
     card = read_kafka_feed(spark, bootstrap_servers, TOPIC_CARD, max_offsets_per_trigger=max_offsets_per_trigger)
     wallet = read_kafka_feed(spark, bootstrap_servers, TOPIC_GPAY, max_offsets_per_trigger=max_offsets_per_trigger)
-    writer = make_batch_writer(out_dir, compact_every, bootstrap_servers if publish else None, sequenced)
+    writer = make_batch_writer(out_dir, bootstrap_servers if publish else None, sequenced)
     return (classified_stream(card, wallet).writeStream.foreachBatch(writer)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(processingTime=processing_time).start())
 
 
+def _accepted_stream(spark: SparkSession, card_path: str, wallet_path: str) -> DataFrame:
+    feeds = [read_feed_stream(spark, path) for path in (card_path, wallet_path)]
+    return classified_stream(*feeds).where((F.col("label") == LABEL_OK) & ~is_failed())
+
+
+def run_user_totals(spark: SparkSession, card_path: str, wallet_path: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Keep accepted spend and payments per user and method current; return the table."""
+    amount = F.col("amount")
+    sums = (_accepted_stream(spark, card_path, wallet_path)
+            .groupBy("userId", "paymentMethod", amount_range(amount).alias("amountRange"))
+            .agg(F.count(F.lit(1)).alias("payments"), F.sum(amount_part(amount)).cast(EXACT).alias("amountPart")))
+    finish(keep_current(sums, out_dir, checkpoint_dir))
+    current = read_current(spark, out_dir, f"userId string, paymentMethod string, amountRange int, payments bigint, amountPart {EXACT}")
+    return current.groupBy("userId", "paymentMethod").agg(
+        F.sum("payments").alias("txCount"), total_of_parts(F.col("amountRange"), F.col("amountPart")).alias("totalAmount"))
+
+
+def run_distinct_users(spark: SparkSession, card_path: str, wallet_path: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Keep estimated distinct users per method and minute current; return the table."""
+    users = approx_distinct_users(assign_record_time(_accepted_stream(spark, card_path, wallet_path)))
+    finish(keep_current(users, out_dir, checkpoint_dir))
+    return read_current(spark, out_dir, "paymentMethod string, windowStart timestamp, approxUsers double")
+
+
 def start_watermark_counts(spark: SparkSession, card_path: str, wallet_path: str, out_dir: str,
                            checkpoint_dir: str, delay: str = "0 seconds",
                            available_now: bool = True) -> StreamingQuery:
@@ -172,11 +217,7 @@ def start_watermark_counts(spark: SparkSession, card_path: str, wallet_path: str
     store.  Update mode emits every changed window; each batch's updates are
     written under its batch id and the latest value per window wins."""
     prepare_session(spark)
-    card = read_feed_stream(spark, card_path)
-    wallet = read_feed_stream(spark, wallet_path)
-    accepted = (classified_stream(card, wallet)
-                .where((F.col("label") == LABEL_OK) & ~is_failed()))
-    counts = (accepted.withWatermark("record_ts", delay)
+    counts = (_accepted_stream(spark, card_path, wallet_path).withWatermark("record_ts", delay)
               .groupBy("paymentMethod", F.window("record_ts", "1 minute").alias("w"))
               .agg(F.count(F.lit(1)).alias("txCount"))
               .select("paymentMethod", F.col("w.start").alias("windowStart"),

@@ -59,7 +59,7 @@ def streamed(spark, tmp_path_factory, request):
     # First run: two chunks, one file per trigger.
     for i in range(2):
         release(chunks[i], (card_dir, gpay_dir), stamp + i)
-    run_stream_job(spark, card_dir, gpay_dir, out, ckpt, max_files_per_trigger=1, compact_every=2)
+    run_stream_job(spark, card_dir, gpay_dir, out, ckpt, max_files_per_trigger=1)
     # Replay: forget the last committed batch, as if the job died after writing it.
     commits = os.path.join(ckpt, "commits")
     last = max(int(n) for n in os.listdir(commits) if n.isdigit())
@@ -69,7 +69,7 @@ def streamed(spark, tmp_path_factory, request):
     # Restart with the remaining chunks, processed together in larger batches.
     for i in range(2, CHUNKS):
         release(chunks[i], (card_dir, gpay_dir), stamp + i)
-    run_stream_job(spark, card_dir, gpay_dir, out, ckpt, max_files_per_trigger=2, compact_every=2)
+    run_stream_job(spark, card_dir, gpay_dir, out, ckpt, max_files_per_trigger=2)
     return root, read_outputs(spark, out)
 
 
@@ -95,6 +95,23 @@ def test_stream_output_equals_batch(spark, streamed, output):
     assert not problem, problem
 
 
+def test_replayed_changes_count_once(spark, scratch_dir):
+    """The job dies after a batch was aggregated but before it was committed."""
+    root = os.path.join(data_dir(), "sf0.001")
+    card, wallet, chunks = stage_chunks(root, scratch_dir, 2)
+    out, checkpoint = f"{scratch_dir}/out", f"{scratch_dir}/checkpoint"
+    for i, files in enumerate(chunks):
+        release(files, (card, wallet), 1_000_000 + i)
+        run_stream_job(spark, card, wallet, out, checkpoint)
+        for commits in (f"{checkpoint}/commits", f"{checkpoint}/minutes/commits"):
+            os.remove(f"{commits}/{i}")
+            os.remove(f"{commits}/.{i}.crc")
+    run_stream_job(spark, card, wallet, out, checkpoint)
+    outputs = read_outputs(spark, out)
+    assert not diff(outputs["totals"].collect(), Q.total_amount_by_method(spark, root).collect())
+    assert not diff(outputs["counts"].collect(), Q.tx_count_per_minute(spark, root).collect())
+
+
 def test_stream_late_rows_equal_batch(spark, streamed):
     root, outputs = streamed
     late = {(r.seq, r.paymentMethod) for r in outputs["late"].collect()}
