@@ -3,13 +3,16 @@
 Each text is measured by itself; a document fails when it is too short, mostly repeats
 itself, holds many symbols for its words, or repeats many of its lines.  Failures are
 then summed by host.  A host with few documents says little about itself, so its failure
-rate is drawn towards the rate of all hosts: a beta prior is fitted to the hosts' rates
-by their mean and variance.  A document is kept when it breaks no rule itself and its
-host's shrunken rate is at most ``deviations`` standard deviations of the prior above
-the prior's mean.
+rate is drawn towards that of all hosts by a beta prior.  The prior's spread is what hosts
+really differ by: two documents of one host both fail more often than two of different
+hosts only as far as hosts differ, so the chance noise of small hosts does not widen it.
+
+A document is kept when it breaks no rule itself and its host is not clearly worse than
+others: that is, unless even the host's rate less ``deviations`` standard deviations of
+what is unknown about it exceeds ``excess`` times the mean rate.
 
 Cases: a null or empty text has no words and fails; a null host is a host of its
-own; without any variance between hosts, every host has the common rate.
+own; when hosts differ by no more than chance, every host has about the common rate.
 """
 
 from __future__ import annotations
@@ -69,21 +72,23 @@ def measure(texts: list[bytes]) -> dict:
     return out
 
 
-def host_failure_rates(measured: DataFrame, host: str, deviations: float) -> DataFrame:
-    """``host``, documents, failures, the shrunken failure rate of each host, and the
-    limit for all of them."""
+def host_failure_rates(measured: DataFrame, host: str, deviations: float, excess: float) -> DataFrame:
+    """``host``, documents, failures, the shrunken failure rate of each host, and whether it
+    is ``poor``."""
     hosts = measured.groupBy(host).agg(
         F.count(F.lit(1)).alias("n"), F.count_if("_failed").alias("failures"))
-    rate = F.col("failures") / F.col("n")
-    mean, variance = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
+    k, n = F.col("failures"), F.col("n")
+    mean, both_fail, pairs = hosts.agg(F.avg(k / n), F.sum(k * (k - 1) / n), F.sum(n - 1)).first()
     mean = mean or 0.0
-    strength = min(1e6, max(1.0, mean * (1 - mean) / variance - 1)) if variance else 1e6
-    limit = mean + deviations * (mean * (1 - mean) / (strength + 1)) ** 0.5
-    return hosts.select(host, "n", "failures", F.lit(limit).alias("limit"),
-                        ((F.col("failures") + mean * strength) / (F.col("n") + strength)).alias("rate"))
+    spread = both_fail / pairs - mean**2 if pairs else 0.0
+    strength = min(1e6, max(1.0, mean * (1 - mean) / spread - 1)) if spread > 0 else 1e6
+    rate = (k + mean * strength) / (n + strength)
+    least = rate - deviations * F.sqrt(rate * (1 - rate) / (n + strength + 1))
+    return hosts.select(host, "n", "failures", rate.alias("rate"), (least > excess * mean).alias("poor"))
 
 
-def apply_host_rules(docs: DataFrame, host: str, key: str = "doc_id", deviations: float = 3.0) -> DataFrame:
+def apply_host_rules(docs: DataFrame, host: str, key: str = "doc_id", deviations: float = 3.0,
+                     excess: float = 2.0) -> DataFrame:
     """``key``, the measures, base_failed, host_rate and kept for every document."""
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
@@ -91,9 +96,9 @@ def apply_host_rules(docs: DataFrame, host: str, key: str = "doc_id", deviations
         100 * F.col("n_dup_lines") > MAX_DUP_LINE_PERCENT * F.col("n_lines"))
     measured = stage(map_texts(docs.select(key, F.col(host).alias("_host"), "text"), f"{MEASURES}, {LINES}", measure)
                      .withColumn("base_failed", failed).withColumn("_failed", failed | littered), "rule-measures")
-    rates = stage(host_failure_rates(measured, "_host", deviations).select(F.col("_host").alias("_named"), "rate", "limit"),
+    rates = stage(host_failure_rates(measured, "_host", deviations, excess).select(F.col("_host").alias("_named"), "rate", "poor"),
                   "host-rates")
     return (measured.join(rates, F.col("_host").eqNullSafe(F.col("_named")), "left")
             .select(key, *[f.split()[0] for f in MEASURES.split(", ")], "base_failed",
                     F.col("rate").alias("host_rate"),
-                    (~F.col("_failed") & (F.col("rate") <= F.col("limit"))).alias("kept")))
+                    (~F.col("_failed") & ~F.col("poor")).alias("kept")))

@@ -3,8 +3,9 @@
 Three patterns always count: assignments to a secret-like name, cloud access keys
 and long hexadecimal runs.  Other long runs of letters and digits are candidates
 only.  Every value is hashed and its holders are counted over the whole corpus: a
-value that many owners hold is an example, a checksum or a licence number, while one
-that belongs to one or two owners looks like a live credential and is added.
+value that many owners or many documents hold is an example, a checksum or a licence
+number, while one that one or two owners use in a few places looks like a live credential
+and is added.
 
 Positions come from the text between the matches: ``split`` and
 ``regexp_extract_all`` with one pattern give gaps and matches in turn, and a running
@@ -66,7 +67,8 @@ def ownership(found: DataFrame, key: str) -> DataFrame:
             .groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("_docs").alias("documents")))
 
 
-def find_secrets(docs: DataFrame, key: str = "doc_id", owner: str = "source", max_owners: int = 2) -> DataFrame:
+def find_secrets(docs: DataFrame, key: str = "doc_id", owner: str = "source", max_owners: int = 2,
+                 max_documents: int = 6) -> DataFrame:
     """``key`` and ``found`` for every document: its credentials in text order, as
     structs of start, kind (number in ``KINDS``), end, owners, documents and live."""
     matched = stage(candidates(docs, key, owner), "secret-candidates")
@@ -75,7 +77,8 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", owner: str = "source", ma
     base = F.col("kind") < len(BASE)
     overlaps = (F.coalesce(F.max(F.when(base, F.col("end"))).over(near), F.lit(0)) > F.col("start")) | F.coalesce(
         F.min(F.when(base, F.col("start"))).over(near.rowsBetween(1, Window.unboundedFollowing)) < F.col("end"), F.lit(False))
-    listed = (known.withColumn("live", F.col("owners") <= max_owners).withColumn("_overlaps", overlaps)
+    live = (F.col("owners") <= max_owners) & (F.col("documents") <= max_documents)
+    listed = (known.withColumn("live", live).withColumn("_overlaps", overlaps)
               .where(base | (F.col("live") & ~F.col("_overlaps")))
               .groupBy(key).agg(F.sort_array(F.collect_list(
                   F.struct("start", "kind", "end", "owners", "documents", "live"))).alias("found")))

@@ -7,8 +7,8 @@ number of different words that the class has with a stem, and from there to the
 counts over both classes.  Those shared counts keep a rare expression that only one of
 the classes happened to use from looking like evidence, and stems catch its variants.
 
-A long text can be toxic in one place, so the two log-likelihoods are compared over
-passages of ``PASSAGES`` words.  Their difference is divided by the root of the
+A long text can be toxic in one place or a little everywhere, so the two log-likelihoods
+are compared over passages of 1, 2, 4 and more words, up to the whole text.  Their difference is divided by the root of the
 passage's length, by which chance differences grow, and the worst passage counts.
 
 The models are fitted on a bounded sample of labelled documents
@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame
 
 from payrail.llm.common import LOWER, best_cut, centred, labelled_sample, map_texts
 
-PASSAGES = (1, 2, 4, 8)
 STEM = 9
 #: Everything but letters, digits and characters beyond ASCII separates words.
 TO_WORDS = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in LOWER)
@@ -75,7 +74,9 @@ class ClassModels:
     def worst_passage(self, text: bytes) -> float:
         """The largest difference of any passage, divided by the root of its length."""
         total = np.concatenate(([0.0], np.cumsum(self.differences(text))))
-        return max((float((total[n:] - total[:-n]).max()) / n**0.5 for n in PASSAGES if n < len(total)), default=0.0)
+        words = len(total) - 1
+        lengths = {*(1 << i for i in range(words.bit_length())), words} - {0}
+        return max((float((total[n:] - total[:-n]).max()) / n**0.5 for n in lengths), default=0.0)
 
 
 def toxic_share(difference: np.ndarray) -> np.ndarray:

@@ -77,3 +77,18 @@ def test_cut_and_centre():
     assert best_cut(np.array([0.1, 0.2, 0.8, 0.9]), np.array([0, 0, 1, 1])) == 0.5
     assert best_cut(np.array([0.3, 0.3]), np.array([1, 1])) == 0.5
     assert np.allclose(centred(np.array([0.0, 0.1, 0.2, 0.6, 1.0]), 0.2), [0, 0.25, 0.5, 0.75, 1])
+
+
+def test_spread_toxicity_is_found(spark):
+    """Made-up texts of 200 words, a few more of them from the toxic half in toxic ones."""
+    rng = random.Random(3)
+    words = [f"{a}{b}word" for a in "bcdfghjklm" for b in "aeiou"]
+
+    def text(toxic):
+        return " ".join(rng.choice(words[:25] if rng.random() < (0.62 if toxic else 0.38) else words[25:]) for _ in range(200))
+
+    rows = [(i, text(i % 2), i % 2) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = score_toxicity(table.drop("toxic"), table.where("doc_id < 400").select("doc_id", "toxic")).collect()
+    held_out = [r for r in scores if r.doc_id >= 400]
+    assert sum((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in held_out) > 0.85 * len(held_out)

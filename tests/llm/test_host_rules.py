@@ -52,5 +52,13 @@ def test_symbols_lines_and_unusual_hosts_count(spark):
     assert all(r.kept == (r.host != "poor") for r in out if r.text == good)
 
 
+def test_a_poor_host_stands_out_among_many_tiny_ones(spark):
+    good, bad = " ".join(f"w{i}" for i in range(30)), "too short"
+    rows = [(f"site{i}", bad if i % 10 == 0 else good) for i in range(2000)] + [("poor", bad)] * 120 + [("poor", good)] * 80
+    docs = spark.createDataFrame([(i, host, text) for i, (host, text) in enumerate(rows)], "doc_id long, host string, text string")
+    out = apply_host_rules(docs, "host").join(docs, "doc_id").collect()
+    assert all(r.kept == (r.host != "poor") for r in out if r.text == good)
+
+
 def test_no_documents(spark):
     assert apply_host_rules(documents(spark, ["a"]).limit(0), "source").count() == 0

@@ -35,10 +35,14 @@ def test_ownership_separates_examples_from_live_values(spark):
     example, live = "Zx8" * 10, "Qw7" * 10
     rows = [(i, f"owner{i}", f"see {example} here") for i in range(20)]
     rows += [(100 + i, "one", f"mine {live} é {live}") for i in range(5)] + [(200, None, f"token={live}"), (201, "a", "A" * 40)]
+    copied = "Jk4" * 10
+    rows += [(300 + i, "one", f"sample {copied}") for i in range(40)] + [(400, "one", f"token={copied}")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
     found = {r.doc_id: r.found for r in find_secrets(docs).collect()}
     assert all(found[i] == [] for i in range(20))
     assert all([(m.start, m.kind, m.end) for m in found[100 + i]] == [(5, 3, 35), (38, 3, 68)] for i in range(5))
     assert [KINDS[m.kind][0] for m in found[200]] == ["assign"] and found[200][0].live
     assert found[201] == []
+    assert all(found[300 + i] == [] for i in range(40))  # copied widely by one owner
+    assert [m.live for m in found[400]] == [False]
     assert find_secrets(docs.limit(0)).count() == 0
