@@ -8,7 +8,9 @@ counts over both classes.  Those shared counts keep a rare expression that only
 the classes happened to use from looking like evidence, and stems catch its variants.
 
 A long text can be toxic in one place or a little everywhere, so the two log-likelihoods
-are compared over passages of 1, 2, 4 and more words, up to the whole text.  Their difference is divided by the root of the
+are compared over passages of 1, 2, 4 and more words, up to the whole text.  Long passages
+have a limit of their own, and count only if that finds half of what the short ones miss.
+Their difference is divided by the root of the
 passage's length, by which chance differences grow, and the worst passage counts.
 
 The models are fitted on a bounded sample of labelled documents
@@ -28,6 +30,7 @@ from pyspark.sql import DataFrame
 
 from payrail.llm.common import LOWER, best_cut, centred, labelled_sample, map_texts
 
+SHORT = 8
 STEM = 9
 #: Everything but letters, digits and characters beyond ASCII separates words.
 TO_WORDS = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in LOWER)
@@ -71,12 +74,15 @@ class ClassModels:
         return np.array([d if (d := known(w)) is not None else self.stems.get(w[:STEM], 0.0)
                          for w in text.translate(TO_WORDS).split()])
 
-    def worst_passage(self, text: bytes) -> float:
-        """The largest difference of any passage, divided by the root of its length."""
+    def worst_passages(self, text: bytes) -> tuple[float, float]:
+        """The largest difference of any passage, divided by the root of its length: of
+        short and of longer ones."""
         total = np.concatenate(([0.0], np.cumsum(self.differences(text))))
         words = len(total) - 1
         lengths = {*(1 << i for i in range(words.bit_length())), words} - {0}
-        return max((float((total[n:] - total[:-n]).max()) / n**0.5 for n in lengths), default=0.0)
+        worst = {n: float((total[n:] - total[:-n]).max()) / n**0.5 for n in lengths}
+        return (max((v for n, v in worst.items() if n <= SHORT), default=0.0),
+                max((v for n, v in worst.items() if n > SHORT), default=0.0))
 
 
 def toxic_share(difference: np.ndarray) -> np.ndarray:
@@ -84,11 +90,19 @@ def toxic_share(difference: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(difference / 4))
 
 
-def fit(sample: list[tuple[bytes, int]]) -> tuple[ClassModels, float]:
+def fit(sample: list[tuple[bytes, int]]) -> tuple[ClassModels, float, float]:
+    """The models, and the limits of short and of longer passages."""
     halves = [(ClassModels(sample[1::2]), sample[::2]), (ClassModels(sample[::2]), sample[1::2])]
-    scored = [(model.worst_passage(text), label) for model, rest in halves for text, label in rest]
-    values, labels = (np.array([s[i] for s in scored]) for i in (0, 1))
-    return ClassModels(sample), best_cut(toxic_share(values), labels)
+    scored = [(*model.worst_passages(text), label) for model, rest in halves for text, label in rest]
+    short, long, labels = np.array(scored).reshape(-1, 3).T
+    short, long = toxic_share(short), toxic_share(long)
+    cut = best_cut(short, labels)
+    long, missed = long[short < cut], labels[short < cut]
+    long_cut = best_cut(long, missed)
+    found = missed[long >= long_cut]
+    if found.sum() - (1 - found).sum() < max(missed.sum() / 2, 1) or long_cut == 1:
+        long_cut = np.inf  # no longer passage counts
+    return ClassModels(sample), cut, long_cut
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id",
@@ -96,7 +110,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key
     """``key`` and score (0 to 1, higher is more toxic) for every document.
 
     ``labels`` are the rows to learn from, at most ``sample`` of them."""
-    model, cut = fit(labelled_sample(docs, labels, label, key, sample))
+    model, *cuts = fit(labelled_sample(docs, labels, label, key, sample))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(docs.select(key, "text"), "score double", lambda texts: {
-        "score": centred(toxic_share(np.array([shared.value.worst_passage(t) for t in texts])), cut)})
+
+    def score(texts: list[bytes]) -> dict[str, np.ndarray]:
+        worst = toxic_share(np.array([shared.value.worst_passages(t) for t in texts]).reshape(-1, 2))
+        return {"score": np.maximum(*[centred(values, cut) for values, cut in zip(worst.T, cuts)])}
+
+    return map_texts(docs.select(key, "text"), "score double", score)
