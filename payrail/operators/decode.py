@@ -69,8 +69,8 @@ def _decode(envelope: DataFrame, source: str) -> DataFrame:
             .select(*cols))
 
 
-def normalize(decoded: DataFrame, source: str) -> DataFrame:
-    """Map decoded rows of one feed to the unified schema.
+def normalize(decoded: DataFrame, source: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Map decoded rows of one feed to the unified schema, with the columns to ``keep``.
 
     paymentMethod is the feed's method; paymentReference and paymentDetail come
     from the feed's reference fields.  Nothing is filtered or rewritten.
@@ -78,7 +78,7 @@ def normalize(decoded: DataFrame, source: str) -> DataFrame:
     ref, detail = _REFERENCE[source]
     extra = [c for c in ("source", "label", "value", "topic_partition") if c in decoded.columns]
     return decoded.select(
-        *extra,
+        *extra, *keep,
         "seq", "key", "record_ts", "transactionId", "userId", "amount", "status",
         F.lit(_METHOD[source]).alias("paymentMethod"),
         F.col(ref).alias("paymentReference"),
@@ -100,13 +100,13 @@ def merge_transactions(card: DataFrame, wallet: DataFrame) -> DataFrame:
     return card.unionByName(wallet)
 
 
-def classified_rows(card_envelope: DataFrame, wallet_envelope: DataFrame) -> DataFrame:
-    """Every feed row of both feeds with source, label and unified columns.
+def classified_rows(card_envelope: DataFrame, wallet_envelope: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every feed row of both feeds with source, label, unified columns and those to ``keep``.
 
     The unified columns are only meaningful where ``label = 'ok'``.
     """
-    card = normalize(check_and_decode(card_envelope, SOURCE_CARD), SOURCE_CARD)
-    wallet = normalize(check_and_decode(wallet_envelope, SOURCE_GPAY), SOURCE_GPAY)
+    card = normalize(check_and_decode(card_envelope, SOURCE_CARD), SOURCE_CARD, keep)
+    wallet = normalize(check_and_decode(wallet_envelope, SOURCE_GPAY), SOURCE_GPAY, keep)
     return card.unionByName(wallet)
 
 

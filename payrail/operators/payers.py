@@ -107,3 +107,18 @@ def payer_velocity(payments: DataFrame, minutes: int = 10) -> DataFrame:
         answers = answers.join(others, ["paymentMethod", "seq"], "left")
     return answers.select("paymentMethod", "seq", "userId", "priorPayments", "priorFailed",
                           whole_amount(F.col("_exact"), F.col("_other")).alias("priorAmount"), "priorReferences")
+
+
+def double_charges(settled: DataFrame, minutes: int = 5) -> DataFrame:
+    """Payments that repeat the same user's last payment of the same amount, in either
+    method, at most ``minutes`` after it.
+
+    A user's payments are divided by amount, so even a very busy user is spread out.
+    """
+    before = Window.partitionBy("userId", "amount").orderBy("record_ts", "seq")
+    last = lambda column: F.lag(column).over(before)
+    gap = F.unix_micros("record_ts") - F.unix_micros("_time")
+    return (settled.where(F.col("userId").isNotNull() & (F.col("amount") > 0))
+            .withColumn("originalMethod", last("paymentMethod")).withColumn("originalSeq", last("seq"))
+            .withColumn("_time", last("record_ts")).where(gap <= minutes * 60_000_000)
+            .select("paymentMethod", "seq", "userId", "amount", "originalMethod", "originalSeq", (gap / 1000).alias("gapMs")))

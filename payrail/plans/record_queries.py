@@ -6,16 +6,19 @@ also reads record_producers, which tells who sent each record and when it was st
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrail.config import new_work_dir
 from payrail.operators import payers as P
+from payrail.operators.export import anonymous_payments
 from payrail.operators.ledger import LEDGER_COLUMNS, overcount_by_method as overcount, update_ledger
 from payrail.operators.producers import payload_field_drift as field_drift, producer_clock_report as clock_report
 from payrail.plans.base import Feeds
 from payrail.schemas import SOURCE_CARD, SOURCE_GPAY
-from payrail.sinks.outputs import read_if_exists, write_table
+from payrail.sinks.outputs import read_if_exists, write_and_read, write_table
 
 
 def transaction_ledger_job(spark: SparkSession, root: str, table: str | None = None,
@@ -67,3 +70,17 @@ def producer_clock_report(spark: SparkSession, root: str) -> DataFrame:
     """Late and lost payments per producer, and the losses that its clock caused."""
     feeds = Feeds(spark, root)
     return clock_report(feeds.flagged(), feeds.table("record_producers"))
+
+
+def double_charge_report(spark: SparkSession, root: str, minutes: int = 5) -> DataFrame:
+    """Payments that may have charged a user twice, next to the payment they repeat."""
+    return P.double_charges(transaction_ledger_job(spark, root).where("settled"), minutes)
+
+
+def analytics_export_job(spark: SparkSession, root: str, secret: bytes | None = None, table: str | None = None) -> DataFrame:
+    """Write accepted payments for analysts, with tokens in place of people.
+
+    Without a secret, the export has one of its own and cannot be joined with others.
+    """
+    rows = anonymous_payments(Feeds(spark, root).accepted(), secret or secrets.token_bytes(32))
+    return write_and_read(rows, table or new_work_dir(spark, "analytics"))

@@ -406,3 +406,19 @@ SELECT s.producer_id, count(*), count(*) FILTER (late), count(*) FILTER (s.lost)
        avg(epoch_us(record_ts) - epoch_us(appended_at)) / 1000,
        max(epoch_us(record_ts) - epoch_us(appended_at)) / 1000
 FROM sent s LEFT JOIN caused c ON c.producer_id IS NOT DISTINCT FROM s.producer_id GROUP BY s.producer_id""")
+
+DOUBLE_CHARGE_SQL = _with(f"""
+, settled AS (
+    SELECT * FROM (SELECT *, max(seq) OVER (
+            PARTITION BY paymentMethod, transactionId, CASE WHEN transactionId IS NULL THEN seq END) AS lastSeq
+        FROM {_RECORDS})
+    WHERE seq = lastSeq AND NOT failed AND userId IS NOT NULL AND amount > 0),
+pairs AS (
+    SELECT b.paymentMethod, b.seq, b.userId, b.amount, b.record_ts,
+           max(struct_pack(t := a.record_ts, seq := a.seq, method := a.paymentMethod)) AS original
+    FROM settled a JOIN settled b ON a.userId = b.userId AND a.amount = b.amount
+         AND (a.record_ts < b.record_ts OR (a.record_ts = b.record_ts AND a.seq < b.seq))
+    GROUP BY ALL)
+SELECT paymentMethod, seq, userId, amount, original.method, original.seq,
+       (epoch_us(record_ts) - epoch_us(original.t)) / 1000
+FROM pairs WHERE record_ts - original.t <= INTERVAL 5 MINUTE""")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payrail.operators.encode import encode_unified
+from payrail.operators.encode import output_records
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -74,10 +74,9 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     return read_table(df.sparkSession, path, df.schema)
 
 
-def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Write unified rows to a Kafka topic as keyed JSON records (at-least-once)."""
-    (encode_unified(df).selectExpr("key", "value")
+def write_kafka(routed: DataFrame, bootstrap_servers: str) -> None:
+    """Write routed rows as keyed JSON records to their output topics (at-least-once)."""
+    (output_records(routed).drop("timestamp")
      .write.format("kafka")
      .option("kafka.bootstrap.servers", bootstrap_servers)
-     .option("topic", topic)
      .save())

@@ -9,7 +9,7 @@ as a stream.  Nothing here parses the payload, so broken records pass through.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrail.schemas import FEED_SCHEMA
@@ -57,33 +57,37 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def read_kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str,
-                    stream: bool = True, starting_offsets: str = "earliest",
-                    max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Read a Kafka topic as envelope rows.
+def feed_of_records(records: DataFrame) -> DataFrame:
+    """Envelope rows of records as a message broker hands them over.
 
-    Kafka's own ``timestamp`` is the record time and becomes ``record_ts`` before
-    decoding, so it cannot collide with the payload's ``timestamp`` field.  Kafka
-    offsets order one partition only, so ``seq`` is taken from a ``seq`` header
-    and is null when producers set none.
+    The broker's ``timestamp`` is the record time and becomes ``record_ts`` before
+    decoding, so it cannot collide with the payload's ``timestamp`` field.  Offsets order
+    one partition only, so ``seq`` is taken from a ``seq`` header and is null without one.
     """
-    reader = spark.readStream if stream else spark.read
-    if stream and max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-    raw = (reader.format("kafka")
-           .option("kafka.bootstrap.servers", bootstrap_servers)
-           .option("subscribe", topic)
-           .option("startingOffsets", starting_offsets)
-           .option("includeHeaders", "true")
-           .load())
-    seq_header: Column = F.expr(
-        "try_cast(cast(element_at(filter(headers, h -> h.key = 'seq'), 1).value as string) as bigint)")
-    return raw.select(
-        seq_header.alias("seq"),
+    seq = F.lit(None).cast("bigint")
+    if "headers" in records.columns:
+        seq = F.expr("try_cast(cast(element_at(filter(headers, h -> h.key = 'seq'), 1).value as string) as bigint)")
+    return records.select(
+        seq.alias("seq"),
         F.col("topic"),
-        F.col("partition").alias("topic_partition"),
+        F.col("partition").cast("int").alias("topic_partition"),
         F.col("offset").alias("topic_offset"),
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
         F.col("timestamp").alias("record_ts"),
     )
+
+
+def read_kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str,
+                    stream: bool = True, starting_offsets: str = "earliest",
+                    max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Read a Kafka topic as envelope rows."""
+    reader = spark.readStream if stream else spark.read
+    if stream and max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return feed_of_records(reader.format("kafka")
+                           .option("kafka.bootstrap.servers", bootstrap_servers)
+                           .option("subscribe", topic)
+                           .option("startingOffsets", starting_offsets)
+                           .option("includeHeaders", "true")
+                           .load())

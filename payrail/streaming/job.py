@@ -34,7 +34,7 @@ from payrail.operators.sketches import approx_distinct_users
 from payrail.operators.windows import assign_record_time
 from payrail.plans.routing_job import MINUTE_KEYS, MINUTE_SCHEMA, MINUTE_SUMS, process_routed, routed_rows
 from payrail.schemas import LABEL_OK
-from payrail.sinks.outputs import read_current, write_current, write_table
+from payrail.sinks.outputs import read_current, write_current, write_kafka, write_table
 from payrail.sources.feeds import read_feed_stream
 
 CLOCK_TABLE = "_clock"
@@ -59,27 +59,11 @@ def _clock_before(spark: SparkSession, out_dir: str, batch_id: int):
     return clock.agg(F.max("clock")).first()[0]
 
 
-def publish_to_topics(routed: DataFrame, bootstrap_servers: str) -> None:
-    """Write one batch's dead letters, unified, card and gpay rows to their topics
-    as keyed JSON records.  The Kafka sink is at-least-once: a replayed batch
-    publishes its records again."""
-    from pyspark.sql import functions as F
-
-    from payrail.schemas import (ROUTE_CARD, ROUTE_DEAD_LETTER, ROUTE_GPAY, TOPIC_CARD_OUT,
-                                 TOPIC_DEAD_LETTER, TOPIC_GPAY_OUT, TOPIC_UNIFIED)
-    from payrail.sinks.outputs import write_kafka
-
-    route = F.col("route")
-    write_kafka(routed.where(route == ROUTE_DEAD_LETTER), bootstrap_servers, TOPIC_DEAD_LETTER)
-    write_kafka(routed.where(route.isin(ROUTE_CARD, ROUTE_GPAY)), bootstrap_servers, TOPIC_UNIFIED)
-    write_kafka(routed.where(route == ROUTE_CARD), bootstrap_servers, TOPIC_CARD_OUT)
-    write_kafka(routed.where(route == ROUTE_GPAY), bootstrap_servers, TOPIC_GPAY_OUT)
-
-
 def make_batch_writer(out_dir: str, kafka_bootstrap: str | None = None, sequenced: bool = True):
     """The foreachBatch function writing one micro-batch's outputs.
 
-    With ``kafka_bootstrap`` the routed rows are also published to the output topics.
+    With ``kafka_bootstrap`` the routed rows are also published to the output topics; a
+    replayed batch publishes its records again.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -92,7 +76,7 @@ def make_batch_writer(out_dir: str, kafka_bootstrap: str | None = None, sequence
             write_table(spark.createDataFrame([(batch_id, new_clock)], "batch_id bigint, clock bigint"),
                         f"{out_dir}/{CLOCK_TABLE}", ["batch_id"])
             if kafka_bootstrap:
-                publish_to_topics(routed, kafka_bootstrap)
+                write_kafka(routed, kafka_bootstrap)
         finally:
             routed.unpersist()
 

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from payrail.operators.export import anonymous_payments
 from payrail.operators.model import score_failures, train_failure_model
 from payrail.operators.payers import declined_payment_followup, payer_velocity
 from payrail.plans import queries as Q
@@ -141,3 +142,19 @@ def test_risk_model_takes_infinite_amounts(spark):
     payments = spark.createDataFrame(rows, PAYMENT).withColumn("paymentDetail", F.lit("VISA"))
     scores = [r.failureScore for r in score_failures(train_failure_model(payments), payments).collect()]
     assert len(scores) == 60 and all(0 <= s <= 1 for s in scores)
+
+
+def test_exports_name_nobody_and_can_be_joined(spark, scratch_dir):
+    root = os.path.join(data_dir(), "odd")
+    once, again, other = (RQ.analytics_export_job(spark, root, secret).orderBy("seq", "userToken").collect()
+                          for secret in (b"made up", b"made up", b"another"))
+    assert once == again and len(once) == Q.unified_output(spark, root).count()
+    assert not {r.userToken for r in once} & {r.userToken for r in other} - {None}
+    named = RQ.analytics_export_job(spark, root, b"made up").join(
+        Q.merge_transactions(spark, root).select("seq", "paymentMethod", "userId", "paymentReference").distinct(), ["seq", "paymentMethod"])
+    for token, name in [("userToken", "userId"), ("referenceToken", "paymentReference")]:
+        pairs = {(r[0], r[1]) for r in named.select(token, name).collect()}
+        assert len(pairs) == len({t for t, _ in pairs}) == len({n for _, n in pairs}) > 10
+        assert all((t is None) == (n is None) for t, n in pairs)
+    with pytest.raises(ValueError):
+        anonymous_payments(Q.unified_output(spark, root), b"")

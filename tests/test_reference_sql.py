@@ -81,6 +81,7 @@ CASES = {
     "transaction_ledger_job": (RQ.transaction_ledger_job, S.TRANSACTION_LEDGER_SQL),
     "overcount_by_method": (RQ.overcount_by_method, S.OVERCOUNT_BY_METHOD_SQL),
     "declined_payment_followup": (RQ.declined_payment_followup, S.DECLINED_PAYMENT_FOLLOWUP_SQL),
+    "double_charge_report": (RQ.double_charge_report, S.DOUBLE_CHARGE_SQL),
     "payer_velocity": (RQ.payer_velocity, S.PAYER_VELOCITY_SQL),
     "producer_clock_report": (RQ.producer_clock_report, S.PRODUCER_CLOCK_REPORT_SQL),
 }
