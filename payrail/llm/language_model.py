@@ -1,47 +1,55 @@
 """Score documents by a hierarchical Pitman-Yor language model of the corpus.
 
-1. Pairs of a word and the one before it are counted over the training documents.  A
-   document's end is the empty word, which also stands before its first word.
-2. Every preceding word has a restaurant, whose customers are the words after it.  Its
-   tables are drawn where the pair counts lie and are the customers of the restaurant
-   of all words, whose base is a spelling model.
-3. There, Gibbs sweeps alternate between two draws: the tables of every word, given the
-   spelling model, and the spelling model, given the words on the tables
-   (``pitman_yor``).  Only counts of (context, byte), of which there is a fixed number,
-   are gathered.  A word's probability is the mean over the sweeps after the first.
-   What all known words leave is the probability of meeting a new word.
-4. An unseen pair has the chance of a new table after the first word times the
-   probability of the second, so its logarithm is a sum over words.  A seen pair adds a
-   gain to that.
-5. Documents are scored with the ``head`` most frequent words, and the most frequent
-   pairs of them, broadcast; others, none of them frequent, join by a shuffle.
+1. Words are counted over the training documents; a document's end is the empty word,
+   which also stands before its first word.  Gibbs sweeps over a restaurant of all words,
+   whose base is a spelling model, give every word a probability (``pitman_yor``).  What
+   all known words leave is the probability of meeting a new word.
+2. The ``head`` most frequent words get numbers of their own.  The others share numbers by
+   their hash: about two words a number with a million of them.  Given its number, such a
+   word is drawn by its probability of step 1.
+3. Every occurrence of a word with the two before it goes, as one number, to the bucket
+   of the word before it.  A bucket therefore holds whole restaurants: for two preceding
+   words, and for one, whose customers are the tables of the former.  The occurrences are
+   shuffled once and staged.
+4. All buckets seat their customers in sweeps.  The tables of one preceding word are the
+   customers of a restaurant of all numbered words.  Given that, the buckets sweep again,
+   and an occurrence has the mean probability over the sweeps after the first.
+
+A word before more than half a bucket's occurrences is split by the word before it, and,
+where that is as frequent, by documents; each part is a restaurant with the same parent.
+Random draws are made from the words themselves, so results do not depend on partitions.
 
 Cases: a null or empty text is just its end; every word unknown in training counts as
-the same event, a new word; without training documents that event is certain.
+the same event, a new word, as likely as its number suggests; without training documents that event is certain.  Rows with
+a null or repeated key are scored each by its own text.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from payrail.llm.common import LOWER, map_texts, stage
-from payrail.llm.pitman_yor import STRENGTH, Spelling, discount, seat, spell
+from payrail.llm.common import LOWER, stage
+from payrail.llm.pitman_yor import BITS, STRENGTH, Contexts, Restaurants, Spelling, discount, mixed, seat, spell
 
-MOST_PAIRS = 500_000
-#: Pairs that are broadcast for each broadcast word.
-HEAD_PAIRS = 4
+MOST_WORDS = 500_000
 PART = 200_000
+#: Occurrences in a bucket, and in what a task sends to the buckets at once.
+BUCKET = 2_000_000
+SENT = 1_000_000
+LEARNED = 3 * BITS
+#: Numbers that less frequent words share; those of frequent words follow.
+SHARED = 1 << BITS - 1
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -49,45 +57,27 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.translate(LOWER).split(), b""]
 
 
-def pairs_of(words: list[bytes]) -> list[bytes]:
-    """Each word after the one before it and a space, which no word contains."""
-    return [before + b" " + word for before, word in zip([b"", *words], words)]
-
-
-def _before() -> Column:
-    return F.substring_index(F.col("pair").cast("string"), " ", 1).cast("binary")
-
-
-def _word() -> Column:
-    return F.substring_index(F.col("pair").cast("string"), " ", -1).cast("binary")
-
-
-def pair_counts(docs: DataFrame) -> DataFrame:
-    """(pair, n) over all documents."""
+def word_counts(docs: DataFrame, training: Column) -> DataFrame:
+    """(word, n, others): occurrences in the training documents and in the others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
+        counts = {True: Counter(), False: Counter()}
 
-        def flush() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_pydict({"pair": pa.array(counts.keys(), pa.binary()), "n": pa.array(counts.values(), pa.int64())})
-            counts.clear()
-            return out
+        def flush() -> Iterator[pa.RecordBatch]:
+            for learned, found in counts.items():
+                n = np.fromiter(found.values(), np.int64, len(found))
+                yield pa.RecordBatch.from_pydict({"word": pa.array(found.keys(), pa.binary()), "n": n * learned, "others": n * (not learned)})
+                found.clear()
 
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts.update(pairs_of(tokens(text or b"")))
-                if len(counts) > MOST_PAIRS:
-                    yield flush()
-        yield flush()
-
-    return (docs.select(F.col("text").cast("binary")).mapInArrow(run, "pair binary, n long")
-            .groupBy("pair").agg(F.sum("n").alias("n")))
+            for text, learned in zip(*(column.to_pylist() for column in batch.columns)):
+                counts[learned].update(tokens(text or b""))
+                if len(counts[learned]) > MOST_WORDS:
+                    yield from flush()
+        yield from flush()
 
-
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes], np.ndarray]]:
-    for batch in batches:
-        for begin in range(0, batch.num_rows, PART):
-            part = batch.slice(begin, PART)
-            yield part, part.column(0).to_pylist(), part.column(1).to_numpy()
+    return (docs.select(F.col("text").cast("binary"), F.coalesce(training, F.lit(False)))
+            .mapInArrow(run, "word binary, n long, others long")
+            .groupBy("word").agg(F.sum("n").alias("n"), F.sum("others").alias("others")))
 
 
 class WordModel:
@@ -96,19 +86,22 @@ class WordModel:
     def __init__(self, spelling: np.ndarray | None, tables: int, cut: float, total: int):
         self.spelling, self.tables, self.cut, self.total = spelling, tables, cut, total
 
-    def draw(self, words: list[bytes], customers: np.ndarray, rng: np.random.Generator):
+    def draw(self, part: pa.RecordBatch, seed: int):
         """(codes, starts, tables, probability) of the words under this state."""
+        words, customers, keys = part.column(0).to_pylist(), part.column(1).to_numpy(), part.column(2).to_numpy()
         codes, starts = spell(words)
         if self.spelling is None:  # before the first sweep every word has one table
             return codes, starts, np.minimum(customers, 1), None
         spelled = 10.0 ** np.add.reduceat(self.spelling[codes], starts, dtype=np.float64)
         new = (STRENGTH + self.cut * self.tables) * spelled
-        seats = seat(customers, new, self.cut, rng)
+        seats = seat(customers, new, self.cut, keys, seed)
         return codes, starts, seats, (customers - self.cut * seats + new) / (STRENGTH + self.total)
 
 
-def _rng(seed: int) -> np.random.Generator:
-    return np.random.default_rng((seed, TaskContext.get().partitionId()))
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for begin in range(0, batch.num_rows, PART):
+            yield batch.slice(begin, PART)
 
 
 def sweep(counts: DataFrame, state: WordModel, number: int) -> WordModel:
@@ -116,9 +109,9 @@ def sweep(counts: DataFrame, state: WordModel, number: int) -> WordModel:
     shared = counts.sparkSession.sparkContext.broadcast(state)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng, gathered, tables = _rng(number), None, 0
-        for _, words, customers in _parts(batches):
-            codes, starts, seats, _ = shared.value.draw(words, customers, rng)
+        gathered, tables = None, 0
+        for part in _parts(batches):
+            codes, starts, seats, _ = shared.value.draw(part, number)
             each = np.repeat(seats, np.diff(np.append(starts, len(codes))))
             found = np.bincount(codes, each, 32**3 * 256)
             gathered = found if gathered is None else gathered + found
@@ -133,150 +126,227 @@ def sweep(counts: DataFrame, state: WordModel, number: int) -> WordModel:
     order = np.argsort(code)
     code, n = code[order], n[order]
     tables = int(n[code < 0].sum())
-    spelling = Spelling(code[code >= 0], n[code >= 0], np.random.default_rng(number))
-    return WordModel(spelling.log10, tables, state.cut, state.total)
+    return WordModel(Spelling(code[code >= 0], n[code >= 0], number).log10, tables, state.cut, state.total)
 
 
-def word_scores(counts: DataFrame, sweeps: int) -> DataFrame:
-    """Add log_p, the log10 probability of each word; the second column has its customers."""
+def score_words(counts: DataFrame, sweeps: int) -> DataFrame:
+    """(word, n, others, log_p) of the words with n > 0; log_p is the log10 probability."""
+    counts = counts.where("n > 0").select("word", "n", F.xxhash64("word").alias("_key"), "others")
     names = [*counts.columns, "log_p"]
-    customers = F.col(names[1])
-    total, once, twice = counts.agg(F.sum(customers), F.count_if(customers == 1), F.count_if(customers == 2)).first()
+    total, once, twice = counts.agg(F.sum("n"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     states = [WordModel(None, 0, discount(once, twice), total or 0)]
     for number in range(sweeps):
         states.append(sweep(counts, states[-1], number))
     shared = counts.sparkSession.sparkContext.broadcast(states[2:] or states[1:])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = _rng(sweeps)
-        for part, words, customers in _parts(batches):
-            mean = sum(state.draw(words, customers, rng)[3] for state in shared.value) / len(shared.value)
+        for part in _parts(batches):
+            mean = sum(state.draw(part, sweeps)[3] for state in shared.value) / len(shared.value)
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.log10(np.maximum(mean, 1e-300)))], names)
 
-    return counts.mapInArrow(run, T.StructType([*counts.schema, T.StructField("log_p", T.DoubleType())]))
+    return stage(counts.mapInArrow(run, T.StructType([*counts.schema, T.StructField("log_p", T.DoubleType())])).drop("_key"), "word-scores")
 
 
-def score_words(seated: DataFrame, sweeps: int = 0) -> DataFrame:
-    """(word, customers, n, log_p, tables) from (pair, n, tables): the tables of a pair are
-    customers of its word, and a word's own tables are those of all pairs that it begins.
-    Without sweeps, a word's probability is its share of the customers."""
-    words = seated.groupBy(_word().alias("word")).agg(F.sum("tables").alias("customers"), F.sum("n").alias("n"))
-    begun = seated.groupBy(_before().alias("word")).agg(F.sum("tables").alias("tables"))
-    words = stage(words, "word-counts")
-    if sweeps:
-        scored = word_scores(words, sweeps)
-    else:
-        total = words.agg(F.sum("customers")).first()[0] or 1
-        scored = words.withColumn("log_p", F.log10(F.col("customers") / total))
-    return stage(scored.join(begun, "word"), "word-scores")
+def least_count(scored: DataFrame, most: int) -> int:
+    """The least count that no more than ``most`` words reach."""
+    least, words = 2**62, 0
+    for row in scored.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).limit(most).collect():
+        words += row.words
+        if words > most:
+            break
+        least = row.n
+    return least
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Numbers byte by byte, first all lowest bytes, compressed."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return pa.compress(np.ascontiguousarray(planes), "zstd", asbytes=True)
+
+
+def unpack(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * width, "zstd"), np.uint8).reshape(width, size)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+class Numbering:
+    """The numbers of words, the chance of each number, and the bucket of every occurrence."""
+
+    def __init__(self, counts: DataFrame, scored: DataFrame, head: int):
+        least = least_count(scored, head)
+        words = scored.where(F.col("n") >= least).toArrow().sort_by("word")
+        self.index = {word: i for i, word in enumerate(words["word"].to_pylist(), SHARED)}
+        n, chances = words["n"].to_numpy(), 10.0 ** words["log_p"].to_numpy()
+        self.base = np.log10(n + 1.0)
+
+        rest, number = F.col("n") < least, (F.crc32("word") % SHARED).alias("number")
+        times = counts.where(rest).groupBy(number).agg(F.sum(F.col("n") + F.col("others"))).toArrow()
+        shared = scored.where(rest).groupBy(number).agg(F.sum(F.pow(F.lit(10.0), "log_p"))).toArrow()
+        self.new = max(1 - chances.sum() - sum(shared.column(1).to_pylist()), 1e-12)
+        self.chances = np.append(np.full(SHARED, self.new / SHARED), chances)
+        self.chances[shared["number"].to_numpy()] += shared.column(1).to_numpy()
+        everywhere = np.append(np.zeros(SHARED, np.int64), n + words["others"].to_numpy())
+        everywhere[times["number"].to_numpy()] = times.column(1).to_numpy()
+        self.shards = everywhere // (BUCKET // 2) + 1
+        self.buckets = int(everywhere.sum()) // BUCKET + 1
+
+    def number(self, words: list[bytes]) -> np.ndarray:
+        find = self.index.get
+        return np.fromiter((find(word) or zlib.crc32(word) % SHARED for word in words), np.int64, len(words))
+
+    def send(self, texts: list[np.ndarray], learned: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, int, bytes, bytes]]:
+        """(bucket, size, codes, documents) of all occurrences in the numbered texts."""
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        word, ends = np.concatenate(texts), np.cumsum(lengths)
+        before = np.roll(word, 1)
+        before[ends - lengths] = word[ends - 1]  # the end also stands before the first word
+        second = np.roll(before, 1)
+        second[ends - lengths] = word[ends - 1]
+        document = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
+        part = (second + (keys[document] & 0xFFFFFFFF) % self.shards[second]) % self.shards[before]
+        bucket = (mixed(before << BITS | part, 0) % np.uint64(self.buckets)).astype(np.int64)
+        codes = learned[document].astype(np.int64) << LEARNED | before << 2 * BITS | second << BITS | word
+        order = np.argsort(bucket, kind="stable")
+        for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+            yield int(bucket[own[0]]), len(own), pack(codes[own]), pack(np.diff(document[own], prepend=np.int32(0)))
+
+
+SENT_ROW = "bucket long, sender long, size int, codes binary, documents binary"
+
+
+def send_occurrences(docs: DataFrame, key: str, training: Column, numbering) -> DataFrame:
+    """One row per bucket with all that was sent to it.  What a document's own sums need
+    travels along, in a bucket of its own for each sender."""
+    own = T.StructType([T.StructField("key", docs.schema[key].dataType), T.StructField("n_tokens", T.LongType()), T.StructField("known", T.LongType()),
+                        T.StructField("base", T.DoubleType()), T.StructField("shared", T.DoubleType()),
+                        T.StructField("rest", T.ArrayType(T.BinaryType()))])
+    schema = T.StructType([*T._parse_datatype_string(SENT_ROW), T.StructField("own", T.ArrayType(own))])
+    arrow = to_arrow_schema(schema)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sender = TaskContext.get().partitionId() << 32
+        base, chances = numbering.value.base, numbering.value.chances
+        texts, learned, keys, owns, waiting = [], [], [], [], 0
 
-def new_tables(pairs: DataFrame, words: DataFrame, cut: float) -> DataFrame:
-    """Add weight, what a new table for the pair's word weighs after the word before it."""
-    return (pairs.withColumn("word", _word()).join(words.select("word", "log_p"), "word")
-            .withColumn("word", _before()).join(words.select("word", F.col("tables").alias("_tables")), "word")
-            .withColumn("weight", (STRENGTH + cut * F.col("_tables")) * F.pow(F.lit(10.0), "log_p"))
-            .drop("word", "log_p", "_tables"))
+        def flush() -> pa.RecordBatch:
+            rows = [{"bucket": bucket, "sender": sender, "size": size, "codes": codes, "documents": documents}
+                    for bucket, size, codes, documents in numbering.value.send(texts, np.array(learned), np.array(keys))]
+            rows.append({"bucket": -1 - sender, "sender": sender, "own": owns})
+            return pa.RecordBatch.from_pylist(rows, arrow)
 
+        for batch in batches:
+            for name, text, known, hashed in zip(*(column.to_pylist() for column in batch.columns)):
+                words = tokens(text or b"")
+                at = numbering.value.number(words)
+                rest = np.flatnonzero(at < SHARED)
+                texts.append(at), learned.append(known), keys.append(hashed)
+                owns.append({"key": name, "n_tokens": len(at), "known": len(at) - len(rest), "base": float(base[at[at >= SHARED] - SHARED].sum()),
+                             "shared": float(np.log10(chances[at[rest]]).sum()), "rest": [words[i] for i in rest]})
+                waiting += len(at)
+                if waiting > SENT:
+                    yield flush()
+                    sender, texts, learned, keys, owns, waiting = sender + 1, [], [], [], [], 0
+        if texts:
+            yield flush()
+
+    sent = docs.select(key, F.col("text").cast("binary"), F.coalesce(training, F.lit(False)), F.xxhash64(key, "text")).mapInArrow(run, schema)
+    return stage(sent.groupBy("bucket").agg(F.collect_list(F.struct(*schema.names[1:])).alias("sent")), "word-occurrences")
+
+
+def _restaurants(sent: list[dict], root: np.ndarray) -> tuple[Contexts, np.ndarray]:
+    """The seated restaurants of a bucket, and the place there of every occurrence."""
+    codes = np.concatenate([unpack(s["codes"], s["size"], np.int64) for s in sent])
+    learned = codes >> LEARNED
+    codes, place = np.unique(codes & (1 << LEARNED) - 1, return_inverse=True)
+    return Contexts(codes, np.bincount(place, learned, len(codes)).astype(np.int64), root), place
+
+
+def root_chances(buckets: DataFrame, base: np.ndarray, sweeps: int) -> np.ndarray:
+    """The probability of every numbered word without regard to the words before it; its
+    customers are the tables of all words before it."""
+    shared = buckets.sparkSession.sparkContext.broadcast(base)
 
-def seat_pairs(weighed: DataFrame, cut: float, seed: int) -> DataFrame:
-    """(pair, n, tables) from (pair, n, weight)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = _rng(seed)
+        tables = np.zeros(len(base), np.int64)
         for batch in batches:
-            tables = seat(batch.column(1).to_numpy(), batch.column(2).to_numpy(), cut, rng)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(tables, pa.int64())], ["pair", "n", "tables"])
-
-    return weighed.select("pair", "n", "weight").mapInArrow(run, "pair binary, n long, tables long")
-
-
-def train(docs: DataFrame, sweeps: int) -> tuple[DataFrame, DataFrame]:
-    """(word, n, log_p, log_new) and (pair, n, gain).
-
-    log_new is the log10 chance of a new table after the word.  The log10 probability of
-    a word after another is log_new of the first plus log_p, and plus the pair's gain if
-    it has one."""
-    pairs = stage(pair_counts(docs), "pair-counts")
-    cut = discount(*pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
-    single = pairs.withColumn("tables", F.lit(1).cast("long"))
-    # A pair seen once has one table; the others are seated given the words after that start.
-    again = new_tables(pairs.where("n > 1"), score_words(single), cut)
-    seated = single.where("n = 1").unionByName(stage(seat_pairs(again, cut, sweeps), "pair-tables"))
-    words = score_words(seated, sweeps)
-    gains = new_tables(seated, words, cut).select(
-        "pair", "n", F.log10(1 + (F.col("n") - cut * F.col("tables")) / F.col("weight")).cast("float").alias("gain"))
-    return words.select("word", "n", "log_p", F.log10((STRENGTH + cut * F.col("tables")) / (STRENGTH + F.col("n"))).alias("log_new")
-                        ), stage(gains, "pair-gains")
-
-
-class Head:
-    """The most frequent words and pairs with what each adds to a document's sums."""
-
-    def __init__(self, words: pa.Table, pairs: pa.Table):
-        self.index = {word: i for i, word in enumerate(words["word"].to_pylist())}
-        sums = np.stack([np.ones(len(words)), np.log10(words["n"].to_numpy() + 1.0),
-                         words["log_p"].to_numpy() + words["log_new"].to_numpy()], axis=1)
-        self.sums = np.append(sums, np.zeros((1, 3)), axis=0)  # other words add nothing here
-        known = words["word"].combine_chunks()
-        before, word = (pc.index_in(pairs[name], known).fill_null(-1).to_numpy() for name in ("before", "word"))
-        both = (before >= 0) & (word >= 0)
-        codes = self._codes(before[both], word[both])
-        order = np.argsort(codes)
-        self.codes, self.gains = np.append(codes[order], -1), np.append(pairs["gain"].to_numpy()[both][order], 0)
-
-    def _codes(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        return before.astype(np.int64) * (len(self.index) + 1) + word
-
-    def score(self, texts: list[bytes]) -> dict:
-        out: dict[str, list] = {"n_tokens": [], "known": [], "base": [], "model": [], "rest": [], "rest_pairs": []}
-        missing = len(self.index)
-        for text in texts:
-            words = tokens(text)
-            at = np.fromiter(map(self.index.get, words, repeat(missing)), np.int64, len(words))
-            sums = self.sums[at].sum(axis=0)
-            codes = self._codes(np.roll(at, 1), at)  # the end also stands before the first word
-            place = np.searchsorted(self.codes[:-1], codes)
-            found = self.codes[place] == codes
-            sums[2] += self.gains[place[found]].sum(dtype=np.float64)
-            out["n_tokens"].append(len(words))
-            for name, value in zip(("known", "base", "model"), sums.tolist()):
-                out[name].append(value)
-            out["rest"].append([words[i] for i in np.flatnonzero(at == missing)])
-            out["rest_pairs"].append([words[i - 1] + b" " + words[i] for i in np.flatnonzero(~found)])
-        return out
-
-
-def frequent_words(scored: DataFrame, most: int) -> DataFrame:
-    """Words or pairs above the least count that leaves no more than ``most`` of them."""
-    least, words = float("inf"), 0
-    for row in scored.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).limit(most).collect():
-        words += row.words
-        if words > most:
-            break
-        least = row.n
-    return scored.where(F.col("n") >= least)
+            for sent in batch.column(0):
+                contexts, _ = _restaurants(sent.as_py(), shared.value)
+                contexts.sweep(0)
+                tables += contexts.tables(len(base))
+        used = np.flatnonzero(tables)
+        yield pa.RecordBatch.from_pydict({"word": used, "n": tables[used]})
+
+    rows = buckets.where("bucket >= 0").select("sent").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    shared.destroy()
+    customers = np.zeros(len(base), np.int64)
+    customers[rows["word"].to_numpy()] = rows["n"].to_numpy()
+    words, chances = Restaurants(np.arange(len(base)), customers), []
+    for number in range(sweeps):
+        words.sit(base, number)
+        chances.append(words.chances(base))
+    return np.mean(chances[1:] or chances, axis=0)
+
+
+def score_occurrences(buckets: DataFrame, root: np.ndarray, sweeps: int) -> DataFrame:
+    """(sender, at, own, model): every document with the log10 probability of its numbers."""
+    shared = buckets.sparkSession.sparkContext.broadcast(root)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bucket, sent in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sent = sent.as_py()
+                contexts, place = _restaurants(sent, shared.value)
+                chances = []
+                for number in range(sweeps):
+                    contexts.sweep(number)
+                    chances.append(contexts.chances())
+                log = np.log10(np.mean(chances[1:] or chances, axis=0))[place]
+                rows, begin = [], 0
+                for s in sent:
+                    document = np.cumsum(unpack(s["documents"], s["size"], np.int32))
+                    starts = np.flatnonzero(np.diff(document, prepend=-1))
+                    sums = np.add.reduceat(log[begin:begin + s["size"]], starts)
+                    begin += s["size"]
+                    rows.append({"sender": s["sender"], "bucket": bucket, "size": len(starts), "sums": sums.astype(np.float32).tobytes(),
+                                 "documents": pack(np.diff(document[starts], prepend=0).astype(np.int32))})
+                yield pa.RecordBatch.from_pylist(rows, scored)
+
+    fields = T._parse_datatype_string("sender long, bucket long, size int, sums binary, documents binary")
+    scored = to_arrow_schema(fields)
+    sums = buckets.where("bucket >= 0").select("bucket", "sent").mapInArrow(score, fields)
+    sums = sums.groupBy("sender").agg(F.collect_list(F.struct("bucket", "size", "sums", "documents")).alias("sums"))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for sender, size, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                model = np.zeros(size)
+                for s in sorted(found.as_py(), key=lambda s: s["bucket"]):
+                    model[np.cumsum(unpack(s["documents"], s["size"], np.int32))] += np.frombuffer(s["sums"], np.float32)
+                yield pa.RecordBatch.from_pydict({"sender": [sender], "model": pa.array([model.tolist()], pa.list_(pa.float64()))})
+
+    own = buckets.where("bucket < 0").select(F.col("sent")[0]["sender"].alias("sender"), F.col("sent")[0]["own"].alias("own"))
+    model = sums.join(own.select("sender", F.size("own").alias("size")), "sender").select("sender", "size", "sums").mapInArrow(add, "sender long, model array<double>")
+    return (own.join(model, "sender").select("sender", F.posexplode(F.arrays_zip("own", "model")).alias("at", "_both"))
+            .select("sender", "at", "_both.own.*", "_both.model"))
 
 
 def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", sweeps: int = 3, head: int = 300_000) -> DataFrame:
     """``key``, n_tokens, n_known, train_tokens, base_score (add-one counts) and score (the
-    model's log10 probability) for every document.  ``training`` says which rows to learn from."""
-    scored, pairs = train(docs.where(training), sweeps)
-    total, distinct, known = scored.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum(F.pow(F.lit(10.0), "log_p")), F.lit(0.0))).first()
-    new = math.log10(max(1 - known, 1e-12))
-    frequent = docs.sparkSession.sparkContext.broadcast(Head(
-        frequent_words(scored, head).toArrow(),
-        frequent_words(pairs, HEAD_PAIRS * head).select(_before().alias("before"), _word().alias("word"), "gain").toArrow()))
-    sums = stage(map_texts(
-        docs.select(key, "text"), "n_tokens long, known double, base double, model double, rest array<binary>, rest_pairs array<binary>",
-        lambda texts: frequent.value.score(texts)), "document-sums")
-    tail = (sums.select(key, F.explode("rest").alias("word")).join(scored, "word", "left").groupBy(key).agg(
+    model's log10 probability) for every document.  ``training`` says which rows to learn
+    from; ``head``, at most half a million, how many words have numbers of their own."""
+    counts = stage(word_counts(docs, training), "word-counts")
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    scored = score_words(counts, sweeps)
+    numbering = Numbering(counts, scored, head)
+    buckets = send_occurrences(docs, key, training, docs.sparkSession.sparkContext.broadcast(numbering))
+    root = root_chances(buckets, numbering.chances, sweeps)
+    sums = stage(score_occurrences(buckets, root, sweeps), "document-sums")
+    tail = (sums.select("sender", "at", F.explode("rest").alias("word")).join(scored, "word", "left").groupBy("sender", "at").agg(
         F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("_base"),
-        F.sum(F.coalesce(F.col("log_p") + F.col("log_new"), F.lit(new))).alias("_model")))
-    gained = (sums.select(key, F.explode("rest_pairs").alias("pair")).join(pairs.select("pair", "gain"), "pair")
-              .groupBy(key).agg(F.sum("gain").alias("_gain")))
+        F.sum(F.coalesce("log_p", F.lit(math.log10(numbering.new)))).alias("_model")))
     both = lambda own, other: F.col(own) + F.coalesce(other, F.lit(0))
-    return sums.drop("rest", "rest_pairs").join(tail, key, "left").join(gained, key, "left").select(
-        key, "n_tokens", both("known", "_known").cast("long").alias("n_known"), F.lit(int(total)).alias("train_tokens"),
+    return sums.drop("rest").join(tail, ["sender", "at"], "left").select(
+        F.col("key").alias(key), "n_tokens", both("known", "_known").cast("long").alias("n_known"), F.lit(int(total)).alias("train_tokens"),
         (both("base", "_base") - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
-        (both("model", "_model") + F.coalesce("_gain", F.lit(0))).alias("score"))
+        (both("model", "_model") - F.col("shared")).alias("score"))
