@@ -26,12 +26,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+#: Spark's setting to remove a query's shuffle files at its end.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stage(df: DataFrame, name: str, free: bool = False) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back, so that later
-    uses and retries after a lost executor start from the written rows."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    uses and retries after a lost executor start from the written rows.  With ``free``,
+    the shuffle files of the write are removed after it; ``df`` itself is not used again."""
+    spark = df.sparkSession
+    path, before = new_work_dir(spark, name), spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, str(free or before == "true").lower())
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def fold(key: Column, folds: int) -> Column:

@@ -45,7 +45,7 @@ from payrail.llm.pitman_yor import BITS, STRENGTH, Contexts, Restaurants, Spelli
 MOST_WORDS = 500_000
 PART = 200_000
 #: Occurrences in a bucket, and in what a task sends to the buckets at once.
-BUCKET = 2_000_000
+BUCKET = 1_000_000
 SENT = 1_000_000
 LEARNED = 3 * BITS
 #: Numbers that less frequent words share; those of frequent words follow.
@@ -144,7 +144,10 @@ def score_words(counts: DataFrame, sweeps: int) -> DataFrame:
             mean = sum(state.draw(part, sweeps)[3] for state in shared.value) / len(shared.value)
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.log10(np.maximum(mean, 1e-300)))], names)
 
-    return stage(counts.mapInArrow(run, T.StructType([*counts.schema, T.StructField("log_p", T.DoubleType())])).drop("_key"), "word-scores")
+    scored = counts.mapInArrow(run, T.StructType([*counts.schema, T.StructField("log_p", T.DoubleType())]))
+    scored = stage(scored.drop("_key"), "word-scores", free=True)
+    shared.destroy()
+    return scored
 
 
 def least_count(scored: DataFrame, most: int) -> int:
@@ -175,7 +178,7 @@ class Numbering:
 
     def __init__(self, counts: DataFrame, scored: DataFrame, head: int):
         least = least_count(scored, head)
-        words = scored.where(F.col("n") >= least).toArrow().sort_by("word")
+        words = scored.where(F.col("n") >= least).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
         self.index = {word: i for i, word in enumerate(words["word"].to_pylist(), SHARED)}
         n, chances = words["n"].to_numpy(), 10.0 ** words["log_p"].to_numpy()
         self.base = np.log10(n + 1.0)
@@ -251,7 +254,7 @@ def send_occurrences(docs: DataFrame, key: str, training: Column, numbering) ->
             yield flush()
 
     sent = docs.select(key, F.col("text").cast("binary"), F.coalesce(training, F.lit(False)), F.xxhash64(key, "text")).mapInArrow(run, schema)
-    return stage(sent.groupBy("bucket").agg(F.collect_list(F.struct(*schema.names[1:])).alias("sent")), "word-occurrences")
+    return stage(sent.groupBy("bucket").agg(F.collect_list(F.struct(*schema.names[1:])).alias("sent")), "word-occurrences", free=True)
 
 
 def _restaurants(sent: list[dict], root: np.ndarray) -> tuple[Contexts, np.ndarray]:
@@ -335,13 +338,15 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", swee
     """``key``, n_tokens, n_known, train_tokens, base_score (add-one counts) and score (the
     model's log10 probability) for every document.  ``training`` says which rows to learn
     from; ``head``, at most half a million, how many words have numbers of their own."""
-    counts = stage(word_counts(docs, training), "word-counts")
+    counts = stage(word_counts(docs, training), "word-counts", free=True)
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     scored = score_words(counts, sweeps)
     numbering = Numbering(counts, scored, head)
-    buckets = send_occurrences(docs, key, training, docs.sparkSession.sparkContext.broadcast(numbering))
+    shared = docs.sparkSession.sparkContext.broadcast(numbering)
+    buckets = send_occurrences(docs, key, training, shared)
+    shared.destroy()
     root = root_chances(buckets, numbering.chances, sweeps)
-    sums = stage(score_occurrences(buckets, root, sweeps), "document-sums")
+    sums = stage(score_occurrences(buckets, root, sweeps), "document-sums", free=True)
     tail = (sums.select("sender", "at", F.explode("rest").alias("word")).join(scored, "word", "left").groupBy("sender", "at").agg(
         F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("_base"),
         F.sum(F.coalesce("log_p", F.lit(math.log10(numbering.new)))).alias("_model")))
