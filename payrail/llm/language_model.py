@@ -42,7 +42,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from payrail.llm.common import LOWER, stage
 from payrail.llm.pitman_yor import BITS, STRENGTH, Contexts, Restaurants, Spelling, discount, mixed, seat, spell
 
-MOST_WORDS = 500_000
+MOST_WORDS = 300_000
 PART = 200_000
 #: Occurrences in a bucket, and in what a task sends to the buckets at once.
 BUCKET = 1_000_000
@@ -109,16 +109,13 @@ def sweep(counts: DataFrame, state: WordModel, number: int) -> WordModel:
     shared = counts.sparkSession.sparkContext.broadcast(state)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered, tables = None, 0
+        gathered, tables = np.zeros(32**3 * 256, np.int64), 0
         for part in _parts(batches):
             codes, starts, seats, _ = shared.value.draw(part, number)
-            each = np.repeat(seats, np.diff(np.append(starts, len(codes))))
-            found = np.bincount(codes, each, 32**3 * 256)
-            gathered = found if gathered is None else gathered + found
+            np.add.at(gathered, codes, np.repeat(seats, np.diff(np.append(starts, len(codes)))))
             tables += int(seats.sum())
-        if gathered is not None:
-            used = np.flatnonzero(gathered)
-            yield pa.RecordBatch.from_pydict({"code": np.append(used, -1), "n": np.append(gathered[used], tables).astype(np.int64)})
+        used = np.flatnonzero(gathered)
+        yield pa.RecordBatch.from_pydict({"code": np.append(used, -1), "n": np.append(gathered[used], tables)})
 
     rows = (counts.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))).toArrow()
     shared.destroy()
