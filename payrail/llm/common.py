@@ -8,6 +8,7 @@ exactly the ASCII white space (space and the characters 9 to 13), and
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -26,22 +27,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-#: Spark's setting to remove a query's shuffle files at its end.
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Remove a query's shuffle files at its end, for work whose queries are not run again.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def stage(df: DataFrame, name: str, free: bool = False) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back, so that later
-    uses and retries after a lost executor start from the written rows.  With ``free``,
-    the shuffle files of the write are removed after it; ``df`` itself is not used again."""
-    spark = df.sparkSession
-    path, before = new_work_dir(spark, name), spark.conf.get(FREE_SHUFFLES, "false")
-    spark.conf.set(FREE_SHUFFLES, str(free or before == "true").lower())
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Run what is inside with other session settings, then put the earlier ones back."""
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
-        df.write.parquet(path)
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        spark.conf.set(FREE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back, so that later
+    uses and retries after a lost executor start from the written rows."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def fold(key: Column, folds: int) -> Column:

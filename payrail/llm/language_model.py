@@ -20,8 +20,8 @@ where that is as frequent, by documents; each part is a restaurant with the same
 Random draws are made from the words themselves, so results do not depend on partitions.
 
 Cases: a null or empty text is just its end; every word unknown in training counts as
-the same event, a new word, as likely as its number suggests; without training documents that event is certain.  Rows with
-a null or repeated key are scored each by its own text.
+the same event, a new word, as likely as its number suggests; without training documents
+that event is certain.  Rows with a null or repeated key are scored each by its own text.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from payrail.llm.common import LOWER, stage
+from payrail.llm.common import FREE_SHUFFLES, LOWER, settings, stage
 from payrail.llm.pitman_yor import BITS, STRENGTH, Contexts, Restaurants, Spelling, discount, mixed, seat, spell
 
 MOST_WORDS = 300_000
@@ -50,6 +50,8 @@ SENT = 1_000_000
 LEARNED = 3 * BITS
 #: Numbers that less frequent words share; those of frequent words follow.
 SHARED = 1 << BITS - 1
+#: A row of the staged occurrences is a whole bucket, so tasks read them one at a time.
+ONE_BY_ONE = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1", "spark.sql.parquet.columnarReaderBatchSize": "1"}
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -142,7 +144,7 @@ def score_words(counts: DataFrame, sweeps: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.log10(np.maximum(mean, 1e-300)))], names)
 
     scored = counts.mapInArrow(run, T.StructType([*counts.schema, T.StructField("log_p", T.DoubleType())]))
-    scored = stage(scored.drop("_key"), "word-scores", free=True)
+    scored = stage(scored.drop("_key"), "word-scores")
     shared.destroy()
     return scored
 
@@ -251,7 +253,7 @@ def send_occurrences(docs: DataFrame, key: str, training: Column, numbering) ->
             yield flush()
 
     sent = docs.select(key, F.col("text").cast("binary"), F.coalesce(training, F.lit(False)), F.xxhash64(key, "text")).mapInArrow(run, schema)
-    return stage(sent.groupBy("bucket").agg(F.collect_list(F.struct(*schema.names[1:])).alias("sent")), "word-occurrences", free=True)
+    return stage(sent.groupBy("bucket").agg(F.collect_list(F.struct(*schema.names[1:])).alias("sent")), "word-occurrences")
 
 
 def _restaurants(sent: list[dict], root: np.ndarray) -> tuple[Contexts, np.ndarray]:
@@ -335,15 +337,18 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", swee
     """``key``, n_tokens, n_known, train_tokens, base_score (add-one counts) and score (the
     model's log10 probability) for every document.  ``training`` says which rows to learn
     from; ``head``, at most half a million, how many words have numbers of their own."""
-    counts = stage(word_counts(docs, training), "word-counts", free=True)
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    scored = score_words(counts, sweeps)
-    numbering = Numbering(counts, scored, head)
-    shared = docs.sparkSession.sparkContext.broadcast(numbering)
-    buckets = send_occurrences(docs, key, training, shared)
-    shared.destroy()
-    root = root_chances(buckets, numbering.chances, sweeps)
-    sums = stage(score_occurrences(buckets, root, sweeps), "document-sums", free=True)
+    spark = docs.sparkSession
+    with settings(spark, FREE_SHUFFLES):
+        counts = stage(word_counts(docs, training), "word-counts")
+        total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+        scored = score_words(counts, sweeps)
+        numbering = Numbering(counts, scored, head)
+        shared = spark.sparkContext.broadcast(numbering)
+        buckets = send_occurrences(docs, key, training, shared)
+        shared.destroy()
+        with settings(spark, ONE_BY_ONE):
+            root = root_chances(buckets, numbering.chances, sweeps)
+            sums = stage(score_occurrences(buckets, root, sweeps), "document-sums")
     tail = (sums.select("sender", "at", F.explode("rest").alias("word")).join(scored, "word", "left").groupBy("sender", "at").agg(
         F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("_base"),
         F.sum(F.coalesce("log_p", F.lit(math.log10(numbering.new)))).alias("_model")))
