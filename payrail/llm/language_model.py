@@ -50,8 +50,8 @@ SENT = 1_000_000
 LEARNED = 3 * BITS
 #: Numbers that less frequent words share; those of frequent words follow.
 SHARED = 1 << BITS - 1
-#: A row of the staged occurrences is a whole bucket, so tasks read them one at a time.
-ONE_BY_ONE = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1", "spark.sql.parquet.columnarReaderBatchSize": "1"}
+#: A row of the staged occurrences is a whole bucket, so tasks read few of them at a time.
+FEW_AT_A_TIME = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.parquet.columnarReaderBatchSize": "1"}
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -346,7 +346,7 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", swee
         shared = spark.sparkContext.broadcast(numbering)
         buckets = send_occurrences(docs, key, training, shared)
         shared.destroy()
-        with settings(spark, ONE_BY_ONE):
+        with settings(spark, FEW_AT_A_TIME):
             root = root_chances(buckets, numbering.chances, sweeps)
             sums = stage(score_occurrences(buckets, root, sweeps), "document-sums")
     tail = (sums.select("sender", "at", F.explode("rest").alias("word")).join(scored, "word", "left").groupBy("sender", "at").agg(
