@@ -3,7 +3,8 @@
 Two Bloom filters tell which lines can repeat at all: one of the lines seen once,
 one of those seen twice.  Every task marks its own lines in sparse filter pieces;
 pieces of the same slice of the hash space are merged by bit operations (what is in
-both "once" filters has been seen twice).  Only lines that the finished
+both "once" filters has been seen twice).  Larger filters have more slices, so that
+more tasks share the merging.  Only lines that the finished
 "twice" filter knows are shuffled, as 16-byte digests, to confirm the repeat and
 find the smallest document that holds them.
 
@@ -32,9 +33,10 @@ from pyspark.sql.types import StringType
 
 from payrail.llm.common import LOWER, map_texts, stage
 
-SLICES = 64
 BITS_PER_LINE = 8
 MAX_BITS = 1 << 30
+#: Bits of a slice of the filters, the part that one task merges at a time.
+SLICE_BITS = 1 << 16
 
 
 def line_keys(text: bytes, min_chars: int) -> Iterator[tuple[int, bytes]]:
@@ -47,12 +49,20 @@ def line_keys(text: bytes, min_chars: int) -> Iterator[tuple[int, bytes]]:
 
 def _places(hashes: np.ndarray, bits: int) -> np.ndarray:
     """Two filter bits for each hash, both in the slice named by its top bits."""
-    own = hashes >> np.uint64(58)
-    width = np.uint64(bits // SLICES)
+    width = np.uint64(min(bits, SLICE_BITS))
+    own = (hashes >> np.uint64(32)) * np.uint64(bits // int(width)) >> np.uint64(32)
     second = (hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
     return np.stack((hashes % width, second % width)) + own * width
 
 
+def _by_slice(hashes: np.ndarray, bits: int) -> list[bytes]:
+    """The sorted filter positions of the hashes, counted from the start of each slice."""
+    places = np.unique(_places(hashes, bits))
+    cuts = np.searchsorted(places, np.arange(SLICE_BITS, bits, SLICE_BITS, np.uint64))
+    parts = np.split((places % np.uint64(SLICE_BITS)).astype(np.uint16), cuts)
+    return [part.tobytes() for part in parts]
+
+
 def _pieces(bits: int, min_chars: int):
     """Map task: its lines as sorted filter positions, once and twice seen, by slice."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,27 +72,24 @@ def _pieces(bits: int, min_chars: int):
                 keys = {key for _, key in line_keys(text or b"", min_chars)}
                 seen.append(np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys)))
         hashes, count = np.unique(np.concatenate(seen), return_counts=True)
-        width = bits // SLICES
-        cuts = np.arange(1, SLICES) * width
-        once, twice = (np.split(np.unique(_places(h, bits)), np.searchsorted(np.unique(_places(h, bits)), cuts))
-                       for h in (hashes, hashes[count > 1]))
-        pack = lambda parts: [(p - np.uint64(i * width)).astype(np.uint32).tobytes() for i, p in enumerate(parts)]
-        yield pa.RecordBatch.from_pydict({"slice": pa.array(range(SLICES), pa.int32()),
-                                          "once": pa.array(pack(once), pa.binary()),
-                                          "twice": pa.array(pack(twice), pa.binary())})
+        once, twice = _by_slice(hashes, bits), _by_slice(hashes[count > 1], bits)
+        used = [i for i, piece in enumerate(once) if piece]
+        yield pa.RecordBatch.from_pydict({"slice": pa.array(used, pa.int32()),
+                                          "once": pa.array([once[i] for i in used], pa.binary()),
+                                          "twice": pa.array([twice[i] for i in used], pa.binary())})
     return run
 
 
-def _merged(bits: int):
+def _merged(width: int):
     """Reduce task: the finished "twice" filter of each slice."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filters: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             for own, once, twice in zip(*(c.to_pylist() for c in batch.columns)):
                 if own not in filters:
-                    filters[own] = np.zeros(bits // SLICES, bool), np.zeros(bits // SLICES, bool)
+                    filters[own] = np.zeros(width, bool), np.zeros(width, bool)
                 seen_once, seen_twice = filters[own]
-                once, twice = np.frombuffer(once, np.uint32), np.frombuffer(twice, np.uint32)
+                once, twice = np.frombuffer(once, np.uint16), np.frombuffer(twice, np.uint16)
                 seen_twice[twice] = True
                 seen_twice[once[seen_once[once]]] = True
                 seen_once[once] = True
@@ -95,11 +102,12 @@ def _merged(bits: int):
 def twice_seen_filter(docs: DataFrame, min_chars: int) -> np.ndarray:
     """The packed bits of the "twice" filter, at most ``MAX_BITS`` of them."""
     lines = docs.agg(F.sum(F.length("text") - F.length(F.translate("text", "\n", "")) + 1)).first()[0] or 1
-    bits = min(MAX_BITS, max(1 << 16, 1 << (int(lines) * BITS_PER_LINE - 1).bit_length()))
+    bits = min(MAX_BITS, max(SLICE_BITS, 1 << (int(lines) * BITS_PER_LINE - 1).bit_length()))
     pieces = docs.select(F.col("text").cast("binary")).mapInArrow(
         _pieces(bits, min_chars), "slice int, once binary, twice binary")
-    merged = pieces.repartition(SLICES, "slice").mapInArrow(_merged(bits), "slice int, bits binary")
-    whole = np.zeros((SLICES, bits // SLICES // 8), np.uint8)
+    width = min(bits, SLICE_BITS)
+    merged = pieces.repartition("slice").mapInArrow(_merged(width), "slice int, bits binary")
+    whole = np.zeros((bits // width, width // 8), np.uint8)
     for row in merged.collect():
         whole[row.slice] = np.frombuffer(row.bits, np.uint8)
     return whole.reshape(-1)
