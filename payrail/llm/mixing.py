@@ -29,6 +29,7 @@ from payrail.llm.common import WORD, stage
 #: Multipliers of the permutations; two primes, one of which fits any block count.
 PRIMES = (1_000_003, 1_000_033)
 BUCKET_ROWS = 2_000
+SHARDS_LISTED = 1_000
 
 
 def count_words(text: Column) -> Column:
@@ -101,15 +102,18 @@ def draw_slots(targets: DataFrame, block: int, shard_slots: int, passes: int, se
     dice = F.filter(F.sequence(F.lit(1), F.col("_left")), lambda i: (
         (F.pmod(F.xxhash64(F.lit(seed), "shard", i), F.lit(1 << 40)) / float(1 << 40) * F.col("_all") >= F.col("_upper") - F.col("_rest"))
         & (F.pmod(F.xxhash64(F.lit(seed), "shard", i), F.lit(1 << 40)) / float(1 << 40) * F.col("_all") < F.col("_upper"))))
-    drawn = (wanted.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    # Shards are listed in two steps, so that no row has to hold them all.
+    last = F.lit(shards - 1)
+    drawn = (wanted.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.floor(last / SHARDS_LISTED)))).repartition("_bucket")
+             .withColumn("shard", F.explode(F.sequence(F.col("_bucket") * SHARDS_LISTED, F.least(last, (F.col("_bucket") + 1) * SHARDS_LISTED - 1))))
              .withColumn("_whole", F.floor(expected)).withColumn("_rest", expected - F.col("_whole"))
              .withColumn("_left", F.round(F.sum("_rest").over(shard)).cast("long"))
              .withColumn("_all", F.sum("_rest").over(shard)).withColumn("_upper", upper)
              .withColumn("slots", F.col("_whole") + F.when(F.col("_left") > 0, F.size(dice)).otherwise(0))
-             .select("shard", "number", "blocks", "slots"))
+             .select("_bucket", "shard", "number", "blocks", "slots"))
     # Where a source's slots begin in the shard, and how many the shard has.
     drawn = stage(drawn.withColumn("_first", F.sum("slots").over(shard.orderBy("number")) - F.col("slots"))
-                  .withColumn("_slots", F.sum("slots").over(shard)).withColumn("_bucket", F.floor(F.col("shard") / 1000)), "mix-draws")
+                  .withColumn("_slots", F.sum("slots").over(shard)), "mix-draws")
     offsets = bucket_offsets(drawn.groupBy("number", "_bucket").agg(F.sum("slots").alias("_sum")))
     turn = lambda n, *by: F.pmod(F.xxhash64(F.lit(seed), *by), n)
     step = lambda n: F.greatest(F.when(n % PRIMES[0] == 0, PRIMES[1]).otherwise(PRIMES[0]) % n, F.lit(1))
