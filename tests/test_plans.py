@@ -47,3 +47,15 @@ def test_time_filter_reaches_the_scan(spark):
     text = plan(Feeds(spark, root()).valid().where(F.col("record_ts") < cut))
     pushed = [line for line in text.splitlines() if "PushedFilters" in line]
     assert pushed and all("LessThan(record_ts" in line for line in pushed)
+
+
+def test_only_small_tables_are_broadcast(spark):
+    """Decoded rows above the limit are not, however wide their payloads were."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "4k")
+    try:
+        text = plan(Q.running_total_by_method(spark, root()))
+    finally:
+        spark.conf.set(name, before)
+    assert "SortMergeJoin" in text
