@@ -1,12 +1,13 @@
 """Work off a backlog of both feeds in bounded batches, in arrival order.
 
 File streams cut each feed by files, so two feeds that have waited for hours would not
-arrive in one common order.  Here the limits of all batches are set first, as seq values
-that hold for both feeds, and written down; each batch then reads the rows between its
-limits.  The scan skips the row groups outside them.
+arrive in one common order.  Here all rows are decoded and staged in seq order first.  Then
+the limits of all batches are set, as seq values that hold for both feeds, and written down;
+each batch reads the staged rows between its limits.  The scan skips the row groups outside
+them, however the feeds were stored.
 
 The batches are those of the stream job: same outputs, same lateness clock.  A restart
-finds the limits and the last finished batch, and goes on after it.
+finds the staged rows, the limits and the last finished batch, and goes on after it.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 from payrail.config import prepare_session
 from payrail.operators import decode as D
 from payrail.operators.materialize import materialize
+from payrail.plans.routing_job import routed_rows
 from payrail.schemas import ROUTE_CARD, ROUTE_DEAD_LETTER, ROUTE_GPAY, ROUTE_QUARANTINE
 from payrail.sinks.outputs import read_if_exists, read_table, write_table
 from payrail.sources.feeds import read_feed
-from payrail.streaming.job import CLOCK_TABLE, finish, make_batch_writer, start_minutes
+from payrail.streaming.job import CLOCK_TABLE, finish, start_minutes, write_routed
 
 LIMITS = "batch bigint, firstSeq bigint, lastSeq bigint"
 DEFAULT_BATCHES = 8
@@ -45,6 +47,15 @@ def batch_limits(seqs: DataFrame, max_records: int | None = None) -> DataFrame:
             .groupBy("batch").agg(F.min("seq").alias("firstSeq"), F.max("seq").alias("lastSeq")))
 
 
+def stage_in_order(spark: SparkSession, feeds: list[DataFrame], path: str) -> None:
+    """Write the routed rows of both feeds, by route and in seq order.
+
+    The feeds are put in order before they are decoded: finding the ranges reads them twice.
+    """
+    routed = routed_rows(D.classified_rows(*[feed.repartitionByRange("seq") for feed in feeds]))
+    write_table(routed.sortWithinPartitions("route", "seq"), path, ["route"], whole=True)
+
+
 def catch_up(spark: SparkSession, card_path: str, wallet_path: str, out_dir: str, checkpoint_dir: str,
              max_records: int | None = None, stop_after: int | None = None) -> None:
     """Route all rows of both feeds in batches of at most ``max_records`` records.
@@ -53,17 +64,19 @@ def catch_up(spark: SparkSession, card_path: str, wallet_path: str, out_dir: str
     """
     prepare_session(spark)
     feeds = [read_feed(spark, path, spread=False) for path in (card_path, wallet_path)]
+    staging = f"{out_dir}/_routed"
     limits = read_if_exists(spark, f"{out_dir}/_limits", LIMITS)
     if limits is None:
+        stage_in_order(spark, feeds, staging)
         seqs = feeds[0].select("seq").unionByName(feeds[1].select("seq"))
         write_table(batch_limits(seqs, max_records).coalesce(1), f"{out_dir}/_limits")
         limits = read_table(spark, f"{out_dir}/_limits", LIMITS)
     clock = read_if_exists(spark, f"{out_dir}/{CLOCK_TABLE}")
     done = -1 if clock is None else clock.agg(F.max("batch_id")).first()[0]
-    write_batch = make_batch_writer(out_dir)
+    routed = read_table(spark, staging, routed_rows(D.classified_rows(*feeds)).schema)
     # One row per batch.
     for batch in limits.where(F.col("batch") > done).orderBy("batch").collect()[:stop_after]:
-        write_batch(D.classified_rows(*[feed.where(F.col("seq").between(batch.firstSeq, batch.lastSeq)) for feed in feeds]), batch.batch)
+        write_routed(routed.where(F.col("seq").between(batch.firstSeq, batch.lastSeq)), out_dir, batch.batch)
     finish(start_minutes(spark, out_dir, checkpoint_dir))
 
 

@@ -59,6 +59,15 @@ def _clock_before(spark: SparkSession, out_dir: str, batch_id: int):
     return clock.agg(F.max("clock")).first()[0]
 
 
+def write_routed(routed: DataFrame, out_dir: str, batch_id: int, sequenced: bool = True) -> None:
+    """Write the outputs of one batch of routed rows, and the clock after it."""
+    spark = routed.sparkSession
+    clock = _clock_before(spark, out_dir, batch_id)
+    new_clock = process_routed(routed, out_dir, batch_id=batch_id, clock=clock, sequenced=sequenced)
+    write_table(spark.createDataFrame([(batch_id, new_clock)], "batch_id bigint, clock bigint"),
+                f"{out_dir}/{CLOCK_TABLE}", ["batch_id"])
+
+
 def make_batch_writer(out_dir: str, kafka_bootstrap: str | None = None, sequenced: bool = True):
     """The foreachBatch function writing one micro-batch's outputs.
 
@@ -67,14 +76,10 @@ def make_batch_writer(out_dir: str, kafka_bootstrap: str | None = None, sequence
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prepare_session(spark)
+        prepare_session(batch.sparkSession)
         routed = routed_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            clock = _clock_before(spark, out_dir, batch_id)
-            new_clock = process_routed(routed, out_dir, batch_id=batch_id, clock=clock, sequenced=sequenced)
-            write_table(spark.createDataFrame([(batch_id, new_clock)], "batch_id bigint, clock bigint"),
-                        f"{out_dir}/{CLOCK_TABLE}", ["batch_id"])
+            write_routed(routed, out_dir, batch_id, sequenced)
             if kafka_bootstrap:
                 write_kafka(routed, kafka_bootstrap)
         finally:

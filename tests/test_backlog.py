@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from payrail.plans import queries as Q
 from payrail.plans.routing_job import read_outputs, run_routing_job
-from payrail.streaming.backlog import batch_report, catch_up
+from payrail.streaming.backlog import batch_report, catch_up, stage_in_order
+from payrail.sources.feeds import read_feed
 from tests.compare import diff
 from tests.conftest import data_dir
 from tests.fixtures import write_root
@@ -37,6 +39,22 @@ def test_batches_equal_one_run(spark, scratch_dir, scale, max_records):
     assert sum(r.late for r in report) == once["late"].count() > 0
 
 
+def test_files_of_staged_rows_do_not_overlap(spark, scratch_dir):
+    """So that each batch reads only its own part, also of feeds stored in any order."""
+    feeds = [read_feed(spark, os.path.join(data_dir(), "sf0.01", f"{name}.parquet")).orderBy(F.hash("seq"))
+             for name in ("card_feed", "wallet_feed")]
+    size = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(size, "4k")
+    try:
+        stage_in_order(spark, feeds, f"{scratch_dir}/staged")
+    finally:
+        spark.conf.unset(size)
+    files = (spark.read.parquet(f"{scratch_dir}/staged").groupBy("source", "route", F.input_file_name())
+             .agg(F.min("seq").alias("first"), F.max("seq").alias("last")).orderBy("source", "route", "first").collect())
+    following = [(a, b) for a, b in zip(files, files[1:]) if a[:2] == b[:2]]
+    assert following and all(a["last"] < b["first"] for a, b in following)
+
+
 def test_no_backlog(spark, scratch_dir):
     from payrail.plans.stream_queries import backlog_catchup_job
 
