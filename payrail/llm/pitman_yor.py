@@ -87,22 +87,28 @@ def seat(customers: np.ndarray, weight: np.ndarray, cut: float, keys: np.ndarray
 
 class Restaurants:
     """Restaurants of one level, given by sorted codes of a context and a word, whose last
-    ``BITS`` bits are the word.  Dishes without customers may be among them."""
+    ``BITS`` bits are the word.  Dishes without customers may be among them.
 
-    def __init__(self, codes: np.ndarray, customers: np.ndarray):
+    ``cut`` is the level's discount, where these are not all of its restaurants.  ``whole``
+    has the customers and the tables of each restaurant that has other dishes elsewhere,
+    and -1 for the others."""
+
+    def __init__(self, codes: np.ndarray, customers: np.ndarray, cut: float | None = None, whole: tuple[np.ndarray, np.ndarray] | None = None):
         self.codes, self.word = codes, codes & (1 << BITS) - 1
         self.context = np.cumsum(np.diff(codes >> BITS, prepend=-1) != 0) - 1
+        self.level_cut, self.whole = cut, whole or (-1, -1)
         self.welcome(customers)
         self.tables = np.minimum(customers, 1)
 
     def welcome(self, customers: np.ndarray) -> None:
-        self.customers, self.cut = customers, _own_discount(customers)
+        self.customers, self.cut = customers, self.level_cut or _own_discount(customers)
 
-    def _total(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.context, values)[self.context]
+    def _total(self, values: np.ndarray, whole: np.ndarray | int) -> np.ndarray:
+        own = np.bincount(self.context, values)
+        return np.where(np.less(whole, 0), own, whole)[self.context]
 
     def _new_table(self, parent: np.ndarray) -> np.ndarray:
-        return (STRENGTH + self.cut * self._total(self.tables)) * parent
+        return (STRENGTH + self.cut * self._total(self.tables, self.whole[1])) * parent
 
     def sit(self, parent: np.ndarray, seed: int) -> None:
         """Draw the tables again; ``parent`` has the parent's probability of each dish."""
@@ -110,19 +116,20 @@ class Restaurants:
 
     def chances(self, parent: np.ndarray) -> np.ndarray:
         own = self.customers - self.cut * self.tables
-        return (own + self._new_table(parent)) / (STRENGTH + self._total(self.customers))
+        return (own + self._new_table(parent)) / (STRENGTH + self._total(self.customers, self.whole[0]))
 
 
 class Contexts:
     """Restaurants for two preceding words, whose parents are those for the last of them.
 
     Codes hold the word before, the one before that, and the word itself; ``root`` has the
-    probability of every word in the parent of all."""
+    probability of every word in the parent of all, ``cuts`` the discounts after two words
+    and after one."""
 
-    def __init__(self, codes: np.ndarray, customers: np.ndarray, root: np.ndarray):
-        self.two = Restaurants(codes, customers)
+    def __init__(self, codes: np.ndarray, customers: np.ndarray, root: np.ndarray, cuts: tuple[float | None, float | None] = (None, None)):
+        self.two = Restaurants(codes, customers, cuts[0])
         pairs, self.pair = np.unique(codes >> 2 * BITS << BITS | self.two.word, return_inverse=True)
-        self.one = Restaurants(pairs, self._sent())
+        self.one = Restaurants(pairs, self._sent(), cuts[1])
         self.root = root[self.one.word]
 
     def _sent(self) -> np.ndarray:

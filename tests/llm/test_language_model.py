@@ -60,6 +60,15 @@ def test_scores_do_not_depend_on_partitions(spark, monkeypatch):
     assert one == pytest.approx(other, rel=1e-9)
 
 
+def test_frequent_words_learn_from_all_documents(spark, monkeypatch):
+    """In made-up texts one word follows a very frequent one, after ever new words."""
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{j} often {'this' if j % 8 else f'v{i}x{j}'}" for j in range(20))) for i in range(150)], "doc_id long, text string")
+    total = lambda: score_documents(docs, F.col("doc_id") < 140, head=12).where("doc_id >= 140").agg(F.sum("score")).first()[0]
+    whole = total()
+    monkeypatch.setattr(language_model, "BUCKET", 20)
+    assert total() == pytest.approx(whole, rel=0.02)
+
+
 def test_two_words_before_decide(spark):
     """In made-up texts the third word follows from the two before it, not from one."""
     docs = spark.createDataFrame([(i, " ".join(f"{a} {b} {'same' if a == b else 'other'}" for a, b in
