@@ -57,6 +57,10 @@ WORDS = (1 << LEARNED) - 1
 SHARED = 1 << BITS - 1
 #: Two preceding words with more buckets each than this are dealt by the word after them.
 WIDE = 4
+#: Words with buckets of their own whose restaurants a task seats at first.
+SEATED = 64
+#: Numbered words whose tables go in one row.
+BLOCK = 4096
 #: The discount of the first seating.
 FIRST_CUT = 0.75
 #: Texts reach Python in small batches, which keeps tasks small.
@@ -346,14 +350,19 @@ class Seating:
         pair = T._parse_datatype_string("before long, size int, words binary, customers binary")
         self.pairs = stage(found.where(F.col("kind") == self.PAIR).select(F.shiftright("code", BITS).alias("before"), "code", "n")
                            .groupBy("before").applyInArrow(self._pack, pair), "frequent-words")
-        seated = self.pairs.mapInArrow(lambda batches: Seating._seat_pairs(batches, shared.value[0]), "kind int, code long, n long, m long")
-        rows = (found.where(F.col("kind") != self.PAIR).unionByName(seated).groupBy("kind", "code")
-                .agg(F.sum("n").alias("n"), F.sum("m").alias("m")).toArrow().sort_by("code"))
+        blocks = (self.pairs.coalesce(int((numbering.shards > 1).sum()) // SEATED + 1)
+                  .mapInArrow(lambda batches: Seating._seat_pairs(batches, shared.value[0]), "block int, tables array<long>")
+                  .groupBy("block").applyInArrow(self._add, "block int, tables array<long>").toArrow())
         shared.destroy()
+        seated = np.zeros(len(base) + 2, np.int64)
+        for block, tables in zip(blocks["block"].to_pylist(), blocks["tables"]):
+            seated[block * BLOCK:(block + 1) * BLOCK] = tables.values.to_numpy()
+        rows = found.where(F.col("kind") != self.PAIR).toArrow().sort_by("code")
         kind, code, n, m = (rows[name].to_numpy() for name in ("kind", "code", "n", "m"))
-        self.words = np.zeros(len(base), np.int64)
-        self.words[code[kind == self.WORD]] = n[kind == self.WORD]
-        self.cuts = tuple(discount(int(n[kind == level].sum()), int(m[kind == level].sum())) for level in (self.TWO, self.ONE))
+        self.words = seated[:-2]
+        self.words[code[kind == self.WORD]] += n[kind == self.WORD]
+        self.cuts = tuple(discount(int(n[kind == level].sum() + once), int(m[kind == level].sum() + twice))
+                          for level, once, twice in ((self.TWO, 0, 0), (self.ONE, *seated[-2:])))
         wide = kind == self.CONTEXT
         self.contexts, self.customers, self.tables = code[wide], n[wide], m[wide]
 
@@ -404,10 +413,21 @@ class Seating:
 
     @classmethod
     def _seat_pairs(cls, batches: Iterator[pa.RecordBatch], base: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The tables of every word, added up over a task's restaurants, and how many
+        dishes there have one and two customers; in blocks, as many for any number of restaurants."""
+        sums = np.zeros(len(base) + 2, np.int64)
         for one in cls._pairs(batches, FIRST_CUT):
             one.sit(base[one.word], 1)
-            yield cls._once_twice(cls.ONE, one.customers)
-            yield cls._rows(cls.WORD, one.word, one.tables)
+            sums[one.word] += one.tables
+            sums[-2:] += (one.customers == 1).sum(), (one.customers == 2).sum()
+        starts = np.arange(0, len(sums), BLOCK, dtype=np.int32)
+        tables = pa.ListArray.from_arrays(np.append(starts, np.int32(len(sums))), sums)
+        yield pa.RecordBatch.from_pydict({"block": starts // BLOCK, "tables": tables})
+
+    @staticmethod
+    def _add(rows: pa.Table) -> pa.Table:
+        sums = rows["tables"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1).sum(axis=0)
+        return pa.table({"block": rows["block"][:1], "tables": [sums]})
 
     def root(self, base: np.ndarray, sweeps: int) -> np.ndarray:
         """The probability of every numbered word without regard to the words before it; its

@@ -3,11 +3,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from payrail.llm import language_model
-from payrail.llm.language_model import score_documents, score_words, word_counts
+from payrail.llm.language_model import Seating, score_documents, score_words, word_counts
 from payrail.llm.pitman_yor import BITS, Contexts, Spelling, seat, spell
 from tests.llm.texts import documents, odd_texts
 
@@ -69,6 +70,19 @@ def test_frequent_words_learn_from_all_documents(spark, monkeypatch):
     assert total() == pytest.approx(whole, rel=0.02)
 
 
+def test_more_frequent_words_do_not_send_more_rows():
+    """The words after each frequent word are added up where they are seated."""
+    size, rng = 300, np.random.default_rng(4)
+    base = rng.dirichlet(np.ones(size))
+    packed = [Seating._pack(pa.table({"code": before << BITS | np.arange(size), "n": rng.integers(1, 9, size)})) for before in range(20)]
+    found = lambda tables: pa.Table.from_batches(Seating._seat_pairs(iter(pa.concat_tables(tables).to_batches()), base))
+    alone = [found([table]) for table in packed]
+    together = found(packed)
+    assert together.num_rows == alone[0].num_rows
+    sums = [table["tables"].combine_chunks().flatten().to_numpy() for table in [together, *alone]]
+    assert (sums[0] == sum(sums[1:])).all() and sums[0][:size].min() >= 20
+
+
 def test_two_words_before_decide(spark):
     """In made-up texts the third word follows from the two before it, not from one."""
     docs = spark.createDataFrame([(i, " ".join(f"{a} {b} {'same' if a == b else 'other'}" for a, b in
